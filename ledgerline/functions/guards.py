@@ -49,6 +49,29 @@ def add_all(terms: Iterable[Column]) -> Column:
     return items[0]
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier (names may hold spaces or dots)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def add_all_sql(terms: Iterable[str]) -> str:
+    """SQL text of a balanced row-wise sum with NULL terms as 0.
+
+    Wide families are built as SQL text and parsed once by Spark, which is
+    much cheaper than assembling hundreds of ``Column`` objects one call at a
+    time.
+    """
+    items = [f"coalesce({t}, 0)" for t in terms]
+    if not items:
+        return "CAST(0 AS DOUBLE)"
+    while len(items) > 1:
+        paired = [f"({items[i]} + {items[i + 1]})" for i in range(0, len(items) - 1, 2)]
+        if len(items) % 2:
+            paired.append(items[-1])
+        items = paired
+    return items[0]
+
+
 def total(value: Column) -> Column:
     """Aggregate sum with NULL terms as 0 and an empty group as 0."""
     return F.coalesce(F.sum(value), F.lit(0))

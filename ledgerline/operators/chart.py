@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.guards import add_all
+from ledgerline.functions.guards import add_all_sql, quote
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,17 @@ class Family:
                 out.append((name, -1))
         return out
 
-    def row_value(self, names: Sequence[str], drop: Iterable[str] = ()) -> Column:
-        """Row-wise signed sum as double, NULL terms counting 0."""
+    def row_sql(self, names: Sequence[str], drop: Iterable[str] = ()) -> str:
+        """SQL text of the row-wise signed sum as double, NULL terms counting 0."""
         terms = []
         for name, sign in self.columns(names, drop):
-            c = F.col(name).cast("double")
-            terms.append(c if sign > 0 else -c)
-        return add_all(terms)
+            c = f"CAST({quote(name)} AS DOUBLE)"
+            terms.append(c if sign > 0 else f"(-{c})")
+        return add_all_sql(terms)
+
+    def row_value(self, names: Sequence[str], drop: Iterable[str] = ()) -> Column:
+        """Row-wise signed sum as double, NULL terms counting 0."""
+        return F.expr(self.row_sql(names, drop))
 
 
 # Section families of the margin statement: revenue and cost of the three

@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.guards import add_all, only_if, total, unless
+from ledgerline.functions.guards import add_all, add_all_sql, only_if, quote, total, unless
 from ledgerline.functions.keys import FACILITATOR_TAX_ID, is_vas, numeric_key
 from ledgerline.operators.chart import (
     PUSH_PAYMENT_FEES,
@@ -206,19 +206,17 @@ def scheme_fee_measures(names: Sequence[str], retry_cutoff: int = RETRY_CUTOFF)
     is not ``VD``); the scheme B retry fee counts after the cut-off and the
     legacy retry account up to it.
     """
-    is_vd = F.col("product") == "VD"
-    period = F.col("period")
     terms = []
     for name, _ in SCHEME_FEES.columns(names):
-        c = F.col(name).cast("double")
+        c = f"CAST({quote(name)} AS DOUBLE)"
         if any(_matches(name, p) for p in VD_EXEMPT_FEES):
-            c = unless(is_vd, c)
+            c = f"CASE WHEN product = 'VD' THEN NULL ELSE {c} END"
         elif name == "fee_retry_sb":
-            c = only_if(period > retry_cutoff, c)
+            c = f"CASE WHEN period > {int(retry_cutoff)} THEN {c} END"
         elif name == "fee_retry_legacy":
-            c = only_if(period <= retry_cutoff, c)
+            c = f"CASE WHEN period <= {int(retry_cutoff)} THEN {c} END"
         terms.append(c)
-    return {"acquiring_fees": add_all(terms), "push_fees": PUSH_PAYMENT_FEES.row_value(names)}
+    return {"acquiring_fees": F.expr(add_all_sql(terms)), "push_fees": PUSH_PAYMENT_FEES.row_value(names)}
 
 
 def _matches(name: str, pattern: str) -> bool:
