@@ -106,6 +106,7 @@ class StatementOptions:
     gross_up_rate: float = GROSS_UP_RATE
     excluded_sources: tuple[str, ...] = ()
     economic_group: str | None = None
+    periods: tuple[int, ...] | None = None
     families: dict[str, Family] = field(default_factory=lambda: dict(SECTION_FAMILIES))
 
     def dropped_columns(self) -> tuple[str, ...]:

@@ -44,6 +44,8 @@ REPORT_GRAIN = ["period", "source", "segment"]
 def statement_rows(fact: DataFrame, options: StatementOptions) -> DataFrame:
     """Fact rows of the statement's months and sources."""
     rows = scan_period_range(fact, options.lo, options.hi)
+    if options.periods is not None:
+        rows = rows.where(F.col("period").isin(*options.periods))
     return filter_sources(rows, options.excluded_sources, exclude=True)
 
 
