@@ -212,23 +212,22 @@ def profile_size(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 def measure_audit(spark: SparkSession, rows: DataFrame, measures: Sequence[str], table: DataFrame) -> DataFrame:
     """Position, name and type of each measure with non-NULL and non-zero row counts.
 
-    One scan computes both counts for every measure; the narrow result is
-    unpivoted and joined to the schema catalogue.
+    Each row is expanded to one small ``(measure, non_null, non_zero)`` record
+    per measure inside the scan stage and counted by a partial aggregate keyed
+    by measure, so only a few hundred rows per task are shuffled and the code
+    stays small (a single aggregate with two counters per measure would
+    generate one enormous class).
     """
-    aggs = []
-    for i, m in enumerate(measures):
-        aggs.append(F.expr(f"count({quote(m)}) AS nn_{i}"))
-        aggs.append(F.expr(f"count_if({quote(m)} <> 0) AS nz_{i}"))
-    counts = rows.agg(*aggs)
-    structs = ", ".join(
-        f"named_struct('measure', {_string_literal(m)}, 'nn', nn_{i}, 'nz', nz_{i})" for i, m in enumerate(measures)
+    pairs = [(m, f"named_struct('nn', {quote(m)} IS NOT NULL, 'nz', {quote(m)} <> 0)") for m in measures]
+    flags = rows.selectExpr(*long_rows([], pairs, ("measure", "f")))
+    counts = flags.groupBy("measure").agg(
+        F.count_if(F.col("f.nn")).alias("nn"), F.count_if(F.coalesce(F.col("f.nz"), F.lit(False))).alias("nz")
     )
-    long = counts.selectExpr(f"inline(array({structs}))")
     positions = {f.name: (i + 1, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)}
     catalogue = spark.createDataFrame(
         [(positions[m][0], m, positions[m][1]) for m in measures], "position int, measure string, data_type string"
     )
-    out = catalogue.join(long, "measure", "left")
+    out = catalogue.join(counts, "measure", "left")
     return out.select(
         "position",
         "measure",

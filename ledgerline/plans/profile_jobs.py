@@ -121,23 +121,29 @@ def profile_month_over_month(
 
     Each profile row appears as itself and, shifted one month forward, as the
     next month's previous value; one aggregation by ``(period, merchant,
-    measure)`` lines them up without a join, so the profile is shuffled once.
+    measure)`` lines them up without a join.  Measured against joining the
+    wide merchant-month totals first, this narrow form is faster: a join of
+    two rows of several hundred decimals each runs outside code generation.
     """
     fact = read_fact(spark, base)
     long = P.profile(fact, P.discover_measures(fact), P.ProfileOptions(period=None))
     long = long.where(F.col("merchant").isNotNull())
     wide = "decimal(37,8)"
-    current = long.select("period", "merchant", "measure", F.col("value").cast(wide).alias("v"),
-                          F.lit(None).cast(wide).alias("pv"))
-    shifted = long.select(next_month("period").alias("period"), "merchant", "measure",
-                          F.lit(None).cast(wide).alias("v"), F.col("value").cast(wide).alias("pv"))
+    current = long.select(
+        "period", "merchant", "measure", F.col("value").cast(wide).alias("v"), F.lit(None).cast(wide).alias("pv")
+    )
+    shifted = long.select(
+        next_month("period").alias("period"), "merchant", "measure",
+        F.lit(None).cast(wide).alias("v"), F.col("value").cast(wide).alias("pv"),
+    )
     both = current.unionByName(shifted).where(F.col("period").between(first, last))
     paired = both.groupBy("period", "merchant", "measure").agg(
         F.max("v").alias("value"), F.max("pv").alias("previous_value")
     )
-    change = F.coalesce(F.col("value"), F.lit(0)) - F.coalesce(F.col("previous_value"), F.lit(0))
-    out = paired.withColumn("change", change.cast(P.PROFILE_VALUE))
-    out = out.where(F.abs(F.col("change")) > F.lit(tolerance))
+    change = (F.coalesce(F.col("value"), F.lit(0)) - F.coalesce(F.col("previous_value"), F.lit(0))).cast(
+        P.PROFILE_VALUE
+    )
+    out = paired.withColumn("change", change).where(F.abs(F.col("change")) > F.lit(tolerance))
     return out.select(
         "period", "merchant", "measure",
         F.col("previous_value").cast(P.PROFILE_VALUE).alias("previous_value"),

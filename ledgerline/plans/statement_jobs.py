@@ -6,11 +6,11 @@ keyword parameters with the business defaults, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import FACILITATOR_TAX_ID, numeric_key, previous_month
-from ledgerline.operators.chart import StatementOptions
+from ledgerline.functions.keys import FACILITATOR_TAX_ID, month_index, numeric_key
+from ledgerline.operators.chart import SECTION_FAMILIES, StatementOptions
 from ledgerline.operators.segments import assign_segment as assign_segment_rows
 from ledgerline.operators.segments import dedupe_dimension
 from ledgerline.operators.statement import (
@@ -191,24 +191,15 @@ def scheme_fee_report_gross_up(spark: SparkSession, base: str) -> DataFrame:
 def segment_margin_trend(spark: SparkSession, base: str, lo: int = 202301, hi: int = 202608) -> DataFrame:
     """Gross margin against the same source and segment in the previous calendar month.
 
-    The margins table is tiny (months x sources x segments), so the
-    previous-month lookup is a null-safe self join rather than a window that
-    would assume consecutive months.
+    A window per (source, segment) ordered by a running month number looks
+    exactly one month back, so a missing month yields NULL instead of the
+    month before it.  Each window partition holds at most one row per month.
     """
     m = margin_by_segment(spark, base, lo, hi).select("period", "source", "segment", "gross_margin")
-    prev = m.select(
-        F.col("period").alias("p_period"),
-        F.col("source").alias("p_source"),
-        F.col("segment").alias("p_segment"),
-        F.col("gross_margin").alias("previous_gross_margin"),
-    )
-    cond = (
-        (previous_month(F.col("period")) == F.col("p_period"))
-        & F.col("source").eqNullSafe(F.col("p_source"))
-        & F.col("segment").eqNullSafe(F.col("p_segment"))
-    )
-    joined = m.join(prev, cond, "left")
-    return joined.select(
+    w = Window.partitionBy("source", "segment").orderBy(month_index("period")).rangeBetween(-1, -1)
+    previous = F.max("gross_margin").over(w)
+    out = m.withColumn("previous_gross_margin", previous)
+    return out.select(
         "period", "source", "segment", "gross_margin", "previous_gross_margin",
         (F.col("gross_margin") - F.col("previous_gross_margin")).alias("change"),
     )
@@ -221,10 +212,6 @@ def top_merchants_by_margin(spark: SparkSession, base: str, n: int = 10) -> Data
     lets Spark insert a partial group limit before the shuffle, so each map
     task ships at most ``n`` rows per period.
     """
-    from pyspark.sql import Window
-
-    from ledgerline.operators.chart import SECTION_FAMILIES
-
     fact = read_fact(spark, base)
     names = fact.columns
     fam = {k: v.row_value(names) for k, v in SECTION_FAMILIES.items()}

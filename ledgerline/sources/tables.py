@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerline.sources.fact_schema import fact_schema
 
 FACT = "profit_base"
 SEGMENTS = "segment_map"
@@ -22,20 +25,28 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+# Declared schemas of the dimensions; the fact's is generated in fact_schema.
+SEGMENTS_SCHEMA = "merchant_code string, tax_id string, dim_source string, segment string, economic_group string"
+PRODUCTS_SCHEMA = "product string, subproduct string, product_name string"
+
+
+def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a table; with a declared schema no job is spent inferring it from file footers."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def read_fact(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, FACT)
+    """The monthly profitability fact with its declared schema."""
+    return read_table(spark, base, FACT, fact_schema())
 
 
 def read_segments(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, SEGMENTS)
+    return read_table(spark, base, SEGMENTS, SEGMENTS_SCHEMA)
 
 
 def read_products(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, PRODUCTS)
+    return read_table(spark, base, PRODUCTS, PRODUCTS_SCHEMA)
 
 
 def read_terminal_legacy(spark: SparkSession, base: str) -> DataFrame:
