@@ -148,13 +148,13 @@ def pnl_statement(
     kpi_types = {c: ("bigint" if c.startswith("txns") or c in ("vas_txns_total", "pos_billable", "sas_post_txns",
                                                                   "sas_pre_txns", "movement", "status", "codes")
                      else "decimal(38,2)") for c in KPI_COLUMNS}
-    return out.select(
+    margins = ["margin_1", "margin_2", "margin_3", "gross_margin", "operating_expense", "contribution_margin",
+               "assigned_expense", "direct_margin", "gross_ex_affiliation", "contribution_ex_affiliation",
+               "direct_ex_affiliation"]
+    return out.selectExpr(
         *REPORT_GRAIN,
-        *[F.col(c).cast(kpi_types[c]).alias(c) for c in KPI_COLUMNS],
-        *[F.col(line_column(c)).cast("double").alias(line_column(c)) for c in shown],
-        *[F.col(c).cast("double").alias(c) for c in (
-            "margin_1", "margin_2", "margin_3", "gross_margin", "operating_expense", "contribution_margin",
-            "assigned_expense", "direct_margin", "gross_ex_affiliation", "contribution_ex_affiliation",
-            "direct_ex_affiliation")],
+        *[f"CAST({c} AS {kpi_types[c]}) AS {c}" for c in KPI_COLUMNS],
+        *[f"CAST({line_column(c)} AS DOUBLE) AS {line_column(c)}" for c in shown],
+        *[f"CAST({c} AS DOUBLE) AS {c}" for c in margins],
         *signs,
     )

@@ -97,7 +97,7 @@ def side_totals(
     ``values`` maps the shared measure name to the side's column, or to None
     for a measure the side lacks (a constant 0).
     """
-    keyed = df.select(*[expr.alias(name) for name, expr in keys.items()], *[quote(c) for c in values.values() if c])
+    keyed = df.select(*[expr.alias(name) for name, expr in keys.items()], *[F.col(quote(c)) for c in values.values() if c])
     aggs = []
     for i, (measure, column) in enumerate(values.items()):
         inner = f"coalesce(sum({quote(column)}), 0)" if column else "0"
@@ -119,11 +119,13 @@ def diff_measures(
     both sides.  A missing side counts 0 for the difference and stays NULL in
     its value column.  Rows with ``abs(left - right) <= tolerance`` are dropped.
     """
-    lcols = [F.col(k).alias(f"l_{k}") for k in keys] + [F.lit(True).alias("l_here")]
-    rcols = [F.col(k).alias(f"r_{k}") for k in keys] + [F.lit(True).alias("r_here")]
     n = len(measures)
-    lside = left.select(*lcols, *[F.col(f"v_{i}").alias(f"l_{i}") for i in range(n)])
-    rside = right.select(*rcols, *[F.col(f"v_{i}").alias(f"r_{i}") for i in range(n)])
+    lside = left.selectExpr(
+        *[f"{quote(k)} AS l_{k}" for k in keys], "true AS l_here", *[f"v_{i} AS l_{i}" for i in range(n)]
+    )
+    rside = right.selectExpr(
+        *[f"{quote(k)} AS r_{k}" for k in keys], "true AS r_here", *[f"v_{i} AS r_{i}" for i in range(n)]
+    )
     cond = None
     for k in keys:
         c = F.col(f"l_{k}") == F.col(f"r_{k}")
@@ -159,7 +161,5 @@ def diff_measures(
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Both sides' wide totals stacked with a ``side`` column."""
-    cols = [*keys, *[F.col(f"v_{i}").alias(m) for i, m in enumerate(measures)]]
-    return left.select(F.lit("left").alias("side"), *cols).unionByName(
-        right.select(F.lit("right").alias("side"), *cols)
-    )
+    cols = [*[quote(k) for k in keys], *[f"v_{i} AS {quote(m)}" for i, m in enumerate(measures)]]
+    return left.selectExpr("'left' AS side", *cols).unionByName(right.selectExpr("'right' AS side", *cols))

@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.guards import add_all, add_all_sql, only_if, quote, total, unless
+from ledgerline.functions.guards import add_all, add_all_sql, only_if, quote, unless
 from ledgerline.functions.keys import FACILITATOR_TAX_ID, is_vas, numeric_key
 from ledgerline.operators.chart import (
     PUSH_PAYMENT_FEES,
@@ -70,11 +70,15 @@ def guarded_sums(
         numeric_key("tax_id").alias("tax_key"),
         *[expr.alias(name) for name, expr in measures.items()],
     )
-    merchant_month = keyed.groupBy(*MERCHANT_MONTH).agg(*[F.sum(n).alias(n) for n in measures])
+    merchant_month = keyed.groupBy(*MERCHANT_MONTH).agg(
+        *[F.expr(f"sum({quote(n)}) AS {quote(n)}") for n in measures]
+    )
     by_code, by_tax = segment_lookups(segments)
     attached = attach_segments(merchant_month, by_code, by_tax)
     attached = filter_economic_group(attached, options.economic_group)
-    return attached.groupBy(*group_by).agg(*[total(F.col(n)).alias(n) for n in measures])
+    return attached.groupBy(*group_by).agg(
+        *[F.expr(f"coalesce(sum({quote(n)}), 0) AS {quote(n)}") for n in measures]
+    )
 
 
 def margin_cascade(df: DataFrame) -> DataFrame:

@@ -120,8 +120,9 @@ def profile_month_over_month(
     """Merchant measures whose monthly total moved by more than ``tolerance``.
 
     Each profile row appears as itself and, shifted one month forward, as the
-    next month's previous value; one aggregation by ``(period, merchant,
-    measure)`` lines them up without a join.  Measured against joining the
+    next month's previous value (both records come from one pass over a single
+    aggregate); one aggregation by ``(period, merchant, measure)`` lines them
+    up without a join.  Measured against joining the
     wide merchant-month totals first, this narrow form is faster: a join of
     two rows of several hundred decimals each runs outside code generation.
     """
@@ -129,14 +130,21 @@ def profile_month_over_month(
     long = P.profile(fact, P.discover_measures(fact), P.ProfileOptions(period=None))
     long = long.where(F.col("merchant").isNotNull())
     wide = "decimal(37,8)"
-    current = long.select(
-        "period", "merchant", "measure", F.col("value").cast(wide).alias("v"), F.lit(None).cast(wide).alias("pv")
-    )
-    shifted = long.select(
-        next_month("period").alias("period"), "merchant", "measure",
-        F.lit(None).cast(wide).alias("v"), F.col("value").cast(wide).alias("pv"),
-    )
-    both = current.unionByName(shifted).where(F.col("period").between(first, last))
+    value = F.col("value").cast(wide)
+    nothing = F.lit(None).cast(wide)
+    # Each profile row once as this month's value and once as next month's previous
+    # value, from a single pass over one aggregate.
+    both = long.select(
+        "merchant",
+        "measure",
+        F.explode(
+            F.array(
+                F.struct(F.col("period").alias("p"), value.alias("v"), nothing.alias("pv")),
+                F.struct(next_month("period").alias("p"), nothing.alias("v"), value.alias("pv")),
+            )
+        ).alias("e"),
+    ).select(F.col("e.p").alias("period"), "merchant", "measure", F.col("e.v").alias("v"), F.col("e.pv").alias("pv"))
+    both = both.where(F.col("period").between(first, last))
     paired = both.groupBy("period", "merchant", "measure").agg(
         F.max("v").alias("value"), F.max("pv").alias("previous_value")
     )
