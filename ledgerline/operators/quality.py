@@ -62,25 +62,26 @@ def duplicate_loads(fact: DataFrame, shown: Sequence[str]) -> DataFrame:
 def fact_quality_report(fact: DataFrame) -> DataFrame:
     """Per-month counts of the fact's known defects.
 
-    One pass: the distinct full rows with their copy counts (needed for the
-    repeats anyway) carry every other count too, weighted by the copies, so
-    the fact is scanned and shuffled once.
+    The counts come from one narrow scan (eight columns of the columnar fact);
+    the repeats need the full-row grouping of ``row_copies``, of which only the
+    period and the copy count leave the aggregate.  Measured against carrying
+    every count through the full-row grouping in one pass, the two-scan form
+    was faster, because the full-row shuffle dominates either way.
     """
-    copies = row_copies(fact)
-    n = F.col("copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
-
-    counts = copies.groupBy("period").agg(
-        F.sum(n).alias("rows"),
-        weighted(F.col("source").isNull()).alias("null_source"),
-        weighted(numeric_key("merchant_code").isNull()).alias("bad_code"),
-        weighted(numeric_key("tax_id").isNull()).alias("bad_tax"),
-        weighted(is_blank_product("product")).alias("blank_product"),
-        F.sum(n - 1).alias("repeats"),
-        weighted(is_late_load("loaded_at", "period")).alias("late_rows"),
-        weighted(F.col("volume") < 0).alias("negative_volume"),
+    counts = fact.groupBy("period").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("source").isNull()).alias("null_source"),
+        F.count_if(numeric_key("merchant_code").isNull()).alias("bad_code"),
+        F.count_if(numeric_key("tax_id").isNull()).alias("bad_tax"),
+        F.count_if(is_blank_product("product")).alias("blank_product"),
+        F.count_if(is_late_load("loaded_at", "period")).alias("late_rows"),
+        F.count_if(F.col("volume") < 0).alias("negative_volume"),
+    )
+    repeats = row_copies(fact).groupBy("period").agg(F.sum(F.col("copies") - 1).alias("repeats"))
+    out = counts.join(repeats, "period", "left")
+    return out.select(
+        "period",
+        *[F.col(c).cast("bigint").alias(c) for c in ("rows", "null_source", "bad_code", "bad_tax", "blank_product")],
+        F.coalesce(F.col("repeats"), F.lit(0)).cast("bigint").alias("repeats"),
+        *[F.col(c).cast("bigint").alias(c) for c in ("late_rows", "negative_volume")],
     )
-    names = ["rows", "null_source", "bad_code", "bad_tax", "blank_product", "repeats", "late_rows", "negative_volume"]
-    return counts.select("period", *[F.col(c).cast("bigint").alias(c) for c in names])
