@@ -57,3 +57,14 @@ def test_reconcile_filters_text_period_on_raw_column(spark, sf_dir):
 def test_top_merchants_limits_before_the_shuffle(spark, sf_dir):
     plan = statement_jobs.top_merchants_by_margin(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_statement_combines_map_side_before_shuffling_the_fact(spark, sf_dir):
+    plan = statement_jobs.margin_by_segment(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "profit_base" in line)
+    above = lines[:scan]
+    first_exchange = max(i for i, line in enumerate(above) if "Exchange hashpartitioning" in line)
+    between = "\n".join(lines[first_exchange:scan])
+    assert "partial_sum" in between
+    assert "code_key" in lines[first_exchange] and "tax_key" in lines[first_exchange]

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import fact_rows, segment_rows
-from compare import assert_same_rows
 from ledgerline.functions.keys import FACILITATOR_TAX_ID
 from ledgerline.operators.chart import StatementOptions
 from ledgerline.operators.segments import assign_segment, dedupe_dimension
