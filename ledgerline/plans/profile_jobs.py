@@ -108,9 +108,7 @@ def pivot_profile(
     fact = read_fact(spark, base)
     options = P.ProfileOptions(period=period)
     rows = P.profile_rows(fact, options).where(F.col("merchant").isin(*merchants))
-    measures = P.discover_measures(fact)
-    totals = P.wide_totals(rows, ["period", "merchant"], measures)
-    long = P.unpivot_measures(totals, ["period", "merchant"], measures, options.min_abs)
+    long = P.long_totals(rows, ["period", "merchant"], P.discover_measures(fact), options.min_abs)
     return P.pivot_profile(long, merchants)
 
 
