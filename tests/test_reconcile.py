@@ -89,3 +89,31 @@ def test_row_counts_cover_both_sides(spark, sf_dir):
     assert sum(r["left_rows"] for r in rows) == read_terminal_legacy(spark, sf_dir).count()
     assert sum(r["right_rows"] for r in rows) == read_terminal_migrated(spark, sf_dir).count()
     assert all(r["row_difference"] == r["left_rows"] - r["right_rows"] for r in rows)
+
+
+def test_side_by_side_totals_equal_direct_sums(spark, sf_dir):
+    from decimal import Decimal as D
+
+    from ledgerline.sources.tables import read_terminal_legacy, read_terminal_migrated
+
+    got = {(r["side"], r["period"], r["source"]): (r["vol_nacional"], r["money_send_var_cost"], r["tasa_interc"])
+           for r in J.compare_source_totals(spark, sf_dir).collect()}
+    left = read_terminal_legacy(spark, sf_dir).groupBy("period", "source").agg(
+        F.coalesce(F.sum("volnacional"), F.lit(0)).alias("v"), F.coalesce(F.sum("t_interc"), F.lit(0)).alias("t"))
+    right = read_terminal_migrated(spark, sf_dir).groupBy(six_digit_period("period").alias("period"), "source").agg(
+        F.coalesce(F.sum("mig_vol_nacional"), F.lit(0)).alias("v"),
+        F.coalesce(F.sum("mig_money_send_var_cost"), F.lit(0)).alias("m"),
+        F.coalesce(F.sum("mig_tasa_interc"), F.lit(0)).alias("t"))
+    q = D("0.000001")
+    for r in left.collect():
+        v, m, t = got[("left", r["period"], r["source"])]
+        assert v == D(str(r["v"])).quantize(q) and m == 0 and abs(float(t) - r["t"]) < 1e-6
+    for r in right.collect():
+        v, m, t = got[("right", r["period"], r["source"])]
+        assert abs(float(v) - r["v"]) < 1e-6 and abs(float(m) - r["m"]) < 1e-6 and abs(float(t) - r["t"]) < 1e-6
+    assert len(got) == left.count() + right.count()
+    terminals = J.compare_terminal_totals(spark, sf_dir)
+    assert set(terminals.columns[:5]) == {"side", "period", "source", "merchant", "terminal"}
+    per_source = terminals.groupBy("side", "period", "source").agg(F.sum("vol_nacional").alias("v")).collect()
+    for r in per_source:
+        assert r["v"] == got[(r["side"], r["period"], r["source"])][0]
