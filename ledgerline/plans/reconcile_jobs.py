@@ -130,3 +130,14 @@ def compare_source_totals(spark: SparkSession, base: str) -> DataFrame:
 def compare_terminal_totals(spark: SparkSession, base: str) -> DataFrame:
     """Both systems' measure totals per period, source, merchant and terminal, stacked by side."""
     return _side_by_side(spark, base, with_terminal=True)
+
+
+def compare_terminal(
+    spark: SparkSession, base: str, period: int, source: str, merchant: int, terminal: str
+) -> DataFrame:
+    """Both systems' measure totals for one terminal of one merchant, source and month, stacked by side."""
+    out = _side_by_side(spark, base, with_terminal=True)
+    return out.where(
+        (F.col("period") == period) & (F.col("source") == source) & (F.col("merchant") == merchant)
+        & (F.col("terminal") == terminal)
+    )

@@ -78,3 +78,16 @@ def test_late_load_cutoff_is_thirty_days_after_month_close(spark):
 def test_six_digit_period(spark):
     df = spark.createDataFrame([("202608",), ("2026-08",), (" 202608",), (None,)], "p string")
     assert [r[0] for r in df.select(K.six_digit_period(F.col("p"))).collect()] == [202608, None, None, None]
+
+
+def test_dataframe_key_operators(spark):
+    from ledgerline.operators.keys import normalize_keys, product_key, sponsored_merchant_key
+
+    df = spark.createDataFrame(
+        [(202608, "MAIN", K.FACILITATOR_TAX_ID, " 0042", "77", "VD", "2")],
+        "period int, source string, tax_id string, merchant_code string, sponsored_code string, "
+        "product string, subproduct string",
+    )
+    out = product_key(sponsored_merchant_key(normalize_keys(df, {"code_key": "merchant_code"}))).first()
+    assert (out["code_key"], out["merchant"], out["product_key"]) == (42, 77, "VD-8")
+    assert sponsored_merchant_key(df, enabled=False).first()["merchant"] == 42
