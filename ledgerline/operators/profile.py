@@ -66,6 +66,20 @@ def resolve_measures(
     return out
 
 
+def unresolved_requests(
+    df: DataFrame, requested: Sequence[str], exclude: Sequence[str] = NOT_MEASURES
+) -> list[tuple[str, str]]:
+    """Requested names that resolve to no measure, with ``missing`` or ``not_numeric``."""
+    measures = {loose_name(m) for m in discover_measures(df, exclude)}
+    columns = {loose_name(c) for c in df.columns}
+    out = []
+    for r in requested:
+        loose = loose_name(r)
+        if loose not in measures:
+            out.append((r, "not_numeric" if loose in columns else "missing"))
+    return out
+
+
 def measure_resolution(
     spark: SparkSession, df: DataFrame, requested: Sequence[str], exclude: Sequence[str] = NOT_MEASURES
 ) -> DataFrame:

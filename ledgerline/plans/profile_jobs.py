@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from ledgerline.operators import profile as P
 from ledgerline.operators.filters import filter_sources
 from ledgerline.sources.tables import read_fact, scan_period
 
+LOG = logging.getLogger(__name__)
+
 # Request list of the selected-measure profile: names as people type them.
 DEFAULT_REQUEST = (
     "Volume",
@@ -48,8 +51,16 @@ def profile_all_measures(
 def profile_selected_measures(
     spark: SparkSession, base: str, requested: Sequence[str] = DEFAULT_REQUEST, period: int | None = 202608
 ) -> DataFrame:
-    """Long per-merchant totals for loosely named measures; fails when none resolves."""
+    """Long per-merchant totals for loosely named measures; fails when none resolves.
+
+    Requested names that resolve to nothing are reported as a warning, each
+    as ``missing`` or ``not_numeric``; ``resolve_measures_report`` gives the
+    same report as a table.
+    """
     fact = read_fact(spark, base)
+    unresolved = P.unresolved_requests(fact, requested)
+    if unresolved:
+        LOG.warning("requested measures not profiled: %s", ", ".join(f"{n} ({why})" for n, why in unresolved))
     measures = P.resolve_measures(fact, requested)
     return P.profile(fact, measures, P.ProfileOptions(period=period))
 

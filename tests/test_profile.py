@@ -83,3 +83,15 @@ def test_discover_measures_skips_identifiers(spark, sf_dir):
     measures = P.discover_measures(read_fact(spark, sf_dir))
     assert len(measures) == 390
     assert {"period", "mcc", "document_number", "document_type"}.isdisjoint(measures)
+
+
+def test_selected_profile_reports_unresolved_names(spark, sf_dir, caplog):
+    import logging
+
+    from ledgerline.plans import profile_jobs
+
+    with caplog.at_level(logging.WARNING, logger="ledgerline.plans.profile_jobs"):
+        profile_jobs.profile_selected_measures(spark, sf_dir, ["Volume", "source", "nope"])
+    assert "source (not_numeric)" in caplog.text and "nope (missing)" in caplog.text
+    with pytest.raises(ValueError):
+        profile_jobs.profile_selected_measures(spark, sf_dir, ["source", "nope"])
