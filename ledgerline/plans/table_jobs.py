@@ -27,9 +27,16 @@ REFRESH_WATERMARK = datetime.datetime(2026, 6, 1, tzinfo=datetime.timezone.utc)
 
 
 def ingest_fact(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Load the raw fact files into a period-partitioned table with a quarantine for bad months."""
+    """Load the raw fact files into a period-partitioned table with a quarantine for bad months.
+
+    The table is written where the readers look for the fact
+    (``<target>/profit_base.parquet``), so every job can run on ``target``
+    and its period filters prune whole partitions.
+    """
     target = target or new_folder(spark, "fact_table")
-    return sinks.ingest_fact(spark, table_path(base, FACT), f"{target}/fact", f"{target}/quarantine")
+    return sinks.ingest_fact(
+        spark, table_path(base, FACT), table_path(target, FACT), f"{target.rstrip('/')}/{FACT}_quarantine"
+    )
 
 
 def export_profile(

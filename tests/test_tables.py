@@ -78,3 +78,14 @@ def test_refresh_rewrites_only_restated_periods(spark, sf_dir, tmp_path):
     state = sinks.read_state(spark, str(tmp_path / "m" / "_watermark"), "watermark_micros bigint")
     newest = read_fact(spark, sf_dir).agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     assert state["watermark_micros"] == newest + 1
+
+
+def test_ingested_table_prunes_partitions_for_the_readers(spark, sf_dir, tmp_path):
+    target = str(tmp_path / "warehouse")
+    written = TJ.ingest_fact(spark, sf_dir, target)
+    fact = read_fact(spark, target)
+    assert fact.count() == sum(r["rows"] for r in written.collect())
+    one = fact.where(F.col("period") == 202608)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan and "(period#" in plan.split("PartitionFilters: [")[1]
+    assert one.count() == read_fact(spark, sf_dir).where("period = 202608").count()
