@@ -60,6 +60,16 @@ def reconcile_merchants_case_insensitive(spark: SparkSession, base: str, period:
     return reconcile(spark, base, period, case_insensitive=True)
 
 
+def reconcile_source_totals(spark: SparkSession, base: str, period: int | None = 202608) -> DataFrame:
+    """Differences per period, source and measure, before any merchant split.
+
+    The coarse first pass of a migration check: a measure that agrees here can
+    still hide merchant-level differences that cancel out, which
+    ``reconcile_merchants`` then shows.
+    """
+    return reconcile(spark, base, period, merchant_grain=False)
+
+
 def reconcile_summary_by_measure(spark: SparkSession, base: str, period: int | None = 202608) -> DataFrame:
     """Per measure: how many merchant keys differ, by status, and the total absolute difference."""
     diffs = reconcile(spark, base, period)

@@ -40,13 +40,13 @@ SELECT 'right' AS side, name FROM r WHERE loose NOT IN (SELECT loose FROM l)
 """
 
 
-def _reconcile(left_where: str, right_where: str, source: str = "source") -> str:
+def _reconcile(left_where: str, right_where: str, source: str = "source", merchant: str = _CODE_KEY) -> str:
     return f"""
 WITH pairs AS ({ALIGN_MEASURES_SQL}),
-lw AS (SELECT period, {source} AS source, {_CODE_KEY} AS merchant,
+lw AS (SELECT period, {source} AS source, {merchant} AS merchant,
               CAST(coalesce(sum(COLUMNS(* EXCLUDE ({_KEYS}))), 0) AS DECIMAL(38,6))
        FROM terminal_legacy WHERE {left_where} GROUP BY 1, 2, 3),
-rw AS (SELECT {_PERIOD_INT} AS period, {source} AS source, {_CODE_KEY} AS merchant,
+rw AS (SELECT {_PERIOD_INT} AS period, {source} AS source, {merchant} AS merchant,
               CAST(coalesce(sum(COLUMNS(* EXCLUDE ({_KEYS}))), 0) AS DECIMAL(38,6))
        FROM terminal_migrated WHERE {right_where} GROUP BY 1, 2, 3),
 ll AS (SELECT period, source, merchant, p.measure, v AS lv
@@ -76,6 +76,13 @@ RECONCILE_MERCHANTS_CASE_INSENSITIVE_SQL = _reconcile(
     "period = 202608", "period = '202608'", source="upper(rtrim(source))"
 )
 
+# At the period and source grain every row shares one constant merchant placeholder.
+RECONCILE_SOURCE_TOTALS_SQL = (
+    "SELECT period, source, measure, left_value, right_value, difference, status FROM ("
+    + _reconcile("period = 202608", "period = '202608'", merchant="0")
+    + ")"
+)
+
 RECONCILE_SUMMARY_BY_MEASURE_SQL = f"""
 WITH d AS ({RECONCILE_MERCHANTS_SQL})
 SELECT measure,

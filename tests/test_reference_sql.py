@@ -69,6 +69,7 @@ CASES = {
                                         reconcile_sql.RECONCILE_MERCHANTS_ALL_PERIODS_SQL),
     "reconcile_merchants_case_insensitive": (reconcile_jobs.reconcile_merchants_case_insensitive,
                                              reconcile_sql.RECONCILE_MERCHANTS_CASE_INSENSITIVE_SQL),
+    "reconcile_source_totals": (reconcile_jobs.reconcile_source_totals, reconcile_sql.RECONCILE_SOURCE_TOTALS_SQL),
     "reconcile_summary_by_measure": (reconcile_jobs.reconcile_summary_by_measure,
                                      reconcile_sql.RECONCILE_SUMMARY_BY_MEASURE_SQL),
     "align_measures": (reconcile_jobs.align_measures, reconcile_sql.ALIGN_MEASURES_SQL),
