@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.skew import HOT_SHARE, heavy_keys, salted_left_join
 from ledgerline.session import shared_root
 
 MAX_ROUNDS = 100
@@ -28,13 +29,18 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     spark = edges.sparkSession
     shared_root(spark)
     links = edges.select("code", "tax").distinct().checkpoint()
+    hot_taxes = heavy_keys(links, "tax")
     labels = links.select("code").distinct().withColumn("label", F.col("code")).checkpoint()
     for _ in range(max_rounds):
         by_tax = links.join(labels, "code").groupBy("tax").agg(F.min("label").alias("tax_label"))
-        hooked = links.join(by_tax, "tax").groupBy("code").agg(F.min("tax_label").alias("label"))
+        hooked = salted_left_join(links, by_tax, "tax", hot_taxes, ["code"], how="inner").groupBy("code").agg(
+            F.min("tax_label").alias("label")
+        )
         parent = hooked.select(F.col("code").alias("p_code"), F.col("label").alias("p_label"))
+        pointing = hooked.withColumn("p_code", F.col("label"))
+        hot_labels = heavy_keys(labels, "label")
         jumped = (
-            hooked.join(parent, hooked["label"] == parent["p_code"], "left")
+            salted_left_join(pointing, parent, "p_code", hot_labels, ["code"])
             .select("code", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"))
             .checkpoint()
         )
@@ -51,9 +57,16 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
 
 
-def component_sizes(labels: DataFrame) -> DataFrame:
-    """``merchant, cluster, cluster_size`` from ``code, label``."""
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+def component_sizes(labels: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """``merchant, cluster, cluster_size`` from ``code, label``.
+
+    Components larger than ``share`` of all codes (at most ``1 / share`` of
+    them, read off the sizes themselves) are spread over several partitions
+    when the sizes are joined back.
+    """
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    total = sizes.agg(F.sum("cluster_size")).first()[0] or 0
+    hot = [r[0] for r in sizes.where(F.col("cluster_size") > max(1, int(total * share))).select("label").collect()]
+    return salted_left_join(labels, sizes, "label", hot, ["code"], how="inner").select(
         F.col("code").alias("merchant"), F.col("label").alias("cluster"), F.col("cluster_size").cast("bigint")
     )

@@ -9,9 +9,11 @@ id, so the fact keeps its row count.
 Join strategy: the lookups grow with the number of merchants, so they are not
 broadcast by force.  Adaptive execution broadcasts them when their run-time
 size is under the broadcast threshold and falls back to a sort-merge join
-(with skew splitting) otherwise.  Fact rows without a usable key can never
-match; their join key is spread over many negative values so they do not pile
-up in one reducer.
+otherwise.  A lookup arrives partitioned by its own aggregate, which keeps
+adaptive skew splitting from applying to that join, so row-level joins salt
+hot keys explicitly (``operators.skew``).  Fact rows without a usable key can
+never match; their join key is spread over many negative values so they do
+not pile up in one reducer.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import numeric_key
+from ledgerline.operators.skew import heavy_keys, salted_left_join
 
 SUB_SEGMENT = "10.SUB"
 NO_GROUP = "-"
@@ -68,13 +71,17 @@ def attach_segments(
     source: str = "source",
     sub_segment: str = SUB_SEGMENT,
     spread_nulls: list[str] | None = None,
+    hot_codes: list | tuple = (),
+    hot_taxes: list | tuple = (),
 ) -> DataFrame:
     """Add ``code_segment, tax_segment, code_group, tax_group, segment, economic_group``.
 
     ``segment`` is ``sub_segment`` for SUB rows, else the segment found by
     code, else the one found by tax id, else NULL.  ``economic_group`` is the
     group by code, else by tax id, else ``'-'``.  Pass ``spread_nulls`` (row
-    columns to hash) when ``df`` is row-level and may hold many NULL keys.
+    columns to hash) when ``df`` is row-level and may hold many NULL keys, and
+    ``hot_codes`` / ``hot_taxes`` (keys holding a large share of the rows) to
+    spread those keys' rows over several join partitions.
     """
     code = by_code.select(
         F.col("key").alias("_code_join"),
@@ -95,7 +102,9 @@ def attach_segments(
         )
     else:
         left = df.withColumns({"_code_join": F.col(code_key), "_tax_join": F.col(tax_key)})
-    joined = left.join(code, "_code_join", "left").join(tax, "_tax_join", "left").drop("_code_join", "_tax_join")
+    salt = spread_nulls or [code_key, tax_key]
+    joined = salted_left_join(left, code, "_code_join", hot_codes, salt)
+    joined = salted_left_join(joined, tax, "_tax_join", hot_taxes, salt).drop("_code_join", "_tax_join")
     segment = F.when(F.col(source) == "SUB", F.lit(sub_segment)).otherwise(
         F.coalesce(F.col("code_segment"), F.col("tax_segment"))
     )
@@ -104,9 +113,22 @@ def attach_segments(
 
 
 def assign_segment(fact: DataFrame, segments: DataFrame, dim_source: str = "N") -> DataFrame:
-    """Every fact row once, with its keys, both looked-up segments and the final ones."""
+    """Every fact row once, with its keys, both looked-up segments and the final ones.
+
+    This is a row-level join, so keys holding more than a small share of the
+    fact (the payment facilitator, a shared tax id) are found first and their
+    rows spread over several join partitions; junk codes share no partition
+    either.
+    """
     by_code, by_tax = segment_lookups(segments, dim_source)
     keyed = fact.withColumns({"code_key": numeric_key("merchant_code"), "tax_key": numeric_key("tax_id")})
     salt = ["period", "merchant_code", "tax_id", "loaded_at"]
     salt = [c for c in salt if c in fact.columns]
-    return attach_segments(keyed, by_code, by_tax, spread_nulls=salt or None)
+    return attach_segments(
+        keyed,
+        by_code,
+        by_tax,
+        spread_nulls=salt or None,
+        hot_codes=heavy_keys(keyed, "code_key"),
+        hot_taxes=heavy_keys(keyed, "tax_key"),
+    )

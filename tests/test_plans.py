@@ -68,3 +68,50 @@ def test_statement_combines_map_side_before_shuffling_the_fact(spark, sf_dir):
     between = "\n".join(lines[first_exchange:scan])
     assert "partial_sum" in between
     assert "code_key" in lines[first_exchange] and "tax_key" in lines[first_exchange]
+
+
+def test_hot_merchant_rows_are_salted_in_the_segment_join(spark):
+    from pyspark.sql import functions as F
+
+    from builders import segment_rows
+    from ledgerline.operators.segments import assign_segment
+    from ledgerline.sources.fact_schema import fact_schema
+
+    # Made-up fact: merchant 7 holds a third of the rows, junk codes another sixth.
+    base = spark.range(0, 60000).select(
+        F.lit(202608).alias("period"),
+        F.lit("MAIN").alias("source"),
+        F.when(F.col("id") % 3 == 0, F.lit("7"))
+        .when(F.col("id") % 6 == 1, F.lit("N/A"))
+        .otherwise((F.col("id") % 5000).cast("string")).alias("merchant_code"),
+        (F.col("id") % 50).cast("string").alias("tax_id"),
+        F.current_timestamp().alias("loaded_at"),
+    )
+    fact = base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in fact_schema().fields])
+    dim = segment_rows(spark, [(str(i), str(i % 50), "N", f"{i % 9}.SEG", None) for i in range(5000)])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = assign_segment(fact, dim).select("segment")
+        rows = out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    counts = {}
+    for r in rows:
+        counts[r["segment"]] = counts.get(r["segment"], 0) + 1
+    assert sum(counts.values()) == 60000
+    assert counts["7.SEG"] >= 20000
+    assert "SortMergeJoin" in plan
+    join_lines = [line for line in plan.splitlines() if "SortMergeJoin [_code_join" in line]
+    assert join_lines and all("_salt" in line for line in join_lines)
