@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Splits are sized on file bytes, but the jobs read a few dozen of the fact's
+    # ~400 columns: larger splits keep each scan task busy for a useful while.
+    "spark.sql.files.maxPartitionBytes": "512m",
+    # Shuffle partitions after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
