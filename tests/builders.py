@@ -1,4 +1,4 @@
-"""Small hand-made inputs with the real table schemas (every unnamed column NULL)."""
+"""Small inputs made up for the tests, with the real table schemas (every unnamed column NULL)."""
 
 from __future__ import annotations
 

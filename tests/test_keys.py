@@ -1,4 +1,4 @@
-"""Key normalisation, product-key repair and period helpers on hand-made rows."""
+"""Key normalisation, product-key repair and period helpers on rows made up for the tests."""
 
 from __future__ import annotations
 

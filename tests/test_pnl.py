@@ -1,4 +1,4 @@
-"""The full line-level statement: line rules on hand-made rows and laws on the sample tables."""
+"""The full line-level statement: line rules on rows made up for the tests, and laws on the sample tables."""
 
 from __future__ import annotations
 

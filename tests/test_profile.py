@@ -1,4 +1,4 @@
-"""Profile semantics on hand-made rows: materiality, name resolution, trial groups, pivot."""
+"""Profile semantics on rows made up for the tests: materiality, name resolution, trial groups, pivot."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Statement semantics on hand-made rows, and invariants on the sample tables."""
+"""Statement semantics on rows made up for the tests, and invariants on the sample tables."""
 
 from __future__ import annotations
 

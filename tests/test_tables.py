@@ -1,4 +1,7 @@
-"""Table-maintaining jobs: schema checks, quarantine, partition replacement, merges, refresh."""
+"""Table-maintaining jobs: schema checks, quarantine, partition replacement, merges, refresh.
+
+Small fact files written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
