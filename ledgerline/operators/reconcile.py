@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.guards import quote
-from ledgerline.functions.names import loose_name
+from ledgerline.functions.names import column_stem
 from ledgerline.operators.profile import long_rows
 
 KEY_COLUMNS = ("period", "source", "merchant_code", "terminal")
@@ -54,14 +54,14 @@ def align_measures(
     by_override = {right: left for left, right in overrides.items() if left in left_columns}
     by_loose = {}
     for c in left_columns:
-        by_loose.setdefault(loose_name(c), c)
+        by_loose.setdefault(column_stem(c), c)
     pairs = []
     for right in right_columns:
         measure = right[len(prefix):] if right.startswith(prefix) else right
         if right in by_override:
             pairs.append(MeasurePair(measure, by_override[right], right, "override"))
-        elif loose_name(right, prefix) in by_loose:
-            pairs.append(MeasurePair(measure, by_loose[loose_name(right, prefix)], right, "normalized"))
+        elif column_stem(right, prefix) in by_loose:
+            pairs.append(MeasurePair(measure, by_loose[column_stem(right, prefix)], right, "normalized"))
         else:
             pairs.append(MeasurePair(measure, None, right, "zero_fill"))
     return pairs
@@ -78,8 +78,8 @@ def unpaired_measures(
     spark: SparkSession, left_columns: Sequence[str], right_columns: Sequence[str], prefix: str = MIGRATED_PREFIX
 ) -> DataFrame:
     """Measure names on only one side after loose normalisation: ``side, name``."""
-    left = spark.createDataFrame([(c, loose_name(c)) for c in left_columns], "name string, loose string")
-    right = spark.createDataFrame([(c, loose_name(c, prefix)) for c in right_columns], "name string, loose string")
+    left = spark.createDataFrame([(c, column_stem(c)) for c in left_columns], "name string, loose string")
+    right = spark.createDataFrame([(c, column_stem(c, prefix)) for c in right_columns], "name string, loose string")
     left_only = left.join(right.select("loose").distinct(), "loose", "left_anti").select(
         F.lit("left").alias("side"), "name"
     )
