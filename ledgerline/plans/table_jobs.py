@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import profile as P
 from ledgerline.operators.chart import StatementOptions
 from ledgerline.operators.statement import MARGIN_COLUMNS, REPORT_GRAIN, segment_margins
-from ledgerline.session import new_folder
+from ledgerline.session import new_folder, shared_root
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import FACT, read_fact, read_segments, table_path
 
@@ -63,8 +63,12 @@ def merge_period(spark: SparkSession, target: str, rows: DataFrame, period: int)
     period missing from ``rows`` are deleted: the period's partition ends up
     equal to ``rows``, and other periods are untouched.  Returns counts of
     inserted, updated, deleted and unchanged keys; when nothing changes the
-    partition is not rewritten.
+    partition is not rewritten.  The new rows feed both the counts and the
+    write, so they are checkpointed once to the shared checkpoint folder
+    instead of being computed twice.
     """
+    shared_root(spark)
+    rows = rows.checkpoint()
     new = rows.select("merchant", "measure", F.col("value").alias("new_value"))
     try:
         old = spark.read.parquet(f"{target}/period={period}").select(
