@@ -36,19 +36,21 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set: writing jobs need a folder every executor sees.
+    When neither names one, a folder under ``spark.sql.warehouse.dir`` (the
+    configured home of managed tables, shared storage on a cluster) becomes the
+    checkpoint folder.  Never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir")
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+            root = f"{warehouse.rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
