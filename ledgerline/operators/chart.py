@@ -107,6 +107,8 @@ class StatementOptions:
     excluded_sources: tuple[str, ...] = ()
     economic_group: str | None = None
     periods: tuple[int, ...] | None = None
+    default_segment: str | None = None
+    excluded_tax_ids: tuple[str, ...] = ()
     families: dict[str, Family] = field(default_factory=lambda: dict(SECTION_FAMILIES))
 
     def dropped_columns(self) -> tuple[str, ...]:

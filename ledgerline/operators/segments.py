@@ -73,6 +73,7 @@ def attach_segments(
     spread_nulls: list[str] | None = None,
     hot_codes: list | tuple = (),
     hot_taxes: list | tuple = (),
+    default_segment: str | None = None,
 ) -> DataFrame:
     """Add ``code_segment, tax_segment, code_group, tax_group, segment, economic_group``.
 
@@ -81,7 +82,8 @@ def attach_segments(
     group by code, else by tax id, else ``'-'``.  Pass ``spread_nulls`` (row
     columns to hash) when ``df`` is row-level and may hold many NULL keys, and
     ``hot_codes`` / ``hot_taxes`` (keys holding a large share of the rows) to
-    spread those keys' rows over several join partitions.
+    spread those keys' rows over several join partitions.  ``default_segment``
+    replaces a segment that neither lookup finds.
     """
     code = by_code.select(
         F.col("key").alias("_code_join"),
@@ -105,9 +107,10 @@ def attach_segments(
     salt = spread_nulls or [code_key, tax_key]
     joined = salted_left_join(left, code, "_code_join", hot_codes, salt)
     joined = salted_left_join(joined, tax, "_tax_join", hot_taxes, salt).drop("_code_join", "_tax_join")
-    segment = F.when(F.col(source) == "SUB", F.lit(sub_segment)).otherwise(
-        F.coalesce(F.col("code_segment"), F.col("tax_segment"))
-    )
+    found = [F.col("code_segment"), F.col("tax_segment")]
+    if default_segment is not None:
+        found.append(F.lit(default_segment))
+    segment = F.when(F.col(source) == "SUB", F.lit(sub_segment)).otherwise(F.coalesce(*found))
     group = F.coalesce(F.col("code_group"), F.col("tax_group"), F.lit(NO_GROUP))
     return joined.withColumns({"segment": segment, "economic_group": group})
 

@@ -46,6 +46,9 @@ def statement_rows(fact: DataFrame, options: StatementOptions) -> DataFrame:
     rows = scan_period_range(fact, options.lo, options.hi)
     if options.periods is not None:
         rows = rows.where(F.col("period").isin(*options.periods))
+    if options.excluded_tax_ids:
+        tax = F.col("tax_id")
+        rows = rows.where(tax.isNull() | ~tax.isin(*options.excluded_tax_ids))
     return filter_sources(rows, options.excluded_sources, exclude=True)
 
 
@@ -74,7 +77,7 @@ def guarded_sums(
         *[F.expr(f"sum({quote(n)}) AS {quote(n)}") for n in measures]
     )
     by_code, by_tax = segment_lookups(segments)
-    attached = attach_segments(merchant_month, by_code, by_tax)
+    attached = attach_segments(merchant_month, by_code, by_tax, default_segment=options.default_segment)
     attached = filter_economic_group(attached, options.economic_group)
     return attached.groupBy(*group_by).agg(
         *[F.expr(f"coalesce(sum({quote(n)}), 0) AS {quote(n)}") for n in measures]

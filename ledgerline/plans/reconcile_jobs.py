@@ -29,9 +29,16 @@ def reconcile(
     tolerance: float = 0.01,
     case_insensitive: bool = False,
     merchant_grain: bool = True,
+    zero_fill: bool = True,
 ) -> DataFrame:
-    """Differences per period, source, merchant and measure between the two systems."""
+    """Differences per period, source, merchant and measure between the two systems.
+
+    A migrated measure without a legacy column is compared against 0 when
+    ``zero_fill`` is set (so all of it shows as a difference), or left out.
+    """
     left, right, pairs = _sides(spark, base)
+    if not zero_fill:
+        pairs = [p for p in pairs if p.left_name is not None]
     left = scan_period(left, period)
     right = scan_period(right, period)
     measures = [p.measure for p in pairs]

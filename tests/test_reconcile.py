@@ -117,3 +117,11 @@ def test_side_by_side_totals_equal_direct_sums(spark, sf_dir):
     per_source = terminals.groupBy("side", "period", "source").agg(F.sum("vol_nacional").alias("v")).collect()
     for r in per_source:
         assert r["v"] == got[(r["side"], r["period"], r["source"])][0]
+
+
+def test_measures_missing_on_one_side_can_be_ignored(spark, sf_dir):
+    with_zero = {r["measure"] for r in J.reconcile(spark, sf_dir, 202608).select("measure").distinct().collect()}
+    ignored = {r["measure"] for r in J.reconcile(spark, sf_dir, 202608, zero_fill=False)
+               .select("measure").distinct().collect()}
+    assert "money_send_var_cost" in with_zero and "money_send_var_cost" not in ignored
+    assert ignored == with_zero - {"money_send_var_cost"}

@@ -167,3 +167,15 @@ def test_scheme_fee_report_is_sorted_nulls_first(spark, sf_dir):
     key = [tuple((v is not None, v) for v in r) for r in rows]
     assert key == sorted(key)
     assert all(r[1] != "SUB" for r in rows)
+
+
+def test_default_segment_and_excluded_tax_ids(spark):
+    fact = fact_rows(spark, [
+        {"source": "MAIN", "merchant_code": "1", "tax_id": "11", "rev_vending": 5},
+        {"source": "MAIN", "merchant_code": "2", "tax_id": "22", "rev_vending": 7},
+        {"source": "MAIN", "merchant_code": "3", "tax_id": None, "rev_vending": 1},
+    ])
+    dim = segment_rows(spark, [("1", "11", "N", "4.MEDIUM", None)])
+    opts = StatementOptions(default_segment="0.UNASSIGNED", excluded_tax_ids=("22",))
+    got = {r["segment"]: r["revenue_1"] for r in segment_margins(fact, dim, opts).collect()}
+    assert got == {"4.MEDIUM": 5.0, "0.UNASSIGNED": 1.0}
