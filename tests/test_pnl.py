@@ -42,16 +42,22 @@ def test_line_rules_on_hand_made_rows(spark):
     assert grossed["MAIN"]["l_1_2"] == pytest.approx(5 * gross_up_factor(True))
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    from conftest import scale_dir
+    return scale_dir(request.param)
+
+
 @pytest.fixture(scope="module")
-def statements(spark, sf_dir):
+def statements(spark, folder):
     def run(**kw):
-        df = J.pnl_by_segment(spark, sf_dir, 202401, 202608, **kw)
+        df = J.pnl_by_segment(spark, folder, 202401, 202608, **kw)
         return {(r["period"], r["source"], r["segment"]): r.asDict() for r in df.collect()}
     return {"base": run(), "noaff": run(affiliation=False), "cash": run(cash_view=True), "gross": run(gross_up=True)}
 
 
-def test_every_visible_subtotal_equals_its_children(spark, sf_dir, statements):
-    lines = default_chart(read_fact(spark, sf_dir).columns)
+def test_every_visible_subtotal_equals_its_children(spark, folder, statements):
+    lines = default_chart(read_fact(spark, folder).columns)
     hidden = {line.code for line in lines if line.hidden}
     subtotals = subtotal_codes(lines)
     for row in statements["base"].values():
@@ -84,8 +90,8 @@ def test_switch_laws(statements):
         assert gross[k]["volume_combined"] == row["volume_combined"]
 
 
-def test_statement_kpis_match_the_kpi_job(spark, sf_dir, statements):
-    kpis = {(r["period"], r["source"], r["segment"]): r for r in J.source_kpis(spark, sf_dir, 202401, 202608).collect()}
+def test_statement_kpis_match_the_kpi_job(spark, folder, statements):
+    kpis = {(r["period"], r["source"], r["segment"]): r for r in J.source_kpis(spark, folder, 202401, 202608).collect()}
     assert kpis.keys() == statements["base"].keys()
     for k, r in kpis.items():
         for c in ("volume_combined", "txns_combined", "total_commission_combined"):
