@@ -69,10 +69,26 @@ def snapshot_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+# The aggregation state is one row per period (and source): a few state-store
+# partitions hold it, where one per shuffle partition would commit hundreds of
+# tiny stores on every micro-batch.
+STATE_PARTITIONS = 8
+
+
 def start_totals(
-    aggregated: DataFrame, checkpoint: str, sink: str, name: str | None = None, available_now: bool = True
+    aggregated: DataFrame,
+    checkpoint: str,
+    sink: str,
+    name: str | None = None,
+    available_now: bool = True,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Start a complete-mode query that keeps ``sink`` equal to the running totals."""
+    """Start a complete-mode query that keeps ``sink`` equal to the running totals.
+
+    A streaming query runs on its own copy of the session, so the number of
+    state partitions is set only while the query starts (on restart the
+    checkpoint keeps the number it was created with).
+    """
     writer = (
         aggregated.writeStream.outputMode("complete")
         .foreachBatch(snapshot_writer(sink))
@@ -81,7 +97,16 @@ def start_totals(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = aggregated.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def run_until_caught_up(
