@@ -27,7 +27,7 @@ class _Context:
         return self.conf
 
     def setCheckpointDir(self, path):
-        self.checkpoint = path + "/run-id"
+        self.checkpoint = path.rstrip("/") + "/run-id"
 
 
 class _Session:
