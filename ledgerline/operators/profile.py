@@ -194,8 +194,8 @@ def long_totals(
     Each chunk is one aggregate small enough for whole-stage code generation,
     expanded to long form and unioned with the others.  On a columnar fact
     every chunk scans only its own columns, so the chunks together read the
-    data once; measured on 390 measures this halved the run time against a
-    single aggregate with 780 buffer fields.
+    data once; measured on 390 measures over all months this halved the warm
+    run time against a single aggregate with several hundred buffer fields.
     """
     parts = [
         unpivot_measures(wide_totals(rows, keys, chunk), keys, chunk, min_abs)
