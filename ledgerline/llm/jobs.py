@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import packing, quality, sharding
+from ledgerline.llm import packing, pii, quality, sharding
 from ledgerline.llm.words import text_key, words_of
 
 
@@ -38,3 +38,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The sequence and position of every document's words."""
     return pack_documents(read(spark, base, "documents"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """The personal data found in every document."""
+    return pii.personal_data(read(spark, base, "documents"))
