@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import packing, pii, quality, sharding
+from ledgerline.llm import minhash, packing, pii, quality, sharding, warc
 from ledgerline.llm.words import text_key, words_of
 
 
@@ -43,3 +43,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """The personal data found in every document."""
     return pii.personal_data(read(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page written to web archives and read back."""
+    return warc.archive_and_read(read(spark, base, "pages"))
+
+
+def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return minhash.near_duplicates(read(spark, base, "documents"))

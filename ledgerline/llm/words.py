@@ -20,5 +20,5 @@ def word_hashes(text: Column) -> Column:
 
 
 def text_key(text: Column) -> Column:
-    """A 128-bit identity of the exact text; NULL counts as the empty text."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+    """The MD5 digest in hexadecimal: an identity of the exact text; NULL counts as the empty text."""
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
