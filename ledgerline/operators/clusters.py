@@ -1,13 +1,14 @@
-"""Connected components of a bipartite graph between merchant codes and tax ids.
-
-Min-label propagation on DataFrames: every code starts labelled with itself;
-each round a tax id takes the smallest label among its codes, every code the
-smallest label among its tax ids, and then a pointer-jumping step lets a code
-adopt the label of the code it points to, which shortens long chains.  Labels
-only decrease, and at the fixed point every code carries the smallest code of
-its component.  Each round ends with a reliable checkpoint in the cluster's
-shared checkpoint folder, so lineage stays short and a lost executor only
-repeats the current round.
+"""Connected components on DataFrames, and merchant companies built from them.
+
+Components come from two alternating steps over the set of links.  The large-star step links
+every larger neighbour of a node to the smallest node next to it, the small-star step does
+the same for the node itself and its smaller neighbours.  Both keep components intact and
+never add links, and the longest path shrinks by a constant factor each time, so the number
+of rounds grows with the logarithm of a chain's length.  At the end every node is linked
+directly to the smallest node of its component.
+
+Each round ends with a checkpoint in the cluster's shared folder, so lineage stays short and
+a lost executor repeats only the current round.
 """
 
 from __future__ import annotations
@@ -18,43 +19,65 @@ from pyspark.sql import functions as F
 from ledgerline.operators.skew import HOT_SHARE, heavy_keys, salted_left_join
 from ledgerline.session import shared_root
 
-MAX_ROUNDS = 100
 
+def _join_smallest(links: DataFrame, hot: list) -> DataFrame:
+    """Adds ``low``, the smallest ``far`` of each ``near``, to links ``near, far``."""
+    smallest = links.groupBy("near").agg(F.min("far").alias("low"))
+    return salted_left_join(links, smallest, "near", hot, ["far"], how="inner")
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``code, label``: the smallest code reachable from each code through shared tax ids.
 
-    ``edges`` has non-NULL columns ``code`` and ``tax``; duplicates are fine.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, label``: every linked node with the smallest node of its component.
+
+    ``links`` has two columns of node ids of one type.  Repeated links are fine; a row whose
+    two ids are equal makes a component of one; rows with a NULL are ignored.  Nodes without any
+    row are not in the result.
     """
-    spark = edges.sparkSession
-    shared_root(spark)
-    links = edges.select("code", "tax").distinct().checkpoint()
-    hot_taxes = heavy_keys(links, "tax")
-    labels = links.select("code").distinct().withColumn("label", F.col("code")).checkpoint()
-    for _ in range(max_rounds):
-        by_tax = links.join(labels, "code").groupBy("tax").agg(F.min("label").alias("tax_label"))
-        hooked = salted_left_join(links, by_tax, "tax", hot_taxes, ["code"], how="inner").groupBy("code").agg(
-            F.min("tax_label").alias("label")
+    shared_root(links.sparkSession)
+    a, b = links.columns
+    pairs = links.select(F.greatest(a, b).alias("far"), F.least(a, b).alias("near"), F.isnull(a).alias("_a"), F.isnull(b).alias("_b"))
+    pairs = pairs.where("NOT _a AND NOT _b").select("near", "far").distinct().checkpoint()
+    alone = pairs.where("near = far").select(F.col("near").alias("node"), F.col("near").alias("label"))
+    edges, before = pairs.where("near < far"), None
+    while True:
+        # Hubs are the smaller ends: their list is bounded, see heavy_keys.
+        hubs = heavy_keys(edges, "near")
+        both = edges.unionByName(edges.select(F.col("far").alias("near"), F.col("near").alias("far")))
+        large = (
+            _join_smallest(both, hubs)
+            .where("near < far")
+            .select(F.col("far").alias("near"), F.least("near", "low").alias("far"))
+            .distinct()
         )
-        parent = hooked.select(F.col("code").alias("p_code"), F.col("label").alias("p_label"))
-        pointing = hooked.withColumn("p_code", F.col("label"))
-        hot_labels = heavy_keys(labels, "label")
-        jumped = (
-            salted_left_join(pointing, parent, "p_code", hot_labels, ["code"])
-            .select("code", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"))
-            .checkpoint()
+        small = _join_smallest(large, []).select(
+            F.explode(F.array(F.struct("near", "low"), F.struct(F.col("far").alias("near"), "low"))).alias("link")
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "code")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        edges = (
+            small.select(F.col("link.low").alias("near"), F.col("link.near").alias("far"))
+            .where("near < far")
+            .distinct()
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("near", "far"))).first()
+        if state == before:
+            break
+        before = state
+    members = edges.select(F.col("far").alias("node"), F.col("near").alias("label"))
+    roots = edges.select(F.col("near").alias("node"), F.col("near").alias("label"))
+    return members.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("label").alias("label"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``code, label``: the smallest code reachable from each code through shared tax ids.
+
+    ``edges`` has non-NULL columns ``code`` and ``tax``; duplicates are fine.  Codes of one
+    tax id are linked through its smallest code, so the links are as many as the edges.
+    """
+    shared_root(edges.sparkSession)
+    links = edges.select("code", "tax").distinct().checkpoint()
+    first = links.groupBy("tax").agg(F.min("code").alias("first_code"))
+    through = salted_left_join(links, first, "tax", heavy_keys(links, "tax"), ["code"], how="inner")
+    return connected_components(through.select("code", "first_code")).withColumnRenamed("node", "code")
 
 
 def component_sizes(labels: DataFrame, share: float = HOT_SHARE) -> DataFrame:
