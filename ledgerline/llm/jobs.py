@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import minhash, packing, pii, quality, sharding, warc
+from ledgerline.llm import decontaminate, minhash, packing, pii, quality, repeats, sharding, warc
 from ledgerline.llm.words import text_key, words_of
 
 
@@ -53,3 +53,13 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return minhash.near_duplicates(read(spark, base, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document that holds a test item of the benchmark."""
+    return decontaminate.contaminated(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """All stretches of repeated passages in the documents."""
+    return repeats.repeated_passages(read(spark, base, "documents"))

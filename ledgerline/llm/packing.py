@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 GROUP_ROWS = 20_000
 SEQUENCE_WORDS = 2048
 _BITS = 64
-_PACKED = "doc_id bigint, piece int, start bigint, length int, bin_id bigint, position int"
+_PACKED = "doc_id string, piece int, start bigint, length int, bin_id bigint, position int"
 
 
 def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +84,8 @@ def pack(rows: DataFrame, capacity: int = SEQUENCE_WORDS, group_rows: int = GROU
 
     pieces = (
         rows.select(
-            "doc_id",
+            # As text: pandas would turn whole numbers beside a NULL into inexact floats.
+            F.col("doc_id").cast("string").alias("doc_id"),
             F.coalesce("length", F.lit(0)).cast("bigint").alias("whole"),
             bit("source").alias("source"),
             bit("cluster").alias("cluster"),
@@ -116,4 +117,5 @@ def pack(rows: DataFrame, capacity: int = SEQUENCE_WORDS, group_rows: int = GROU
             }
         )
 
-    return pieces.groupBy("group").applyInPandas(packed, _PACKED)
+    result = pieces.groupBy("group").applyInPandas(packed, _PACKED)
+    return result.withColumn("doc_id", F.col("doc_id").cast(rows.schema["doc_id"].dataType))

@@ -236,23 +236,20 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     model, thresholds = trained_model()
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = find_spans(batch["text"].tolist(), model, thresholds)
-            counts = [Counter(kind for kind, _, _ in base) for base, _ in found]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"]}
-                | {f"n_{kind}": [c[kind] for c in counts] for kind in BASE_KINDS}
-                | {
-                    "base_sha256": [hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in found],
-                    "spans": [_listed(base + more) for base, more in found],
-                }
-            )
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        found = find_spans(texts.tolist(), model, thresholds)
+        counts = [Counter(kind for kind, _, _ in base) for base, _ in found]
+        return pd.DataFrame(
+            {f"n_{kind}": [c[kind] for c in counts] for kind in BASE_KINDS}
+            | {
+                "base_sha256": [hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in found],
+                "spans": [_listed(base + more) for base, more in found],
+            }
+        )
 
     counts = ", ".join(f"n_{kind} bigint" for kind in BASE_KINDS)
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        scan, f"doc_id bigint, {counts}, base_sha256 string, spans string"
-    )
+    scanned = F.pandas_udf(scan, f"{counts}, base_sha256 string, spans string")
+    return docs.select("doc_id", scanned(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
 
 
 def redact(docs: DataFrame) -> DataFrame:

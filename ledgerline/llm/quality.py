@@ -119,14 +119,16 @@ def _join_hashes(left: str, right: str, shift: int) -> Column:
     return F.zip_with(F.slice(left, 1, size), F.slice(right, shift + 1, size), lambda a, b: F.xxhash64(a, b))
 
 
-def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, carry: bool = False) -> DataFrame:
     """Word and repetition counts, log-likelihood score and verdict of every document.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``score`` and ``kept``.  A NULL or blank text has no
     words, so it fails the base rules; repeated rows are judged alike, one result each;
     further columns of either table are ignored.  Without trusted documents every score is 0.
+    With ``carry``, a last column ``row`` holds the document's whole row.
     """
+    carried = [F.struct("*").alias("row")] if carry else []
     ratios = log_ratios(docs, trusted)
     weights = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<float>")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -136,7 +138,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
 
     n_grams = F.size("_single") + F.size("_pair")
     counted = (
-        _with_grams(docs.select("doc_id", "text"))
+        _with_grams(docs.select("doc_id", "text", *carried))
         .withColumn("_hash", F.transform("_words", lambda w: F.xxhash64(w)))
         .withColumn("_lines", lines)
         .select(
@@ -151,6 +153,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
             ((gathered("_single") + gathered("_pair")) / F.greatest(n_grams, F.lit(1))).alias("score"),
             "_hash",
+            *(["row"] if carry else []),
         )
     )
     windows = _with_repeated_words(
@@ -162,8 +165,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    return (
-        windows.withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
-    )
+    judged = windows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
+    # Through a generator, because a later filter on a result would otherwise be moved down
+    # into the steps above and compute them all again.
+    return judged.select("doc_id", F.inline(F.array(F.struct(*results))), *(["row"] if carry else []))

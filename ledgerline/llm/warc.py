@@ -32,7 +32,7 @@ REVISIT_BYTES = 1000
 GAP_BYTES = 64 * 1024
 READ_BYTES = 8 * 1024 * 1024
 #: Index rows of this stretch of a file are read by one task.
-STRETCH_BYTES = 64 * 1024 * 1024
+STRETCH_BYTES = 16 * 1024 * 1024
 
 _INDEX = (
     "page_id bigint, url string, file string, offset bigint, length bigint, payload_digest string, "
@@ -46,17 +46,23 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri("/" + path[5:].lstrip("/") if path.startswith("file:") else path)
 
 
-def _record_id(page_id: int) -> str:
-    """The page id as the low 64 bits of a UUID."""
-    return f"<urn:uuid:{uuid.UUID(int=page_id & (2**64 - 1))}>"
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    """Rows in the columns of a schema, with exact ids beside NULLs."""
+    columns = {field.split()[0]: list(values) for field, values in zip(schema.split(", "), zip(*rows, strict=True), strict=True)}
+    return pd.DataFrame({k: pd.array(v, "Int64") if k in ("page_id", "refers_to") else v for k, v in columns.items()})
 
 
-def _page_id(record_id: str) -> int:
+def _record_id(page_id: int | None) -> str:
+    """The page id as the low 64 bits of a UUID; a random UUID without one."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.UUID(int=page_id & (2**64 - 1))}>"
+
+
+def _page_id(record_id: str) -> int | None:
     value = uuid.UUID(record_id[10:-1]).int
-    return value - 2**64 if value >= 2**63 else value
+    return None if value >= 2**64 else value - 2**64 if value >= 2**63 else value
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
@@ -110,11 +116,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes every row as a WARC record below ``folder`` and returns the saved index.
 
     ``pages`` holds ``page_id``, ``url`` and ``html``.  A NULL html is an empty payload, a NULL
-    url leaves the record without a target; repeated rows are written once each; rows without
-    a ``page_id`` cannot be addressed and raise an error; other columns are ignored.
+    url leaves the record without a target; repeated rows are written once each; a row
+    with a NULL ``page_id`` is stored in full under a random record id; other columns are ignored.
     """
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select(F.expr("coalesce(page_id, raise_error('page_id is NULL'))").cast("bigint").alias("page_id"), "url", "html")
+    # Ids travel as text: pandas would turn whole numbers beside NULLs into inexact floats.
+    rows = (
+        pages.select("page_id", "url", "html").join(revisits(pages), "page_id", "left")
+        .select(F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("refers_to").cast("string").alias("refers_to"))
+    )
+
+    def number(value: str | None) -> int | None:
+        return None if value is None else int(value)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path, out, offset = f"{folder}/records/{uuid.uuid4().hex}.warc.gz", None, 0
@@ -126,20 +139,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     out = store.open_output_stream(local, compression=None)
                 index = []
                 for page_id, url, html, target in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"], strict=True):
-                    payload, refers_to = (html or "").encode(), None if target is None or target != target else int(target)
+                    payload, page_id, refers_to = (html or "").encode(), number(page_id), number(target)
                     digest = hashlib.sha1(payload).digest()
                     packer = zlib.compressobj(1, wbits=31)
                     data = packer.compress(_record(page_id, url, payload, digest, refers_to, date)) + packer.flush()
                     out.write(data)
                     index.append((page_id, url, path, offset, len(data), digest.hex(), "response" if refers_to is None else "revisit", refers_to))
                     offset += len(data)
-                frame = pd.DataFrame(index, columns=[c.split()[0] for c in _INDEX.split(", ")])
-                yield frame.astype({"refers_to": "Int64"})
+                yield _frame(index, _INDEX)
         finally:
             if out is not None:
                 out.close()
 
-    rows.join(revisits(pages), "page_id", "left").mapInPandas(write, _INDEX).write.parquet(f"{folder}/index")
+    rows.mapInPandas(write, _INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
@@ -170,12 +182,13 @@ def read_records(index: DataFrame) -> DataFrame:
             source.seek(start)
             data = source.read(inside[-1][0] + inside[-1][1] - start)
             records = [parse_record(zlib.decompress(data[o - start : o - start + n], 31)) for o, n in inside]
-            frame = pd.DataFrame(records, columns=[c.split()[0] for c in _RECORD.split(", ")])
-            yield frame.astype({"refers_to": "Int64"})
+            yield _frame(records, _RECORD)
 
+    # Index rows are small but stand for many bytes, so the bytes decide the number of tasks.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // STRETCH_BYTES
     return (
         index.select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / STRETCH_BYTES))
+        .repartition(tasks, "file", F.floor(F.col("offset") / STRETCH_BYTES))
         .sortWithinPartitions("file", "offset")
         .mapInPandas(read, _RECORD)
     )
