@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, minhash, packing, pii, quality, repeats, sharding, warc
+from ledgerline.llm import (
+    decontaminate,
+    html_text,
+    minhash,
+    near_passages,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    warc,
+)
 from ledgerline.llm.words import text_key, words_of
 
 
@@ -63,3 +74,13 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """All stretches of repeated passages in the documents."""
     return repeats.repeated_passages(read(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read(spark, base, "pages"))
+
+
+def near_duplicate_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of similar passages in the documents."""
+    return near_passages.near_passages(read(spark, base, "documents"))
