@@ -129,7 +129,7 @@ def is_valid_month(period: Column | str = "period") -> Column:
 
 
 def late_load_cutoff(period: Column | str = "period", grace_days: int = 30) -> Column:
-    """First instant (UTC) of the month after ``period``, plus ``grace_days`` days.
+    """First instant (UTC) of the month after ``period``, plus ``grace_days`` days; NULL for an invalid month.
 
     Built from epoch seconds so the result does not depend on the session time
     zone or on daylight-saving changes.
@@ -138,7 +138,7 @@ def late_load_cutoff(period: Column | str = "period", grace_days: int = 30) -> C
     first = F.make_timestamp(
         (nxt / 100).cast("int"), nxt % 100, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
-    return F.timestamp_seconds(F.unix_seconds(first) + F.lit(grace_days * 86400))
+    return F.when(is_valid_month(period), F.timestamp_seconds(F.unix_seconds(first) + F.lit(grace_days * 86400)))
 
 
 def is_late_load(

@@ -90,17 +90,22 @@ def unpaired_measures(
 
 
 def side_totals(
-    df: DataFrame, keys: Mapping[str, Column], values: Mapping[str, str | None], value_type: str = RECONCILE_VALUE
+    df: DataFrame,
+    keys: Mapping[str, Column],
+    values: Mapping[str, str | None],
+    value_type: str = RECONCILE_VALUE,
+    null_as_zero: bool = True,
 ) -> DataFrame:
-    """Per key, each measure summed with NULL as 0 and cast to ``value_type``.
+    """Per key, each measure summed and cast to ``value_type``; sums without a value are 0 or stay NULL.
 
     ``values`` maps the shared measure name to the side's column, or to None
-    for a measure the side lacks (a constant 0).
+    for a measure the side lacks.
     """
     keyed = df.select(*[expr.alias(name) for name, expr in keys.items()], *[F.col(quote(c)) for c in values.values() if c])
     aggs = []
     for i, (measure, column) in enumerate(values.items()):
-        inner = f"coalesce(sum({quote(column)}), 0)" if column else "0"
+        inner = f"sum({quote(column)})" if column else "NULL"
+        inner = f"coalesce({inner}, 0)" if null_as_zero else inner
         aggs.append(F.expr(f"CAST({inner} AS {value_type}) AS v_{i}"))
     return keyed.groupBy(*keys).agg(*aggs)
 

@@ -134,8 +134,8 @@ def _side_by_side(spark: SparkSession, base: str, with_terminal: bool) -> DataFr
         for keys in (lkeys, rkeys):
             keys["merchant"] = numeric_key("merchant_code")
             keys["terminal"] = F.col("terminal")
-    ltot = R.side_totals(left, lkeys, {p.measure: p.left_name for p in pairs})
-    rtot = R.side_totals(right, rkeys, {p.measure: p.right_name for p in pairs})
+    ltot = R.side_totals(left, lkeys, {p.measure: p.left_name for p in pairs}, null_as_zero=False)
+    rtot = R.side_totals(right, rkeys, {p.measure: p.right_name for p in pairs}, null_as_zero=False)
     return R.side_by_side(ltot, rtot, list(lkeys), measures)
 
 

@@ -37,8 +37,12 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
 
 
 def read_fact(spark: SparkSession, base: str) -> DataFrame:
-    """The monthly profitability fact with its declared schema."""
-    return read_table(spark, base, FACT, fact_schema())
+    """The monthly profitability fact: its declared columns and any further ones its files hold."""
+    found = spark.read.option("mergeSchema", "true").parquet(table_path(base, FACT)).schema
+    declared = fact_schema()
+    known = {f.name.lower() for f in declared.fields}
+    further = [f for f in found.fields if f.name.lower() not in known]
+    return read_table(spark, base, FACT, T.StructType([*declared.fields, *further]))
 
 
 def read_segments(spark: SparkSession, base: str) -> DataFrame:

@@ -2,23 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ("profit_base", "segment_map", "product_catalog", "terminal_legacy", "terminal_migrated")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
-
+from sample_tables import duck_views, scale_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,16 +37,6 @@ def odd_dir() -> str:
     return scale_dir("odd")
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_views(sf_dir)

@@ -44,7 +44,7 @@ def test_line_rules_on_hand_made_rows(spark):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import scale_dir
+    from sample_tables import scale_dir
     return scale_dir(request.param)
 
 

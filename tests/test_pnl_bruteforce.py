@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import scale_dir
+from sample_tables import scale_dir
 from ledgerline.plans import statement_jobs as J
 
 FACILITATOR = "20990000171"

@@ -99,18 +99,20 @@ def test_side_by_side_totals_equal_direct_sums(spark, sf_dir):
     got = {(r["side"], r["period"], r["source"]): (r["vol_nacional"], r["money_send_var_cost"], r["tasa_interc"])
            for r in J.compare_source_totals(spark, sf_dir).collect()}
     left = read_terminal_legacy(spark, sf_dir).groupBy("period", "source").agg(
-        F.coalesce(F.sum("volnacional"), F.lit(0)).alias("v"), F.coalesce(F.sum("t_interc"), F.lit(0)).alias("t"))
+        F.sum("volnacional").alias("v"), F.sum("t_interc").alias("t"))
     right = read_terminal_migrated(spark, sf_dir).groupBy(six_digit_period("period").alias("period"), "source").agg(
-        F.coalesce(F.sum("mig_vol_nacional"), F.lit(0)).alias("v"),
-        F.coalesce(F.sum("mig_money_send_var_cost"), F.lit(0)).alias("m"),
-        F.coalesce(F.sum("mig_tasa_interc"), F.lit(0)).alias("t"))
+        F.sum("mig_vol_nacional").alias("v"), F.sum("mig_money_send_var_cost").alias("m"), F.sum("mig_tasa_interc").alias("t"))
     q = D("0.000001")
+
+    def same(value, total) -> bool:
+        return value is None if total is None else abs(value - D(str(total)).quantize(q)) <= q
+
     for r in left.collect():
         v, m, t = got[("left", r["period"], r["source"])]
-        assert v == D(str(r["v"])).quantize(q) and m == 0 and abs(float(t) - r["t"]) < 1e-6
+        assert same(v, r["v"]) and m is None and same(t, r["t"])
     for r in right.collect():
         v, m, t = got[("right", r["period"], r["source"])]
-        assert abs(float(v) - r["v"]) < 1e-6 and abs(float(m) - r["m"]) < 1e-6 and abs(float(t) - r["t"]) < 1e-6
+        assert same(v, r["v"]) and same(m, r["m"]) and same(t, r["t"])
     assert len(got) == left.count() + right.count()
     terminals = J.compare_terminal_totals(spark, sf_dir)
     assert set(terminals.columns[:5]) == {"side", "period", "source", "merchant", "terminal"}

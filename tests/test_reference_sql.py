@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck_views, scale_dir
+from sample_tables import duck_views, scale_dir
 from ledgerline.plans import (
     lines_jobs,
     lines_sql,
