@@ -30,12 +30,13 @@ PROFILE_VALUE = "decimal(38,8)"
 
 @dataclass(frozen=True)
 class ProfileOptions:
-    """Month (None for all), sources to leave out (NULL source kept) and materiality."""
+    """Month (None for all), sources to leave out (NULL source kept), materiality, merchants (none: all)."""
 
     period: int | None = 202608
     excluded_sources: tuple[str, ...] = ("SUB",)
     min_abs: float = 0
     sponsored_key: bool = False
+    merchants: tuple[int, ...] = ()
 
 
 def discover_measures(df: DataFrame, exclude: Sequence[str] = NOT_MEASURES) -> list[str]:
@@ -122,7 +123,8 @@ def merchant_key(options: ProfileOptions) -> Column:
 def profile_rows(fact: DataFrame, options: ProfileOptions) -> DataFrame:
     """Fact rows of the profile's month and sources with the ``merchant`` key."""
     rows = filter_sources(scan_period(fact, options.period), options.excluded_sources, exclude=True)
-    return rows.withColumn("merchant", merchant_key(options))
+    rows = rows.withColumn("merchant", merchant_key(options))
+    return rows.where(F.col("merchant").isin(*options.merchants)) if options.merchants else rows
 
 
 def wide_totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -44,29 +44,29 @@ def orphan_product_keys(
     return used.join(catalogue, ["product", "subproduct"], "left_anti")
 
 
-def row_copies(fact: DataFrame) -> DataFrame:
-    """Every distinct full row with its number of occurrences (NULLs equal).
+def row_copies(fact: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """``shown`` columns and number of occurrences of every distinct full row (NULLs equal).
 
-    Exact duplicate detection has to bring identical rows together, so this
-    is one shuffle of the full rows, with map-side combining of the copies.
+    Rows are compared by a 128-bit fingerprint of all columns, so only ``shown``
+    and the fingerprint are shuffled.  The hash function skips NULLs; the flags
+    between the values keep rows apart that differ only in where a NULL stands.
     """
-    return fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("copies"))
+    values = ", ".join(f"`{c}`, `{c}` IS NULL" for c in fact.columns)
+    prints = [F.expr(f"xxhash64({seed}, {values})").alias(f"_print_{seed}") for seed in (1, 2)]
+    rows = fact.select(*shown, *prints)
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).select(*shown, "copies")
 
 
 def duplicate_loads(fact: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Distinct full rows that occur more than once, showing ``shown`` and ``copies``."""
-    copies = row_copies(fact)
-    return copies.where(F.col("copies") >= 2).select(*shown, "copies")
+    return row_copies(fact, shown).where(F.col("copies") >= 2)
 
 
 def fact_quality_report(fact: DataFrame) -> DataFrame:
     """Per-month counts of the fact's known defects.
 
     The counts come from one narrow scan (eight columns of the columnar fact);
-    the repeats need the full-row grouping of ``row_copies``, of which only the
-    period and the copy count leave the aggregate.  Measured against carrying
-    every count through the full-row grouping in one pass, the two-scan form
-    was faster, because the full-row shuffle dominates either way.
+    the repeats come from the fingerprints of ``row_copies``, which read every column.
     """
     counts = fact.groupBy("period").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -77,7 +77,7 @@ def fact_quality_report(fact: DataFrame) -> DataFrame:
         F.count_if(is_late_load("loaded_at", "period")).alias("late_rows"),
         F.count_if(F.col("volume") < 0).alias("negative_volume"),
     )
-    repeats = row_copies(fact).groupBy("period").agg(F.sum(F.col("copies") - 1).alias("repeats"))
+    repeats = row_copies(fact, ["period"]).groupBy("period").agg(F.sum(F.col("copies") - 1).alias("repeats"))
     out = counts.join(repeats, "period", "left")
     return out.select(
         "period",

@@ -34,6 +34,9 @@ COMMISSION_MEASURES = ("total_commission", "acquirer_commission", *[f"comm_{i:02
 # Merchants shown side by side in the pivoted profile.
 PIVOT_MERCHANTS = (300000000, 300000001, 300000002)
 
+# Merchants whose totals are compared with another system.
+COMPARED_MERCHANTS = (300000000, 300000002, 500000017, 999999999)
+
 
 def profile_all_measures(
     spark: SparkSession,
@@ -48,6 +51,18 @@ def profile_all_measures(
     return P.profile(fact, P.discover_measures(fact), options)
 
 
+def profile_for_merchants(
+    spark: SparkSession, base: str, merchants: Sequence[int] | None = COMPARED_MERCHANTS, period: int | None = 202608
+) -> DataFrame:
+    """Long totals of every numeric measure for the listed merchants (all when the list is empty or None).
+
+    Codes are compared as numbers, so padded codes belong to their merchant.
+    """
+    fact = read_fact(spark, base)
+    options = P.ProfileOptions(period=period, merchants=tuple(merchants or ()))
+    return P.profile(fact, P.discover_measures(fact), options)
+
+
 def profile_selected_measures(
     spark: SparkSession, base: str, requested: Sequence[str] = DEFAULT_REQUEST, period: int | None = 202608
 ) -> DataFrame:
@@ -117,8 +132,8 @@ def pivot_profile(
     only those merchants are aggregated.
     """
     fact = read_fact(spark, base)
-    options = P.ProfileOptions(period=period)
-    rows = P.profile_rows(fact, options).where(F.col("merchant").isin(*merchants))
+    options = P.ProfileOptions(period=period, merchants=tuple(merchants))
+    rows = P.profile_rows(fact, options)
     long = P.long_totals(rows, ["period", "merchant"], P.discover_measures(fact), options.min_abs)
     return P.pivot_profile(long, merchants)
 

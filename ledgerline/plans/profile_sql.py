@@ -24,6 +24,10 @@ FROM (UNPIVOT t ON COLUMNS(* EXCLUDE (period, merchant)) INTO NAME measure VALUE
 
 PROFILE_ALL_MEASURES_SQL = _profile("period = 202608 AND (source IS NULL OR source <> 'SUB')")
 
+PROFILE_FOR_MERCHANTS_SQL = f"""
+SELECT * FROM ({PROFILE_ALL_MEASURES_SQL}) WHERE merchant IN (300000000, 300000002, 500000017, 999999999)
+"""
+
 PROFILE_WITH_SPONSORED_KEY_SQL = _profile(
     "period = 202608 AND (source IS NULL OR source <> 'SUB')",
     merchant="""CASE WHEN regexp_full_match(trim(m_text), '[0-9]{1,18}') THEN CAST(trim(m_text) AS BIGINT) END""",

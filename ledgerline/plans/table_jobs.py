@@ -132,7 +132,7 @@ def incremental_margin_refresh(
     fact, segments = read_fact(spark, base), read_segments(spark, base)
     wm_micros = _epoch_micros(initial_watermark)
 
-    before = fact.where(F.unix_micros("loaded_at") < F.lit(wm_micros))
+    before = fact.where(F.col("loaded_at") < F.timestamp_micros(F.lit(wm_micros)))
     sinks.write_partitions(_margins(before, segments, StatementOptions(lo=lo, hi=hi)), table)
     sinks.write_state(spark, state, {"watermark_micros": wm_micros})
 
@@ -147,9 +147,9 @@ def refresh_margins(
     stored = sinks.read_state(spark, state, "watermark_micros bigint")
     if stored is None:
         raise ValueError(f"no stored watermark under {state}")
-    loaded = F.unix_micros("loaded_at")
-    fresh = fact.where((loaded >= F.lit(stored["watermark_micros"])) & F.col("period").between(lo, hi))
-    summary = fresh.groupBy("period").agg(F.max(loaded).alias("newest")).collect()
+    watermark = F.timestamp_micros(F.lit(stored["watermark_micros"]))
+    fresh = fact.where((F.col("loaded_at") >= watermark) & F.col("period").between(lo, hi))
+    summary = fresh.groupBy("period").agg(F.unix_micros(F.max("loaded_at")).alias("newest")).collect()
     periods = sorted(r["period"] for r in summary)
     if periods:
         options = StatementOptions(lo=min(periods), hi=max(periods), periods=tuple(periods))

@@ -6,8 +6,12 @@ the same table (idempotent), and months not being written are untouched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +22,21 @@ from ledgerline.sources.fact_schema import fact_schema, schema_problems
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("period",)) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    The rows of a partition are brought together first, in pieces of the advised size, so that
+    not every task writes a small file into every partition.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+def replace_partition(df: DataFrame, path: str, column: str, value: int | str) -> None:
     """Replace one partition with ``df`` (which lacks ``column``), even when ``df`` is empty."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
@@ -43,6 +52,26 @@ def export_result(df: DataFrame, path: str, partition_by: Sequence[str] = ("peri
     write_partitions(df, path, partition_by)
 
 
+def missing_columns(spark: SparkSession, files: Sequence[str], names: Sequence[str]) -> dict[str, str]:
+    """Columns that some Parquet file lacks, each with one such file.
+
+    Spark reads a column that a file lacks as NULL, so the footers are compared one by one, in
+    tasks.  Partition columns stand in the path instead.
+    """
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                system, path = FileSystem.from_uri(file)
+                have = set(pq.read_schema(path, filesystem=system).names)
+                found += [(name, file) for name in names if name not in have and f"/{name}=" not in file]
+            yield pd.DataFrame(found, columns=["name", "file"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200) or 1)
+    lacked = listed.mapInPandas(lacking, "name string, file string").groupBy("name").agg(F.min("file").alias("file"))
+    return {r["name"]: r["file"] for r in lacked.collect()}
+
+
 def ingest_fact(
     spark: SparkSession,
     source_path: str,
@@ -52,23 +81,27 @@ def ingest_fact(
 ) -> DataFrame:
     """Load raw fact files into a period-partitioned table, quarantining rows without a valid month.
 
-    Fails when a declared column is missing or has another type.  Valid rows
-    are written unchanged (repeats included); a rerun replaces the periods it
-    writes.  Quarantined rows go to ``quarantine_path`` in a partition named
-    after the input, so rerunning the same input replaces its quarantine.
+    Fails when any file lacks a declared column or holds it with another type.
+    Valid rows are written unchanged, with repeats and undeclared columns; a
+    rerun replaces the periods it writes.  Quarantined rows go to
+    ``quarantine_path`` in a partition named by a digest of the input's full
+    path, so a rerun replaces the quarantine of this input only, also by none.
     Returns ``period, rows`` for the periods written, read back from the table.
     """
     declared = declared or fact_schema()
-    raw = spark.read.parquet(source_path)
+    raw = spark.read.option("mergeSchema", "true").parquet(source_path)
     problems = schema_problems(raw.schema, declared)
+    if not problems:
+        lacking = missing_columns(spark, raw.inputFiles(), declared.names)
+        problems = [f"missing column {name} in {file}" for name, file in sorted(lacking.items())]
     if problems:
         raise ValueError("fact files do not match the declared schema: " + "; ".join(problems))
-    rows = raw.select(*[F.col(f.name) for f in declared.fields])
+    further = [name for name in raw.columns if name not in declared.names]
+    rows = raw.select(*[f"`{name}`" for name in [*declared.names, *further]])
     valid = is_valid_month("period")
     write_partitions(rows.where(valid), table_path)
-    batch = source_path.rstrip("/").rsplit("/", 1)[-1]
-    quarantined = rows.where(~valid).withColumn("input", F.lit(batch))
-    write_partitions(quarantined, quarantine_path, ("input",))
+    batch = hashlib.sha256(source_path.rstrip("/").encode()).hexdigest()[:32]
+    replace_partition(rows.where(~valid), quarantine_path, "input", batch)
     written = rows.where(valid).select("period").distinct()
     table = spark.read.parquet(table_path)
     counts = table.join(F.broadcast(written), "period", "left_semi").groupBy("period").agg(

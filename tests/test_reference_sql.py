@@ -55,6 +55,7 @@ CASES = {
     "fact_quality_report": (quality_jobs.fact_quality_report, lines_sql.FACT_QUALITY_REPORT_SQL),
     "duplicate_load_check": (quality_jobs.duplicate_load_check, lines_sql.DUPLICATE_LOAD_CHECK_SQL),
     "profile_all_measures": (profile_jobs.profile_all_measures, profile_sql.PROFILE_ALL_MEASURES_SQL),
+    "profile_for_merchants": (profile_jobs.profile_for_merchants, profile_sql.PROFILE_FOR_MERCHANTS_SQL),
     "profile_selected_measures": (profile_jobs.profile_selected_measures, profile_sql.PROFILE_SELECTED_MEASURES_SQL),
     "resolve_measures_report": (profile_jobs.resolve_measures_report, profile_sql.RESOLVE_MEASURES_REPORT_SQL),
     "profile_with_sponsored_key": (profile_jobs.profile_with_sponsored_key, profile_sql.PROFILE_WITH_SPONSORED_KEY_SQL),

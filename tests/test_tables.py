@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from builders import fact_rows
 from ledgerline.operators import profile as P
+from ledgerline.operators.quality import duplicate_loads
 from ledgerline.plans import table_jobs as TJ
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import read_fact
@@ -44,6 +45,34 @@ def test_ingest_quarantines_bad_months_and_reruns_idempotently(spark, tmp_path):
     assert spark.read.parquet(table).count() + spark.read.parquet(quarantine).count() == len(rows)
 
 
+def test_ingest_checks_every_file(spark, tmp_path):
+    fact = fact_rows(spark, [{"source": "MAIN", "volume": 1}])
+    for name, first, second in (("a", fact, fact.drop("volume")), ("b", fact.drop("volume"), fact)):
+        src = str(tmp_path / name)
+        first.write.parquet(src)
+        second.write.mode("append").parquet(src)
+        with pytest.raises(ValueError, match="missing column volume"):
+            sinks.ingest_fact(spark, src, str(tmp_path / "t"), str(tmp_path / "q"))
+
+
+def test_ingest_keeps_further_columns_and_each_inputs_quarantine(spark, tmp_path):
+    table, quarantine = str(tmp_path / "fact"), str(tmp_path / "quarantine")
+    bad = fact_rows(spark, [{"period": p, "source": "MAIN"} for p in (202608, 202613)]).withColumn("fee_new_01", F.lit(2.5))
+    inputs = [_write_input(bad, str(tmp_path / name)) for name in ("one", "two")]
+    for src in inputs:
+        sinks.ingest_fact(spark, src, table, quarantine).collect()
+    assert spark.read.parquet(quarantine).count() == 2
+    assert [r["fee_new_01"] for r in spark.read.parquet(table).collect()] == [2.5]
+    bad.where("period = 202608").write.mode("overwrite").parquet(inputs[0])
+    sinks.ingest_fact(spark, inputs[0], table, quarantine).collect()
+    assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_repeats_tell_apart_where_a_null_stands(spark):
+    rows = spark.createDataFrame([(1, 5, None), (1, None, 5), (1, None, 5)], "period int, x int, y int")
+    assert [tuple(r) for r in duplicate_loads(rows, ["period"]).collect()] == [(1, 2)]
+
+
 def test_export_rerun_replaces_only_its_partitions(spark, sf_dir, tmp_path):
     target = str(tmp_path / "export")
     full = TJ.export_profile(spark, sf_dir, target, periods=[202607, 202608])
