@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the line-level and data-quality jobs."""
 
+from ledgerline.plans.profile_sql import NON_MEASURES
+
 _BLANK = "(product IS NULL OR product = '' OR product = '0')"
 PRODUCT_KEY = f"""(trim(CASE WHEN tax_id = '20990000252' THEN 'VL'
                WHEN source <> 'SUB' AND ({_BLANK} OR subproduct = 'BP') THEN 'BS'
@@ -130,3 +132,27 @@ DUPLICATE_LOAD_CHECK_SQL = """
 SELECT period, source, merchant_code, product, subproduct, loaded_at, copies::BIGINT AS copies
 FROM (SELECT *, count(*) AS copies FROM profit_base GROUP BY ALL) WHERE copies >= 2
 """
+
+# Every non-zero amount with the number of chart terms that count on its row.
+STATEMENT_COVERAGE_SQL = f"""
+WITH f AS (SELECT row_number() OVER () AS id, period, source, business_line, product, {PRODUCT_KEY} AS k, {_RAW} AS raw,
+                  CAST(COLUMNS(* EXCLUDE ({NON_MEASURES})) AS DOUBLE) FROM profit_base),
+l AS (SELECT * FROM (UNPIVOT f ON COLUMNS(* EXCLUDE (id, period, source, business_line, product, k, raw))
+                     INTO NAME measure VALUE value) WHERE value <> 0),
+c AS (SELECT l.id, l.period, l.measure, any_value(l.value) AS value, count(t.term_id) AS uses
+      FROM l LEFT JOIN statement_chart t ON t.measure = l.measure AND l.period BETWEEN t.from_period AND t.to_period
+        AND (len(only_source) = 0 OR coalesce(list_contains(only_source, l.source), false))
+        AND (len(only_business_line) = 0 OR coalesce(list_contains(only_business_line, l.business_line), false))
+        AND (len(only_product_key) = 0 OR coalesce(list_contains(only_product_key, l.k), false))
+        AND (len(only_raw_key) = 0 OR coalesce(list_contains(only_raw_key, l.raw), false))
+        AND NOT coalesce(list_contains(skip_source, l.source), false)
+        AND NOT coalesce(list_contains(skip_business_line, l.business_line), false)
+        AND NOT coalesce(list_contains(skip_product, l.product), false)
+        AND NOT coalesce(list_contains(skip_raw_key, l.raw), false)
+      GROUP BY l.id, l.period, l.measure)
+SELECT period, measure, measure IN (SELECT measure FROM statement_chart WHERE measure IS NOT NULL) AS in_chart,
+       count(*) FILTER (WHERE uses = 0) AS unused_rows, coalesce(sum(value) FILTER (WHERE uses = 0), 0) AS unused_amount,
+       count(*) FILTER (WHERE uses > 1) AS reused_rows,
+       coalesce(sum(value * (uses - 1)) FILTER (WHERE uses > 1), 0) AS reused_amount
+FROM c WHERE uses <> 1 GROUP BY period, measure
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import coverage
 from ledgerline.operators import quality as Q
-from ledgerline.sources.tables import read_fact, read_products, scan_period_range
+from ledgerline.sources.tables import read_chart, read_fact, read_products, scan_period_range
 
 
 def invalid_key_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -30,3 +31,8 @@ def duplicate_load_check(spark: SparkSession, base: str) -> DataFrame:
     """Fact rows loaded more than once, with their number of copies."""
     shown = ["period", "source", "merchant_code", "product", "subproduct", "loaded_at"]
     return Q.duplicate_loads(read_fact(spark, base), shown)
+
+
+def statement_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Fact amounts that no statement line picks up, or that more than one term picks up."""
+    return coverage.statement_coverage(read_fact(spark, base), read_chart(spark, base))

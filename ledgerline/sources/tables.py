@@ -1,4 +1,4 @@
-"""Readers for the five finance tables and the period scans.
+"""Readers for the six finance tables and the period scans.
 
 Tables are Parquet folders or files named after the table under a base
 folder.  Readers are lazy: Catalyst prunes columns and pushes the period
@@ -17,6 +17,7 @@ from ledgerline.sources.fact_schema import fact_schema
 FACT = "profit_base"
 SEGMENTS = "segment_map"
 PRODUCTS = "product_catalog"
+CHART = "statement_chart"
 TERMINAL_LEGACY = "terminal_legacy"
 TERMINAL_MIGRATED = "terminal_migrated"
 
@@ -53,6 +54,11 @@ def read_products(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, PRODUCTS, PRODUCTS_SCHEMA)
 
 
+def read_chart(spark: SparkSession, base: str) -> DataFrame:
+    """The statement's chart: which fact columns feed which line, and on which rows."""
+    return read_table(spark, base, CHART)
+
+
 def read_terminal_legacy(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, TERMINAL_LEGACY)
 

@@ -29,14 +29,13 @@ DEC2 = "decimal(38,2)"
 
 
 def read_fact_stream(
-    spark: SparkSession, landing: str, schema: T.StructType | None = None, files_per_batch: int = 1
+    spark: SparkSession, landing: str, schema: T.StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The landing folder as a stream, in file arrival order."""
-    return (
-        spark.readStream.schema(schema or fact_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    """The landing folder as a stream, in file arrival order; a batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema or fact_schema())
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def period_totals(stream: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def run_until_caught_up(
     checkpoint: str,
     sink: str,
     build: Callable[[DataFrame], DataFrame],
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every file that has landed (resuming from the checkpoint) and return the totals."""
     stream = read_fact_stream(spark, landing, files_per_batch=files_per_batch)
@@ -127,7 +126,7 @@ def run_until_caught_up(
 
 
 def stream_period_totals(
-    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running totals per period and source of the landed fact files."""
     out = run_until_caught_up(spark, landing, checkpoint, sink, period_totals, files_per_batch)
@@ -135,7 +134,7 @@ def stream_period_totals(
 
 
 def stream_late_loads(
-    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Late-load counts, volume and newest load time per period of the landed fact files."""
     out = run_until_caught_up(spark, landing, checkpoint, sink, late_loads, files_per_batch)

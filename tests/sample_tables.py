@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("profit_base", "segment_map", "product_catalog", "terminal_legacy", "terminal_migrated")
+TABLES = ("profit_base", "segment_map", "product_catalog", "statement_chart", "terminal_legacy", "terminal_migrated")
 
 
 def data_root() -> str:

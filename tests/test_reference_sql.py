@@ -53,6 +53,7 @@ CASES = {
     "invalid_key_totals": (quality_jobs.invalid_key_totals, lines_sql.INVALID_KEY_TOTALS_SQL),
     "orphan_product_keys": (quality_jobs.orphan_product_keys, lines_sql.ORPHAN_PRODUCT_KEYS_SQL),
     "fact_quality_report": (quality_jobs.fact_quality_report, lines_sql.FACT_QUALITY_REPORT_SQL),
+    "statement_coverage": (quality_jobs.statement_coverage, lines_sql.STATEMENT_COVERAGE_SQL),
     "duplicate_load_check": (quality_jobs.duplicate_load_check, lines_sql.DUPLICATE_LOAD_CHECK_SQL),
     "profile_all_measures": (profile_jobs.profile_all_measures, profile_sql.PROFILE_ALL_MEASURES_SQL),
     "profile_for_merchants": (profile_jobs.profile_for_merchants, profile_sql.PROFILE_FOR_MERCHANTS_SQL),
