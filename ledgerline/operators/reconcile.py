@@ -164,6 +164,32 @@ def diff_measures(
     return out.where(F.abs(F.col("difference")) > F.lit(tolerance))
 
 
+def explain_differences(
+    found: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], detail: str, measures: Sequence[str]
+) -> DataFrame:
+    """The ``detail`` values whose sides differ, for every row of ``found`` (as ``diff_measures`` returns it).
+
+    ``left`` and ``right`` are wide totals per ``keys`` and ``detail``.  A difference that exists on one
+    side only looks at that side; its NULL keys mean the rows with that NULL.
+    """
+    pairs = [(m, f"v_{i}") for i, m in enumerate(measures)]
+    sides = [
+        totals.selectExpr(*long_rows([*keys, detail], pairs, ("measure", "value"))).withColumn("side", F.lit(side))
+        for side, totals in (("LEFT_ONLY", left), ("RIGHT_ONLY", right))
+    ]
+    rows = sides[0].unionByName(sides[1]).alias("t")
+    same = F.col("f.measure") == F.col("t.measure")
+    for k in keys:
+        same &= F.col(f"f.{k}").eqNullSafe(F.col(f"t.{k}"))
+    met = found.alias("f").join(rows, same).where("f.status IN ('DIFFERENT', t.side)")
+    out = met.groupBy(*[f"f.{k}" for k in keys], "f.measure", "f.status", f"t.{detail}").agg(
+        F.max(F.when(F.col("t.side") == "LEFT_ONLY", F.col("t.value"))).alias("left_value"),
+        F.max(F.when(F.col("t.side") == "RIGHT_ONLY", F.col("t.value"))).alias("right_value"),
+    )
+    difference = F.expr("CAST(coalesce(left_value, 0) - coalesce(right_value, 0) AS " + RECONCILE_VALUE + ")")
+    return out.withColumn("difference", difference).where("difference != 0")
+
+
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Both sides' wide totals stacked with a ``side`` column."""
     cols = [*[quote(k) for k in keys], *[f"v_{i} AS {quote(m)}" for i, m in enumerate(measures)]]

@@ -57,6 +57,21 @@ def reconcile_merchants(spark: SparkSession, base: str, period: int | None = 202
     return reconcile(spark, base, period)
 
 
+def explain_merchant_differences(spark: SparkSession, base: str, period: int | None = 202608) -> DataFrame:
+    """The terminals that cause each difference of ``reconcile_merchants``."""
+    left, right, pairs = _sides(spark, base)
+    keys = {"source": F.col("source"), "merchant": numeric_key("merchant_code"), "terminal": F.col("terminal")}
+    ltot = R.side_totals(
+        scan_period(left, period), {"period": F.col("period"), **keys}, {p.measure: p.left_name for p in pairs}
+    )
+    rtot = R.side_totals(
+        scan_period(right, period), {"period": six_digit_period("period"), **keys}, {p.measure: p.right_name for p in pairs}
+    )
+    found = reconcile_merchants(spark, base, period)
+    measures = [p.measure for p in pairs]
+    return R.explain_differences(found, ltot, rtot, ["period", "source", "merchant"], "terminal", measures)
+
+
 def reconcile_merchants_all_periods(spark: SparkSession, base: str) -> DataFrame:
     """The merchant-level reconciliation over every period at once."""
     return reconcile(spark, base, None)

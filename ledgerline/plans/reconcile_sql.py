@@ -106,3 +106,32 @@ TERMINAL_KEY_DUPLICATES_SQL = """
 SELECT period, source, merchant_code, terminal, count(*)::BIGINT AS rows
 FROM terminal_legacy GROUP BY ALL HAVING count(*) >= 2
 """
+
+# The terminals behind each merchant-level difference; a one-sided difference looks at its side only.
+EXPLAIN_MERCHANT_DIFFERENCES_SQL = f"""
+WITH d AS ({RECONCILE_MERCHANTS_SQL}),
+pairs AS ({ALIGN_MEASURES_SQL}),
+lw AS (SELECT period, source, {_CODE_KEY} AS merchant, terminal,
+              CAST(coalesce(sum(COLUMNS(* EXCLUDE ({_KEYS}))), 0) AS DECIMAL(38,6))
+       FROM terminal_legacy WHERE period = 202608 GROUP BY 1, 2, 3, 4),
+rw AS (SELECT {_PERIOD_INT} AS period, source, {_CODE_KEY} AS merchant, terminal,
+              CAST(coalesce(sum(COLUMNS(* EXCLUDE ({_KEYS}))), 0) AS DECIMAL(38,6))
+       FROM terminal_migrated WHERE period = '202608' GROUP BY 1, 2, 3, 4),
+t AS (SELECT 'LEFT_ONLY' AS side, source, merchant, terminal, p.measure, v
+      FROM (UNPIVOT lw ON COLUMNS(* EXCLUDE (period, source, merchant, terminal)) INTO NAME name VALUE v) u
+      JOIN pairs p ON p.left_name = u.name
+      UNION ALL
+      SELECT 'LEFT_ONLY', source, merchant, terminal, p.measure, 0 FROM lw CROSS JOIN pairs p WHERE p.left_name IS NULL
+      UNION ALL
+      SELECT 'RIGHT_ONLY', source, merchant, terminal, p.measure, v
+      FROM (UNPIVOT rw ON COLUMNS(* EXCLUDE (period, source, merchant, terminal)) INTO NAME name VALUE v) u
+      JOIN pairs p ON p.right_name = u.name),
+x AS (SELECT d.period, d.source, d.merchant, d.measure, d.status, t.terminal,
+             max(v) FILTER (WHERE side = 'LEFT_ONLY') AS left_value, max(v) FILTER (WHERE side = 'RIGHT_ONLY') AS right_value
+      FROM d JOIN t ON d.measure = t.measure AND d.source IS NOT DISTINCT FROM t.source
+                   AND d.merchant IS NOT DISTINCT FROM t.merchant AND d.status IN ('DIFFERENT', t.side)
+      GROUP BY ALL)
+SELECT period, source, merchant, measure, status, terminal, left_value, right_value,
+       coalesce(left_value, 0) - coalesce(right_value, 0) AS difference
+FROM x WHERE coalesce(left_value, 0) <> coalesce(right_value, 0)
+"""

@@ -67,6 +67,8 @@ CASES = {
     "pivot_profile": (profile_jobs.pivot_profile, profile_sql.PIVOT_PROFILE_SQL),
     "profile_month_over_month": (profile_jobs.profile_month_over_month, profile_sql.PROFILE_MONTH_OVER_MONTH_SQL),
     "reconcile_merchants": (reconcile_jobs.reconcile_merchants, reconcile_sql.RECONCILE_MERCHANTS_SQL),
+    "explain_merchant_differences": (reconcile_jobs.explain_merchant_differences,
+                                     reconcile_sql.EXPLAIN_MERCHANT_DIFFERENCES_SQL),
     "reconcile_merchants_all_periods": (reconcile_jobs.reconcile_merchants_all_periods,
                                         reconcile_sql.RECONCILE_MERCHANTS_ALL_PERIODS_SQL),
     "reconcile_merchants_case_insensitive": (reconcile_jobs.reconcile_merchants_case_insensitive,
