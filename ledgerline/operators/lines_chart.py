@@ -1,39 +1,28 @@
-"""The line-level chart of accounts: numbered lines, guards, hidden lines, subtotals.
+"""The statement's numbered lines, built from the chart table.
 
 A line is a code (``1.2.9.2``), a label, a hidden flag and signed terms; a term
-is a set of columns with an optional guard, a gross-up flag and an optional
-scenario switch.  Subtotals are not listed: every code that is a prefix of
-another code is the sum of its children.  The default chart is generated from
-the fact's measure families by rules, so a longer numbered series simply
-produces more lines.
-
-Conditions are SQL text over raw row columns plus three helper columns the
-statement adds before evaluating lines: ``_key`` (repaired product key),
-``_raw`` (raw product key) and ``_rev5`` (the five product revenues).
+is a set of fact columns with the rows it counts on, a gross-up flag and an
+optional scenario switch.  Subtotals are not listed: every code of two or more
+parts that stands above a line is the sum of its children.
+
+Conditions are SQL text over raw row columns plus two helper columns the
+statement adds before evaluating lines: ``_key`` (repaired product key) and
+``_raw`` (raw product key).
 """
 
 from __future__ import annotations
 
-import fnmatch
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from ledgerline.operators.lines import (
-    COLLECT_PAY_COST_UNTIL,
-    COLLECT_PAY_LEGACY_UNTIL,
-    HOT_PORTFOLIO_UNTIL,
-    RETRY_MOVED_AFTER,
-    ROUTED_PRODUCT_FAMILIES,
-    ROUTES_BY_KEY,
-    ROUTES_BY_RAW,
-    TOPUP_NEW_FORMULA_FROM,
-)
+from pyspark.sql import DataFrame, Row
 
-SUB = "source = 'SUB'"
-MAIN = "source = 'MAIN'"
-VAS = "business_line IN ('LOANS', 'TOPUPS')"
-VD = "product = 'VD'"
+# List columns of the chart and the row column that each is compared with.
+ONLY = {"only_source": "source", "only_business_line": "business_line", "only_product_key": "_key",
+        "only_raw_key": "_raw"}
+SKIP = {"skip_source": "source", "skip_business_line": "business_line", "skip_product": "product",
+        "skip_raw_key": "_raw"}
+FIRST_PERIOD, LAST_PERIOD = 0, 999999
 
 
 @dataclass(frozen=True)
@@ -45,7 +34,7 @@ class Term:
     only_if: str | None = None
     unless: str | None = None
     gross_up: bool = False
-    switch: str | None = None
+    switch: str = ""
 
 
 @dataclass(frozen=True)
@@ -64,167 +53,57 @@ def line_column(code: str) -> str:
     return "l_" + code.replace(".", "_")
 
 
-def _series(names: Sequence[str], pattern: str) -> list[str]:
-    return [n for n in names if fnmatch.fnmatchcase(n, pattern)]
-
-
-def _t(*columns: str, **kw) -> Term:
-    return Term(tuple(columns), **kw)
-
-
-def _quoted(values: Sequence[str]) -> str:
-    return ", ".join(f"'{v}'" for v in values)
-
-
-def default_chart(names: Sequence[str]) -> list[Line]:
-    """The statement's lines for a fact with columns ``names``."""
-    lines: list[Line] = []
-
-    def add(code, label, *terms, hidden=False):
-        lines.append(Line(code, label, tuple(terms), hidden))
-
-    # 1.1 acquiring revenue
-    add("1.1.1", "Acquirer commission", _t("acquirer_commission", unless=f"{VAS} OR {SUB}"))
-    add("1.1.2", "Secondary brand commission", _t("total_commission", only_if=f"{SUB} AND NOT {VAS}"))
-    add("1.1.3", "Government revenue", _t("rev_government"))
-    add("1.1.4", "Transport fee", _t("rev_transport_fee"))
-    add("1.1.5", "Foreign adjustment", _t(*_series(names, "foreign_adj_*"), sign=-1, unless=VD))
-    add("1.1.6", "Collect-and-pay revenue",
-        _t("collect_pay_cost", only_if=f"period > {COLLECT_PAY_LEGACY_UNTIL} AND period <= {COLLECT_PAY_COST_UNTIL}"),
-        _t("collect_pay_revenue", only_if=f"period > {COLLECT_PAY_COST_UNTIL}"))
-    add("1.1.7", "Payment to acquirers",
-        _t("acquirer_commission", only_if=f"{SUB} AND NOT {VAS}"),
-        _t("total_commission", sign=-1, only_if=f"{SUB} AND NOT {VAS}"))
-    add("1.1.8", "Vending revenue", _t("rev_vending"))
-    add("1.1.9", "Campaign incentive", _t("rev_campaign_incentive"))
-    add("1.1.10", "Acquirer commission adjustment", _t("dummy_acquirer_commission"), hidden=True)
-    add("1.1.11", "Collect-and-pay legacy", _t("collect_pay_legacy", only_if=f"period <= {COLLECT_PAY_LEGACY_UNTIL}"),
-        hidden=True)
-
-    # 1.2 acquiring cost and card-scheme fees
-    add("1.2.1", "Authentication, MPI", _t("auth_cost_mpi", gross_up=True))
-    add("1.2.2", "Authentication, verified", _t("auth_cost_verified", gross_up=True))
-    for i, (scheme, kind, guarded) in enumerate(
-        [("sa", "fix", True), ("sa", "ticket", False), ("sa", "var", True),
-         ("sb", "fix", True), ("sb", "ticket", False), ("sb", "var", True)], start=3
-    ):
-        add(f"1.2.{i}", f"Scheme {scheme[1].upper()} {kind} fees",
-            _t(*_series(names, f"fee_{scheme}_{kind}_*"), gross_up=True, unless=VD if guarded else None))
-    add("1.2.9.1", "Retry fees, scheme A", _t("fee_retry_sa", gross_up=True))
-    add("1.2.9.2", "Retry fees, scheme B", _t("fee_retry_sb", gross_up=True, only_if=f"period > {RETRY_MOVED_AFTER}"))
-    add("1.2.9.3", "Retry fees, legacy account",
-        _t("fee_retry_legacy", gross_up=True, only_if=f"period <= {RETRY_MOVED_AFTER}"))
-    for i, kind in enumerate(("fines", "pipf", "subs", "annual"), start=10):
-        add(f"1.2.{i}.1", f"Scheme A {kind} fees", _t(f"fee_{kind}_sa", gross_up=True))
-        add(f"1.2.{i}.2", f"Scheme B {kind} fees", _t(f"fee_{kind}_sb", gross_up=True))
-
-    # 2.1 processing revenue
-    add("2.1.1", "Analytics revenue", _t("rev_analytics"))
-    route_codes = {"cryptogram": "2.1.2", "diners_amex": "2.1.4", "fleets": "2.1.5", "p2p": "2.1.7",
-                   "loyalty": "2.1.11", "financial": "2.1.12", "lending": "2.1.13", "processing": "2.1.14",
-                   "push_payments": "2.1.15", "giftcards": "2.1.16", "debt_payment": "2.1.17"}
-    for route, keys in ROUTES_BY_KEY.items():
-        add(route_codes[route], f"Product revenue, {route.replace('_', ' ')}", _t("_rev5", only_if=f"_key IN ({_quoted(keys)})"))
-    add("2.1.3", "Product revenue, data",
-        _t("_rev5", only_if=f"product IS NULL OR product NOT IN ({_quoted(ROUTED_PRODUCT_FAMILIES)})"))
-    add("2.1.6", "Fraud solutions revenue", _t("rev_fraud"))
-    add("2.1.8", "Loans revenue", _t("rev_loans"))
-    old, new = f"period < {TOPUP_NEW_FORMULA_FROM}", f"period >= {TOPUP_NEW_FORMULA_FROM}"
-    add("2.1.9", "Top-up revenue",
-        _t("rev_topups", only_if=old),
-        _t("_rev5", only_if=f"{old} AND _raw IN ({_quoted(ROUTES_BY_RAW['topups'])})"),
-        _t("cost_topups", sign=-1, only_if=f"{old} AND {SUB}"),
-        _t("topup_rev_sub", only_if=f"{new} AND {SUB}"),
-        _t("topup_rev_main", "topup_rev_sub", only_if=f"{new} AND {MAIN}"))
-    add("2.1.10", "Correspondent revenue",
-        _t("_rev5", only_if=f"_raw IN ({_quoted(ROUTES_BY_RAW['correspondent'])})"))
-    add("2.1.18", "Funds transfer revenue", _t("rev_funds_transfer"))
-    add("2.1.19", "Closed brand revenue", _t("rev_closed_brand"))
-    add("2.1.20", "PIFO revenue", _t("rev_pifo"))
-    add("2.1.21", "Processing services adjustment", _t("dummy_proc_services"), hidden=True)
-
-    # 2.2 processing cost
-    push = _series(names, "pp_fee_*")
-    add("2.2.1", "Push-payment fees, money send", _t(*push[:1], gross_up=True))
-    add("2.2.2", "Push-payment fees, person to person", _t(*push[1:6], gross_up=True))
-    add("2.2.3", "Push-payment fees, payouts", _t(*push[6:], gross_up=True))
-    add("2.2.4", "Quota cost", _t("cost_quota"))
-    add("2.2.5", "Fleets cost", _t("cost_fleets"))
-    add("2.2.6", "Top-up cost",
-        _t("cost_topups", only_if=old, unless=f"{SUB} OR _raw = 'VV-3'"),
-        _t("topup_cost_sub", only_if=f"{new} AND {SUB}"),
-        _t("topup_cost_main", "topup_rev_sub", only_if=f"{new} AND {MAIN}"))
-    add("2.2.7", "Gift card cost", _t("cost_topups", only_if="_raw = 'VV-3'"))
-    add("2.2.8", "Closed brand cost", _t("cost_closed_brand"))
-
-    # 3.1 other services revenue
-    other_revenue = _series(names, "oth_rev_*")
-    for i, c in enumerate(other_revenue, start=1):
-        add(f"3.1.{i}", f"Other services revenue {i}", _t(c))
-    dcc = len(other_revenue) + 1
-    add(f"3.1.{dcc}.1", "Currency conversion revenue", _t("dcc_revenue"))
-    add(f"3.1.{dcc}.2", "Currency conversion merchant discount", _t("dcc_discount", sign=-1))
-    add(f"3.1.{dcc + 1}", "Other services adjustment", _t("dummy_other_services"), hidden=True)
-
-    # 3.2 other services cost, with affiliation under its switch
-    other_cost = _series(names, "oth_cost_*")
-    for i, c in enumerate(other_cost, start=1):
-        add(f"3.2.{i}", f"Other services cost {i}", _t(c))
-    k = len(other_cost)
-    add(f"3.2.{k + 1}.1", "Currency conversion provider", _t("dcc_provider_cost"))
-    add(f"3.2.{k + 1}.2", "Currency conversion risk", _t("dcc_risk_cost"))
-    add(f"3.2.{k + 2}.1", "Affiliation, legacy", _t("aff_legacy_1", "aff_legacy_2", switch="affiliation"))
-    add(f"3.2.{k + 2}.2", "Affiliation, actual", _t("aff_real", switch="affiliation"))
-    add(f"3.2.{k + 2}.3", "Affiliation, provision", _t("aff_provision", switch="affiliation"))
-    add(f"3.2.{k + 2}.4", "Affiliation, reversal", _t("aff_reversal", switch="affiliation"))
-    add(f"3.2.{k + 3}", "Affiliation call centre", _t("aff_call_center", switch="affiliation"))
-    add(f"3.2.{k + 4}.1", "Multi-agent affiliation, actual", _t("aff_multi_real", switch="affiliation"))
-    add(f"3.2.{k + 4}.2", "Multi-agent affiliation, provision", _t("aff_multi_provision", switch="affiliation"))
-    add(f"3.2.{k + 4}.3", "Multi-agent affiliation, reversal", _t("aff_multi_reversal", switch="affiliation"))
-    add(f"3.2.{k + 5}", "Currency conversion scheme fees", _t(*_series(names, "dcc_fee_*"), gross_up=True))
-
-    # 4.x operating expense; 4.1 closes with the portfolio cost
-    for c in _series(names, "opex_4_*"):
-        section, item = re.match(r"opex_4_(\d+)_(\d+)$", c).groups()
-        add(f"4.{int(section)}.{int(item)}", f"Operating expense {section}.{int(item)}", _t(c))
-    portfolio = len(_series(names, "opex_4_1_*")) + 1
-    for j, kind in enumerate(("code", "cuc"), start=1):
-        for i, c in enumerate(_series(names, f"portfolio_{kind}_*"), start=1):
-            segment = c.rsplit("_", 1)[1]
-            only = f"period <= {HOT_PORTFOLIO_UNTIL}" if segment == "hot" else None
-            add(f"4.1.{portfolio}.{j}.{i}", f"Portfolio cost by {kind}, {segment}", _t(c, only_if=only))
-    add(f"4.1.{portfolio}.3", "Portfolio advertising", _t("portfolio_ads"))
-    for c in _series(names, "dep_4_6_*"):
-        add(f"4.6.{int(c.rsplit('_', 1)[1])}", f"Depreciation and amortisation {c[-2:]}", _t(c, switch="accrual"))
-
-    # 5.x assigned expense; hot portfolio cost also counts as marketing in every period
-    for c in _series(names, "alloc_5_*"):
-        section, item = re.match(r"alloc_5_(\d+)_(\d+)$", c).groups()
-        switch = "accrual" if (section, item) == ("3", "02") else None
-        add(f"5.{int(section)}.{int(item)}", f"Assigned expense {section}.{int(item)}", _t(c, switch=switch))
-    marketing = len(_series(names, "alloc_5_2_*")) + 1
-    add(f"5.2.{marketing}", "Hot-segment portfolio as marketing", _t("portfolio_code_hot", "portfolio_cuc_hot"))
-    return lines
+def chart_lines(chart: DataFrame) -> list[Line]:
+    """The lines of the chart in code order; terms that differ only in their column become one.
+
+    The chart has a few hundred rows whatever the size of the fact, so it is read on the driver
+    and turned into expressions.
+    """
+    terms: dict[str, dict[Term, list[str]]] = {}
+    heads: dict[str, Row] = {}
+    for row in sorted(chart.collect(), key=lambda r: r["term_id"]):
+        heads.setdefault(row["line"], row)
+        alike = terms.setdefault(row["line"], {})
+        if row["measure"] is not None:
+            alike.setdefault(_term(row), []).append(row["measure"])
+    return [
+        Line(code, heads[code]["label"],
+             tuple(Term(tuple(columns), t.sign, t.only_if, t.unless, t.gross_up, t.switch)
+                   for t, columns in terms[code].items()),
+             heads[code]["hidden"])
+        for code in sorted(heads, key=code_order)
+    ]
+
+
+def _term(row: Row) -> Term:
+    """The chart row's conditions, without its column; an unknown value is on no list."""
+    only = [_listed(column, row[name]) for name, column in ONLY.items() if row[name]]
+    if (row["from_period"], row["to_period"]) != (FIRST_PERIOD, LAST_PERIOD):
+        only.append(f"period BETWEEN {row['from_period']} AND {row['to_period']}")
+    skip = [_listed(column, row[name]) for name, column in SKIP.items() if row[name]]
+    return Term((), row["sign"], " AND ".join(only) or None, " OR ".join(skip) or None, row["gross_up"], row["switch"])
+
+
+def _listed(column: str, values: Sequence[str]) -> str:
+    escaped = [v.replace("\\", "\\\\").replace("'", "\\'") for v in values]
+    return f"{column} IN ({', '.join(f"'{v}'" for v in escaped)})"
 
 
 def subtotal_codes(lines: Sequence[Line]) -> list[str]:
-    """Every proper code prefix of a line: the subtotals, parents after children."""
+    """Every proper code prefix of a line, of two parts or more: deepest first."""
     codes = set()
     for line in lines:
         parts = line.code.split(".")
-        for n in range(2, len(parts)):
-            codes.add(".".join(parts[:n]))
-    return sorted(codes, key=lambda c: (-c.count("."), [int(p) for p in c.split(".")]))
+        codes.update(".".join(parts[:n]) for n in range(2, len(parts)))
+    return sorted(codes, key=lambda c: (-c.count("."), code_order(c)))
 
 
 def children(code: str, lines: Sequence[Line], subtotals: Sequence[str]) -> list[str]:
     """Codes directly under ``code`` (lines and subtotals one level deeper)."""
     depth = code.count(".") + 1
-    every = [line.code for line in lines] + list(subtotals)
-    return sorted({c for c in every if c.startswith(code + ".") and c.count(".") == depth},
-                  key=lambda c: [int(p) for p in c.split(".")])
+    every = {line.code for line in lines} | set(subtotals)
+    return sorted((c for c in every if c.startswith(code + ".") and c.count(".") == depth), key=code_order)
 
 
 def code_order(code: str) -> list[int]:
     return [int(p) for p in code.split(".")]
-

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.guards import add_all, add_all_sql, only_if, quote, unless
-from ledgerline.functions.keys import FACILITATOR_TAX_ID, is_vas, numeric_key
+from ledgerline.functions.keys import FACILITATOR_TAX_ID, is_vas, numeric_key, sponsored_merchant_text
 from ledgerline.operators.chart import (
     PUSH_PAYMENT_FEES,
     RETRY_CUTOFF,
@@ -58,18 +58,22 @@ def guarded_sums(
     measures: Mapping[str, Column],
     options: StatementOptions,
     group_by: Sequence[str] = REPORT_GRAIN,
+    credit_sponsored: bool = False,
 ) -> DataFrame:
     """Sum row-level ``measures`` (NULL as 0) per ``group_by`` with segments attached.
 
-    ``group_by`` may use any column that ``attach_segments`` adds
-    (``segment``, ``economic_group``, ``code_segment``, ``tax_segment``).
-    Every fact row counts once, repeats included.
+    ``group_by`` may use ``code_key``, ``tax_key`` and any column that
+    ``attach_segments`` adds (``segment``, ``economic_group``, ``code_segment``,
+    ``tax_segment``).  Every fact row counts once, repeats included.  With
+    ``credit_sponsored`` the facilitator's rows take the code, and so the
+    segment, of the sub-merchant.
     """
     rows = statement_rows(fact, options)
+    merchant = sponsored_merchant_text() if credit_sponsored else "merchant_code"
     keyed = rows.select(
         "period",
         "source",
-        numeric_key("merchant_code").alias("code_key"),
+        numeric_key(merchant).alias("code_key"),
         numeric_key("tax_id").alias("tax_key"),
         *[expr.alias(name) for name, expr in measures.items()],
     )

@@ -14,7 +14,7 @@ PRODUCT_KEY = f"""(trim(CASE WHEN tax_id = '20990000252' THEN 'VL'
            WHEN source = 'SUB' AND {_BLANK} THEN 'BA'
            WHEN period >= 202401 AND product = 'VD' AND subproduct = '2' THEN '8'
            ELSE subproduct END))"""
-_RAW = "(product || '-' || subproduct)"
+RAW_KEY = "(product || '-' || subproduct)"
 _REV5 = ("(coalesce(rev_txn_data, 0) + coalesce(rev_pos_active, 0) + coalesce(rev_cards, 0)"
          " + coalesce(rev_setup, 0) + coalesce(rev_other, 0))")
 _MERCHANT = "CASE WHEN regexp_full_match(trim(merchant_code), '[0-9]{1,18}') THEN CAST(trim(merchant_code) AS BIGINT) END"
@@ -26,7 +26,7 @@ FROM profit_base GROUP BY 1, 2
 """
 
 PRODUCT_REVENUE_ROUTES_SQL = f"""
-WITH f AS (SELECT period, source, {PRODUCT_KEY} AS k, {_RAW} AS raw, product, {_REV5} AS rev5 FROM profit_base),
+WITH f AS (SELECT period, source, {PRODUCT_KEY} AS k, {RAW_KEY} AS raw, product, {_REV5} AS rev5 FROM profit_base),
 routed AS (
   SELECT period, source, 'cryptogram' AS route, rev5 FROM f WHERE k IN ('VT-1')
   UNION ALL SELECT period, source, 'diners_amex', rev5 FROM f WHERE k IN ('VT-4', 'VT-6')
@@ -53,13 +53,13 @@ SELECT period, source,
                     ELSE collect_pay_revenue END), 0)::DOUBLE AS l_1_1_6,
   coalesce(sum(CASE WHEN period <= 202509 THEN collect_pay_legacy END), 0)::DOUBLE AS l_1_1_11,
   CASE WHEN period < 202600 THEN
-         coalesce(sum(rev_topups), 0) + coalesce(sum(CASE WHEN {_RAW} = 'VL-3' THEN {_REV5} END), 0)
+         coalesce(sum(rev_topups), 0) + coalesce(sum(CASE WHEN {RAW_KEY} = 'VL-3' THEN {_REV5} END), 0)
          - coalesce(sum(CASE WHEN source = 'SUB' THEN cost_topups END), 0)
        ELSE coalesce(sum(CASE WHEN source = 'SUB' THEN topup_rev_sub END), 0)
          + coalesce(sum(CASE WHEN source = 'MAIN' THEN coalesce(topup_rev_main, 0) + coalesce(topup_rev_sub, 0) END), 0)
   END::DOUBLE AS l_2_1_9,
   CASE WHEN period < 202600 THEN
-         coalesce(sum(cost_topups) FILTER (WHERE NOT coalesce(source = 'SUB' OR {_RAW} = 'VV-3', false)), 0)
+         coalesce(sum(cost_topups) FILTER (WHERE NOT coalesce(source = 'SUB' OR {RAW_KEY} = 'VV-3', false)), 0)
        ELSE coalesce(sum(CASE WHEN source = 'SUB' THEN topup_cost_sub END), 0)
          + coalesce(sum(CASE WHEN source = 'MAIN' THEN coalesce(topup_cost_main, 0) + coalesce(topup_rev_sub, 0) END), 0)
   END::DOUBLE AS l_2_2_6
@@ -103,12 +103,14 @@ SELECT period, source, count(*)::BIGINT AS rows, coalesce(sum(volume), 0)::DECIM
 FROM profit_base WHERE {_MERCHANT} IS NULL GROUP BY period, source
 """
 
-ORPHAN_PRODUCT_KEYS_SQL = """
+WATCHED_KEYS = """'VT-1', 'VT-4', 'VT-6', 'VL-1', 'VD-0', 'VD-1', 'VF-1', 'VF-2', 'VF-3',
+    'VV-1', 'VV-2', 'VP-0', 'PS-CP', 'VT-2', 'VT-3', 'VT-5', 'VD-3', 'VD-4', 'VD-5', 'VD-6', 'VD-7', 'MC-4',
+    'VD-9', 'VV-3', 'VD-8', 'VD-2'"""
+
+ORPHAN_PRODUCT_KEYS_SQL = f"""
 SELECT DISTINCT f.product, f.subproduct
 FROM profit_base f
-WHERE f.product || '-' || f.subproduct IN ('VT-1', 'VT-4', 'VT-6', 'VL-1', 'VD-0', 'VD-1', 'VF-1', 'VF-2', 'VF-3',
-      'VV-1', 'VV-2', 'VP-0', 'PS-CP', 'VT-2', 'VT-3', 'VT-5', 'VD-3', 'VD-4', 'VD-5', 'VD-6', 'VD-7', 'MC-4',
-      'VD-9', 'VV-3', 'VD-8', 'VD-2')
+WHERE f.product || '-' || f.subproduct IN ({WATCHED_KEYS})
   AND NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product = f.product AND c.subproduct = f.subproduct)
 """
 
@@ -133,22 +135,25 @@ SELECT period, source, merchant_code, product, subproduct, loaded_at, copies::BI
 FROM (SELECT *, count(*) AS copies FROM profit_base GROUP BY ALL) WHERE copies >= 2
 """
 
+# Whether chart term t counts on the amount l; an unknown value is on no list.
+TERM_COUNTS = """t.measure = l.measure AND l.period BETWEEN t.from_period AND t.to_period
+    AND (len(only_source) = 0 OR coalesce(list_contains(only_source, l.source), false))
+    AND (len(only_business_line) = 0 OR coalesce(list_contains(only_business_line, l.business_line), false))
+    AND (len(only_product_key) = 0 OR coalesce(list_contains(only_product_key, l.k), false))
+    AND (len(only_raw_key) = 0 OR coalesce(list_contains(only_raw_key, l.raw), false))
+    AND NOT coalesce(list_contains(skip_source, l.source), false)
+    AND NOT coalesce(list_contains(skip_business_line, l.business_line), false)
+    AND NOT coalesce(list_contains(skip_product, l.product), false)
+    AND NOT coalesce(list_contains(skip_raw_key, l.raw), false)"""
+
 # Every non-zero amount with the number of chart terms that count on its row.
 STATEMENT_COVERAGE_SQL = f"""
-WITH f AS (SELECT row_number() OVER () AS id, period, source, business_line, product, {PRODUCT_KEY} AS k, {_RAW} AS raw,
+WITH f AS (SELECT row_number() OVER () AS id, period, source, business_line, product, {PRODUCT_KEY} AS k, {RAW_KEY} AS raw,
                   CAST(COLUMNS(* EXCLUDE ({NON_MEASURES})) AS DOUBLE) FROM profit_base),
 l AS (SELECT * FROM (UNPIVOT f ON COLUMNS(* EXCLUDE (id, period, source, business_line, product, k, raw))
                      INTO NAME measure VALUE value) WHERE value <> 0),
 c AS (SELECT l.id, l.period, l.measure, any_value(l.value) AS value, count(t.term_id) AS uses
-      FROM l LEFT JOIN statement_chart t ON t.measure = l.measure AND l.period BETWEEN t.from_period AND t.to_period
-        AND (len(only_source) = 0 OR coalesce(list_contains(only_source, l.source), false))
-        AND (len(only_business_line) = 0 OR coalesce(list_contains(only_business_line, l.business_line), false))
-        AND (len(only_product_key) = 0 OR coalesce(list_contains(only_product_key, l.k), false))
-        AND (len(only_raw_key) = 0 OR coalesce(list_contains(only_raw_key, l.raw), false))
-        AND NOT coalesce(list_contains(skip_source, l.source), false)
-        AND NOT coalesce(list_contains(skip_business_line, l.business_line), false)
-        AND NOT coalesce(list_contains(skip_product, l.product), false)
-        AND NOT coalesce(list_contains(skip_raw_key, l.raw), false)
+      FROM l LEFT JOIN statement_chart t ON {TERM_COUNTS}
       GROUP BY l.id, l.period, l.measure)
 SELECT period, measure, measure IN (SELECT measure FROM statement_chart WHERE measure IS NOT NULL) AS in_chart,
        count(*) FILTER (WHERE uses = 0) AS unused_rows, coalesce(sum(value) FILTER (WHERE uses = 0), 0) AS unused_amount,

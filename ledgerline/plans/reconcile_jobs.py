@@ -159,17 +159,21 @@ def compare_source_totals(spark: SparkSession, base: str) -> DataFrame:
     return _side_by_side(spark, base, with_terminal=False)
 
 
-def compare_terminal_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Both systems' measure totals per period, source, merchant and terminal, stacked by side."""
-    return _side_by_side(spark, base, with_terminal=True)
-
-
-def compare_terminal(
-    spark: SparkSession, base: str, period: int, source: str, merchant: int, terminal: str
+def compare_terminal_totals(
+    spark: SparkSession,
+    base: str,
+    period: int | None = None,
+    source: str | None = None,
+    merchant: int | None = None,
+    terminal: str | None = None,
 ) -> DataFrame:
-    """Both systems' measure totals for one terminal of one merchant, source and month, stacked by side."""
+    """Both systems' measure totals per period, source, merchant and terminal, stacked by side.
+
+    Each value given keeps only its rows, for looking at one terminal, merchant or month.
+    """
     out = _side_by_side(spark, base, with_terminal=True)
-    return out.where(
-        (F.col("period") == period) & (F.col("source") == source) & (F.col("merchant") == merchant)
-        & (F.col("terminal") == terminal)
-    )
+    wanted = {"period": period, "source": source, "merchant": merchant, "terminal": terminal}
+    for name, value in wanted.items():
+        if value is not None:
+            out = out.where(F.col(name) == value)
+    return out

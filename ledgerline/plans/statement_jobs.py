@@ -228,21 +228,3 @@ def top_merchants_by_margin(spark: SparkSession, base: str, n: int = 10) -> Data
     w = Window.partitionBy("period").orderBy(F.col("direct_margin").desc(), F.col("merchant").asc())
     ranked = per_merchant.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("period", F.col("rank").cast("int").alias("rank"), "merchant", "direct_margin")
-
-
-def pnl_by_segment(
-    spark: SparkSession,
-    base: str,
-    lo: int = 202608,
-    hi: int = 202608,
-    cash_view: bool = False,
-    affiliation: bool = True,
-    gross_up: bool = False,
-    excluded_sources: tuple[str, ...] = (),
-) -> DataFrame:
-    """The full statement per period, source and segment: KPIs, every line and subtotal, margins, signs."""
-    from ledgerline.operators.pnl import pnl_statement
-
-    options = StatementOptions(lo=lo, hi=hi, cash_view=cash_view, affiliation=affiliation, gross_up=gross_up,
-                               excluded_sources=tuple(excluded_sources))
-    return order_result(pnl_statement(read_fact(spark, base), read_segments(spark, base), options), REPORT_GRAIN)

@@ -1,8 +1,7 @@
-"""The full statement against a brute-force pandas computation of some of its lines.
+"""The full statement against a brute-force pandas computation of its lines, subtotals and expenses.
 
-The pandas side is written from the line rules directly (not from the chart
-code): guards use three-valued logic, where an unknown condition neither
-includes a term (``only if``) nor drops it (``unless``).
+The pandas side goes through the chart table term by term; an unknown value is
+on no list, so it neither includes a term nor drops it.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import pandas as pd
 import pytest
 
 from sample_tables import scale_dir
-from ledgerline.plans import statement_jobs as J
+from ledgerline.plans import full_statement_jobs
 
 FACILITATOR = "20990000171"
 DIGITS = re.compile(r"[0-9]{1,18}")
@@ -34,9 +33,48 @@ def _true(cond: pd.Series) -> pd.Series:
     return cond.fillna(False).astype(bool)
 
 
-def _sum(df: pd.DataFrame, pattern: str) -> pd.Series:
-    cols = [c for c in df.columns if re.fullmatch(pattern, c)]
-    return df[cols].astype(float).fillna(0).sum(axis=1)
+def _product_key(row) -> str | None:
+    """The repaired product key of one fact row, rule by rule."""
+    source, product, sub = row["source"], row["product"], row["subproduct"]
+    blank = product in (None, "", "0")
+    if row["tax_id"] == "20990000252":
+        return "VL-5"
+    first, second = product, sub
+    if source is not None and source != "SUB" and (blank or sub == "BP"):
+        first = "BS"
+    elif source == "SUB" and (blank or sub == "PR"):
+        first = "PK"
+    if (sub == "" and product not in (None, "")) or sub == "20":
+        second = product
+    elif source is not None and blank:
+        second = "BA" if source == "SUB" else "BP"
+    elif row["period"] >= 202401 and product == "VD" and sub == "2":
+        second = "8"
+    return None if first is None or second is None else f"{first.strip(' ')}-{second.strip(' ')}"
+
+
+def _chart_amounts(fact: pd.DataFrame, chart: pd.DataFrame) -> dict[str, pd.Series]:
+    """Row-level amount of every line and subtotal, adding one chart term after the other."""
+    raw = fact[["period", "source", "tax_id", "business_line", "product", "subproduct"]].astype(object)
+    raw = raw.where(raw.notna(), None)
+    raw["product_key"] = [_product_key(r) for r in raw.to_dict("records")]
+    raw["raw_key"] = raw["product"] + "-" + raw["subproduct"]
+    amounts: dict[str, pd.Series] = {}
+    for term in chart.to_dict("records"):
+        counts = fact["period"].between(term["from_period"], term["to_period"])
+        for name in ("source", "business_line", "product_key", "raw_key"):
+            if len(term[f"only_{name}"]):
+                counts &= raw[name].isin(list(term[f"only_{name}"]))
+        for name in ("source", "business_line", "product", "raw_key"):
+            counts &= ~raw[name].isin(list(term[f"skip_{name}"]))
+        value = 0.0 * counts
+        if term["measure"] is not None:
+            value = (fact[term["measure"]].astype(float).fillna(0) * term["sign"]).where(counts, 0.0)
+        parts = term["line"].split(".")
+        for n in range(2, len(parts) + 1):
+            column = "l_" + "_".join(parts[:n])
+            amounts[column] = amounts[column] + value if column in amounts else value
+    return amounts
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -60,32 +98,14 @@ def test_statement_lines_match_brute_force(spark, folder):
     src = fact["source"]
     known_sub = src.notna() & (src == "SUB")
     known_vas = fact["business_line"].isin(["LOANS", "TOPUPS"])
-    is_vd = fact["product"].notna() & (fact["product"] == "VD")
-    p = fact["period"]
-
-    lines = pd.DataFrame(index=fact.index)
-    lines["l_1_1_1"] = np.where(known_vas | known_sub, 0.0, fact["acquirer_commission"].astype(float).fillna(0))
-    guarded = _sum(fact, r"fee_s[ab]_(fix|var)_\d+")
-    lines["l_1_2"] = (
-        fact[["auth_cost_mpi", "auth_cost_verified"]].astype(float).fillna(0).sum(axis=1)
-        + np.where(is_vd, 0.0, guarded)
-        + _sum(fact, r"fee_s[ab]_ticket_\d+")
-        + fact["fee_retry_sa"].astype(float).fillna(0)
-        + np.where(p > 202412, fact["fee_retry_sb"].astype(float).fillna(0), 0.0)
-        + np.where(p <= 202412, fact["fee_retry_legacy"].astype(float).fillna(0), 0.0)
-        + _sum(fact, r"fee_(fines|pipf|subs|annual)_s[ab]")
-    )
-    hot = fact[["portfolio_code_hot", "portfolio_cuc_hot"]].astype(float).fillna(0).sum(axis=1)
-    portfolio = _sum(fact, r"portfolio_.*") - hot + np.where(p <= 202512, hot, 0.0)
-    lines["operating_expense"] = _sum(fact, r"opex_4_\d+_\d+") + portfolio + _sum(fact, r"dep_4_6_\d+")
-    lines["assigned_expense"] = _sum(fact, r"alloc_5_\d+_\d+") + hot
-    # The hidden adjustment line is not shown but counts in its section.
-    lines["l_3_1"] = (
-        _sum(fact, r"oth_rev_\d+")
-        + fact["dcc_revenue"].astype(float).fillna(0)
-        - fact["dcc_discount"].astype(float).fillna(0)
-        + fact["dummy_other_services"].astype(float).fillna(0)
-    )
+
+    chart = pd.read_parquet(os.path.join(base, "statement_chart.parquet"))
+    lines = pd.DataFrame(_chart_amounts(fact, chart), index=fact.index)
+    sections = {n: [c for c in lines if re.fullmatch(rf"l_{n}_\d+", c)] for n in (4, 5)}
+    lines["operating_expense"] = lines[sections[4]].sum(axis=1)
+    lines["assigned_expense"] = lines[sections[5]].sum(axis=1)
+    lines["gross_margin"] = sum(lines[f"l_{n}_1"] - lines[f"l_{n}_2"] for n in (1, 2, 3))
+    lines = lines.drop(columns=["l_" + c.replace(".", "_") for c in chart[chart["hidden"]]["line"].unique()])
     not_fac_main = ~(_true(fact["tax_id"] == FACILITATOR)) & src.notna() & (src != "SUB") & fact["tax_id"].notna()
     sub_not_vas = known_sub & fact["business_line"].notna() & ~known_vas
     vol = fact["volume"].astype(float).fillna(0)
@@ -97,7 +117,7 @@ def test_statement_lines_match_brute_force(spark, folder):
                 for k, row in grouped.iterrows()}
 
     got = {(r["period"], r["source"], r["segment"]): r.asDict()
-           for r in J.pnl_by_segment(spark, base, 202401, 202608).collect()}
+           for r in full_statement_jobs.pnl_by_segment(spark, base, 202401, 202608).collect()}
     assert set(got) == set(expected)
     for k, row in expected.items():
         for col in lines.columns:

@@ -7,6 +7,8 @@ import pytest
 from compare import assert_same_rows
 from sample_tables import duck_views, scale_dir
 from ledgerline.plans import (
+    full_statement_jobs,
+    full_statement_sql,
     lines_jobs,
     lines_sql,
     monitor_jobs,
@@ -44,6 +46,11 @@ CASES = {
                                    statement_sql.SCHEME_FEE_REPORT_GROSS_UP_SQL),
     "segment_margin_trend": (statement_jobs.segment_margin_trend, statement_sql.SEGMENT_MARGIN_TREND_SQL),
     "top_merchants_by_margin": (statement_jobs.top_merchants_by_margin, statement_sql.TOP_MERCHANTS_BY_MARGIN_SQL),
+    "merchant_statement": (full_statement_jobs.merchant_statement, full_statement_sql.MERCHANT_STATEMENT_SQL),
+    "statement_line_subtotals": (full_statement_jobs.statement_line_subtotals,
+                                 full_statement_sql.STATEMENT_LINE_SUBTOTALS_SQL),
+    "statement_restatement": (full_statement_jobs.statement_restatement, full_statement_sql.STATEMENT_RESTATEMENT_SQL),
+    "close_month": (full_statement_jobs.close_month, full_statement_sql.CLOSE_MONTH_SQL),
     "product_key_mix": (lines_jobs.product_key_mix, lines_sql.PRODUCT_KEY_MIX_SQL),
     "product_revenue_routes": (lines_jobs.product_revenue_routes, lines_sql.PRODUCT_REVENUE_ROUTES_SQL),
     "effective_dated_lines": (lines_jobs.effective_dated_lines, lines_sql.EFFECTIVE_DATED_LINES_SQL),
