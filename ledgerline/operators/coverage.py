@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import raw_product_key, repaired_product_key
+from ledgerline.operators.lines_chart import ONLY, SKIP
+from ledgerline.operators.pnl import with_product_keys
 from ledgerline.operators.profile import discover_measures, long_rows, quote
 
-# What a chart term may ask of a fact row: the term's column, the row's column.
-ONLY = {"only_source": "source", "only_business_line": "business_line", "only_product_key": "product_key",
-        "only_raw_key": "raw_key"}
-SKIP = {"skip_source": "source", "skip_business_line": "business_line", "skip_product": "product",
-        "skip_raw_key": "raw_key"}
-
 
 def term_counts_on_row(term: Column) -> Column:
     """Whether a chart term counts on a fact row; a NULL is on no list."""
@@ -35,8 +30,7 @@ def statement_coverage(fact: DataFrame, chart: DataFrame) -> DataFrame:
     terms are then counted once per combination instead of once per row.
     """
     keys = ["period", "source", "business_line", "product", "product_key", "raw_key"]
-    rows = fact.withColumns({"product_key": repaired_product_key(), "raw_key": raw_product_key()})
-    amounts = rows.selectExpr(
+    amounts = with_product_keys(fact).selectExpr(
         *long_rows(keys, [(m, f"double({quote(m)})") for m in discover_measures(fact)], ("measure", "value"))
     ).where("value <> 0")
     amounts = amounts.groupBy(*keys, "measure").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("amount"))

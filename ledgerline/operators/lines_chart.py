@@ -6,8 +6,8 @@ optional scenario switch.  Subtotals are not listed: every code of two or more
 parts that stands above a line is the sum of its children.
 
 Conditions are SQL text over raw row columns plus two helper columns the
-statement adds before evaluating lines: ``_key`` (repaired product key) and
-``_raw`` (raw product key).
+statement adds before evaluating lines: ``product_key`` (the repaired one) and
+``raw_key``.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 # List columns of the chart and the row column that each is compared with.
-ONLY = {"only_source": "source", "only_business_line": "business_line", "only_product_key": "_key",
-        "only_raw_key": "_raw"}
+ONLY = {"only_source": "source", "only_business_line": "business_line", "only_product_key": "product_key",
+        "only_raw_key": "raw_key"}
 SKIP = {"skip_source": "source", "skip_business_line": "business_line", "skip_product": "product",
-        "skip_raw_key": "_raw"}
+        "skip_raw_key": "raw_key"}
 FIRST_PERIOD, LAST_PERIOD = 0, 999999
 
 

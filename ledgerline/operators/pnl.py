@@ -72,7 +72,7 @@ def line_measures(lines: Sequence[Line], options: StatementOptions) -> dict[str,
 
 def with_product_keys(fact: DataFrame) -> DataFrame:
     """The fact with the two product keys that the lines' conditions read."""
-    return fact.withColumns({"_key": repaired_product_key(), "_raw": raw_product_key()})
+    return fact.withColumns({"product_key": repaired_product_key(), "raw_key": raw_product_key()})
 
 
 def line_subtotals(df: DataFrame, lines: Sequence[Line]) -> DataFrame:
