@@ -1,8 +1,8 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Each test item is cut into three-word seeds.  The seeds that are rarest in the corpus, half of
-every item's, are looked up in the documents; where several of them fall close together, that
-passage and the whole item are aligned word by word.  The alignment score, as a share of
+Each test item is cut into three-word seeds.  All of them are looked up in the documents, because
+an edit can destroy any of them; where several fall close together, that passage and the whole
+item are aligned word by word.  The alignment score, as a share of
 the item's perfect score, also finds copies with words replaced, inserted or left out.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import word_hashes
@@ -81,24 +81,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     # The seeds grow with the benchmark, not with the corpus: Spark broadcasts them if they are small.
     known = saved(seeds, "seeds")
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = saved(
-        words.select("doc_id", F.posexplode(_seeds("words")).alias("place", "seed")).join(
-            known.select("seed").distinct(), "seed"
-        ),
-        "seed-hits",
-    )
-    frequency = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("frequency"))
-    by_rarity = Window.partitionBy("item_id").orderBy(F.coalesce("frequency", F.lit(0)), "at")
-    rare = (
-        known.join(frequency, "seed", "left")
-        .withColumn("rank", F.row_number().over(by_rarity))
-        .where(F.col("rank") <= F.ceil((F.col("n") - SEED + 1) / 2))
-        .select("item_id", "n", "at", "seed")
-    )
+    hits = words.select("doc_id", F.posexplode(_seeds("words")).alias("place", "seed")).join(known, "seed")
     # A seed says where the item would begin; the document is divided into stretches of the item's length.
     near = (
-        hits.join(rare, "seed")
-        .select("doc_id", "item_id", "n", "seed", F.floor((F.col("place") - F.col("at")) / F.col("n")).cast("int").alias("stretch"))
+        hits.select("doc_id", "item_id", "n", "seed", F.floor((F.col("place") - F.col("at")) / F.col("n")).cast("int").alias("stretch"))
         .withColumn("stretch", F.explode(F.array(F.col("stretch"), F.col("stretch") - 1)))
         .groupBy("doc_id", "item_id", "n", "stretch")
         .agg(F.count_distinct("seed").alias("seeds"))

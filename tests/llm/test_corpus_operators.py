@@ -169,6 +169,19 @@ def test_edited_test_items_are_found_and_others_are_not(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize("step", [4, 5, 6])
+def test_items_with_many_words_replaced_are_found(spark, step):
+    items = {i: " ".join(made_words(40, 900 + i)) for i in range(6)}
+    texts = {i: " ".join(made_words(300, 300 + i)) for i in range(12)}
+    for i, item in items.items():
+        words = [f"changed{i}x{k}" if k % step == 0 else w for k, w in enumerate(item.split())]
+        texts[i] += " " + " ".join(words) + " " + texts[i + 6]
+    texts[11] += " " + items[0]  # An unedited copy elsewhere makes the seeds that survive no rarer.
+    benchmark = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(6)} | {(11, 0)}
+
+
 def test_base_spans_match_the_plain_patterns():
     def plain(text: str) -> list[tuple[str, int, int]]:
         spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
