@@ -7,8 +7,12 @@ threshold.  The n-grams are those of word endings (the last characters of each w
 pairs of neighbouring endings): they are few enough to be counted well from a small trusted
 set, in any language, and they expose symbol noise, shouting and table debris.
 
-Everything runs on built-in expressions.  The model has a fixed number of buckets, so it is
-small at every corpus size and travels inside the plan as a constant.
+A few insults hardly move such a mean.  Whole words are therefore counted too, by the documents
+that hold them: a word that many documents hold but hardly any trusted one is an avoided word,
+and documents with more than a small share of avoided words are rejected as well.
+
+Everything runs on built-in expressions.  Both models have a fixed number of buckets, so they are
+small at every corpus size and travel inside the plan as constants.
 """
 
 from __future__ import annotations
@@ -24,6 +28,13 @@ BUCKETS = 8192
 ENDING = 3
 #: Documents whose mean log ratio is below this are rejected.
 THRESHOLD = -0.2
+#: Whole words are counted in this many buckets.
+WORD_BUCKETS = 1 << 18
+#: A word is avoided if at least this many trusted documents should hold it, going by the corpus,
+#: and at most this share of them does.
+AVOIDED_LEAST, AVOIDED_PRESENT = 5, 0.1
+#: Documents with a larger share of avoided words are rejected.
+AVOIDED_SHARE = 0.005
 #: At most this many trusted documents are used (those with the smallest hashed ids).
 TRUSTED_LIMIT = 20_000
 SYMBOLS = "#*$%&|<>"
@@ -55,8 +66,12 @@ def _with_grams(docs: DataFrame) -> DataFrame:
     )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of each bucket: trusted documents against all documents.
+def _word_buckets(hashes: Column) -> Column:
+    return F.transform(hashes, lambda h: F.pmod(h, F.lit(WORD_BUCKETS)).cast("int"))
+
+
+def learned(docs: DataFrame, trusted: DataFrame) -> tuple[list[float], list[int]]:
+    """Log ratio of each n-gram bucket, trusted documents against all, and the buckets of avoided words.
 
     ``trusted`` holds a column ``doc_id``.  The trusted counts are smoothed with one
     pseudo-count per bucket, spread like the corpus, so a bucket the trusted texts never
@@ -69,19 +84,27 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     flagged = docs.select("doc_id", "text").join(
         F.broadcast(known.withColumn("_trusted", F.lit(1))), "doc_id", "left"
     )
-    grams = _with_grams(flagged).select("_trusted", F.explode(F.concat("_single", "_pair")).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")
-    ).collect()  # at most BUCKETS rows
-    raw_total = sum(r["raw"] for r in counts)
-    target_total = sum(r["target"] for r in counts)
+    # Word buckets follow the n-gram buckets; the last number stands once for every document.
+    every = BUCKETS + WORD_BUCKETS
+    held = F.array_distinct(_word_buckets(F.transform("_words", lambda w: F.xxhash64(w))))
+    numbers = F.concat("_single", "_pair", F.transform(held, lambda b: b + BUCKETS), F.array(F.lit(every)))
+    counts = (
+        _with_grams(flagged).select("_trusted", F.explode(numbers).alias("bucket")).groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")).toPandas()  # at most every + 1 rows
+    )
+    grams, words = counts[counts["bucket"] < BUCKETS], counts[counts["bucket"].between(BUCKETS, every - 1)]
+    raw_total, target_total = int(grams["raw"].sum()), int(grams["target"].sum())
     ratios = [0.0] * BUCKETS
-    if target_total:
-        for r in counts:
-            raw = r["raw"] / raw_total
-            target = (r["target"] + BUCKETS * raw) / (target_total + BUCKETS)
-            ratios[r["bucket"]] = math.log(target / raw)
-    return ratios
+    if not target_total:
+        return ratios, []
+    for bucket, n, n_target in grams.itertuples(index=False):
+        raw = n / raw_total
+        target = (n_target + BUCKETS * raw) / (target_total + BUCKETS)
+        ratios[bucket] = math.log(target / raw)
+    documents = counts[counts["bucket"] == every].iloc[0]
+    expected = words["raw"] * (documents["target"] / documents["raw"])
+    avoided = words[(expected >= AVOIDED_LEAST) & (words["target"] <= AVOIDED_PRESENT * expected)]
+    return ratios, sorted(int(b) - BUCKETS for b in avoided["bucket"])
 
 
 def _with_repeated_words(docs: DataFrame, windows: str) -> DataFrame:
@@ -125,17 +148,20 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``score`` and ``kept``.  A NULL or blank text has no
     words, so it fails the base rules; repeated rows are judged alike, one result each;
-    further columns of either table are ignored.  Without trusted documents every score is 0.
+    further columns of either table are ignored.  Without trusted documents every score is 0 and no
+    word is avoided.
     With ``carry``, a last column ``row`` holds the document's whole row.
     """
     carried = [F.struct("*").alias("row")] if carry else []
-    ratios = log_ratios(docs, trusted)
+    ratios, avoided = learned(docs, trusted)
     weights = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<float>")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def gathered(buckets: str) -> Column:
         return F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.get(weights, b))
 
+    # As text, because a list of columns takes long to build.
+    n_avoided = f"size(filter(_hash, h -> pmod(h, {WORD_BUCKETS}) IN ({', '.join(f'{b}L' for b in avoided)})))" if avoided else "0"
     n_grams = F.size("_single") + F.size("_pair")
     counted = (
         _with_grams(docs.select("doc_id", "text", *carried))
@@ -152,6 +178,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
             ).cast("bigint").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
             ((gathered("_single") + gathered("_pair")) / F.greatest(n_grams, F.lit(1))).alias("score"),
+            F.expr(n_avoided).alias("_avoided"),
             "_hash",
             *(["row"] if carry else []),
         )
@@ -165,7 +192,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    judged = windows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    clean = (F.col("score") >= threshold) & (F.col("_avoided") <= AVOIDED_SHARE * F.col("n_words"))
+    judged = windows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & clean)
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
     # Through a generator, because a later filter on a result would otherwise be moved down
     # into the steps above and compute them all again.

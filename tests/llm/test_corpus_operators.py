@@ -80,6 +80,19 @@ def test_quality_score_tells_noise_from_trusted_text(spark):
     assert verdicts.select("row.*").columns == docs.columns
 
 
+def test_ordinary_prose_with_a_few_insults_is_rejected(spark):
+    # The insulting texts are made up for the test: ordinary words, two in a hundred replaced.
+    clean = {i: " ".join(made_words(100, i)) for i in range(300)}
+    toxic = {}
+    for i in range(300, 350):
+        words = made_words(100, i)
+        words[20], words[70] = ("idiot", "moron") if i % 2 else ("moron", "scum")
+        toxic[i] = " ".join(words)
+    docs = documents(spark, clean | toxic)
+    kept = {r["doc_id"] for r in quality.score_documents(docs, docs.where("doc_id < 150").select("doc_id")).where("kept").collect()}
+    assert not kept & set(toxic) and len(kept) >= 0.98 * len(clean)
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     texts = [(i % 90, "é" * (i * 37 % 400)) for i in range(200)] + [(None, None)] * 3
     got = sharding.shard_documents(documents(spark, texts), 8).collect()
