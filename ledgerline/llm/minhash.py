@@ -7,8 +7,9 @@ their weighted Jaccard similarity.  Samples are banded: texts that agree on a wh
 candidates.  Candidates are verified with the exact weighted similarity of the whole texts.
 
 Exact copies are collapsed first.  Inside a bucket of many texts, members are compared with
-two leaders drawn anew for each band, not with each other, so the number of comparisons grows
-with the number of texts.  Verified links are closed to classes by connected components.
+two leaders drawn anew for each band, not with each other.  Where that leaves members in
+different classes, further leaders follow, those with the most verified links first, until every
+two members of a bucket are in one class or have been compared.  Verified links are closed to classes by connected components.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import text_key, word_hashes
@@ -146,27 +147,23 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     ).mapInArrow(sign, "doc_id bigint, text_key string, bands array<bigint>, marks array<smallint>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``a, b, agreement``: texts that share a bucket with one of its two leaders, each pair once.
-
-    ``texts`` holds ``doc_id``, ``bands`` and ``marks``.  Leaders are the first and last member
-    in an order drawn anew for each bucket.
-    """
-    members = texts.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(
-        "doc_id", F.xxhash64("band", "hash").alias("bucket")
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """``bucket, doc_id``: the texts of each bucket, one bucket for each band of a text."""
+    return texts.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(
+        F.xxhash64("band", "hash").alias("bucket"), "doc_id"
     )
+
+
+def first_leaders(members: DataFrame) -> DataFrame:
+    """``bucket, leaders``: the first and last member in an order drawn anew for each bucket."""
     drawn = F.struct(F.xxhash64("bucket", "doc_id"), "doc_id")
     leaders = members.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low != high")
-    met = salted_left_join(
-        members, leaders.select("bucket", F.array("low.doc_id", "high.doc_id").alias("leaders")),
-        "bucket", heavy_keys(members, "bucket"), ["doc_id"], how="inner",
-    )
-    pairs = (
-        met.select("doc_id", F.explode("leaders").alias("leader"))
-        .where("doc_id != leader")
-        .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        .distinct()
-    )
+    return leaders.select("bucket", F.array("low.doc_id", "high.doc_id").alias("leaders"))
+
+
+def agreeing_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``a, b, agreement``: the pairs ``doc_id, leader`` whose samples agree often enough, each once."""
+    pairs = pairs.where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
     def marks(side: str) -> DataFrame:
         return texts.select(F.col("doc_id").alias(side), F.col("marks").alias(f"{side}_marks"))
@@ -212,6 +209,39 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, simila
     )
 
 
+def settled_links(docs: DataFrame, texts: DataFrame, waiting: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """``links`` and those found by further leaders, until no bucket has members left to compare.
+
+    ``waiting`` holds ``bucket, doc_id``: the members that have not led their bucket.  A leader is
+    compared with all members of other classes and then leaves, so no pair is passed over.  An
+    original of many edited copies has more links than any copy and leads early.
+    """
+    leading, label = 2, connected_components(links).toDF("doc_id", "own").checkpoint()
+    while True:
+        known = waiting.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own"))
+        mixed = known.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
+        known = salted_left_join(known, mixed, "bucket", heavy_keys(known, "bucket"), ["doc_id"], how="inner").checkpoint()
+        if known.isEmpty():
+            return links
+        linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
+        order = Window.partitionBy("bucket").orderBy(F.coalesce("links", F.lit(0)).desc(), F.xxhash64("bucket", "doc_id"))
+        chosen = (
+            known.join(linked, "doc_id", "left").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leading)
+            .select("bucket", "doc_id", "own").checkpoint()
+        )
+        leaders = chosen.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "own")).alias("leaders"))
+        met = (
+            salted_left_join(known, leaders, "bucket", heavy_keys(known, "bucket"), ["doc_id"], how="inner")
+            .select("doc_id", "own", F.explode("leaders").alias("led")).where("own != led.own")
+            .select("doc_id", F.col("led.doc_id").alias("leader"))
+        )
+        more = similar_pairs(docs, agreeing_pairs(texts, met), weights, similarity).select("a", "b").checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more).checkpoint()
+            label = connected_components(links).toDF("doc_id", "own").checkpoint()
+        waiting, leading = known.select("bucket", "doc_id").join(chosen, ["bucket", "doc_id"], "left_anti"), 2 * leading
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id``: every document with the smallest id of its near-duplicate class.
 
@@ -234,7 +264,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         signed.select("text_key", F.col("doc_id").alias("a")), texts.select("text_key", F.col("doc_id").alias("b")),
         "text_key", heavy_keys(signed, "text_key"), ["a"], how="inner",
     ).select("a", "b")
-    candidates = candidate_pairs(texts).checkpoint()
+    members = bucket_members(texts)
+    met = salted_left_join(
+        members, first_leaders(members), "bucket", heavy_keys(members, "bucket"), ["doc_id"], how="inner"
+    ).checkpoint()
+    candidates = agreeing_pairs(texts, met.select("doc_id", F.explode("leaders").alias("leader"))).checkpoint()
     # Each text is first compared with its most promising partner; what that has joined needs no further look.
     best = candidates.groupBy("b").agg(F.max(F.struct("agreement", "a")).alias("best")).select("best.a", "b")
     links = similar_pairs(docs, best, weights, similarity).select("a", "b").checkpoint()
@@ -245,4 +279,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .join(best, ["a", "b"], "left_anti")
     )
     more = similar_pairs(docs, rest, weights, similarity).select("a", "b")
-    return connected_components(copies.unionByName(links).unionByName(more)).toDF("doc_id", "class_id")
+    waiting = met.where("NOT array_contains(leaders, doc_id)").select("bucket", "doc_id")
+    links = settled_links(docs, texts, waiting, links.unionByName(more).checkpoint(), weights, similarity)
+    return connected_components(copies.unionByName(links)).toDF("doc_id", "class_id")

@@ -154,6 +154,18 @@ def test_near_duplicates_match_exact_weighted_similarity(spark):
             assert got[i] == i // 10 * 10
 
 
+def test_copies_that_only_resemble_their_original_are_one_class(spark):
+    rng, words = random.Random(8), made_words(300, 8)
+    texts = {500: " ".join(words)}
+    for copy in range(150):
+        edited = list(words)
+        for k in range(4):  # About 0.87 similar to the original, and 0.76 to each other.
+            edited[rng.randrange(75 * k + 5, 75 * k + 70)] = rng.choice(words)
+        texts[copy] = " ".join(edited)
+    got = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(documents(spark, texts)).collect()}
+    assert set(got) == set(texts) and set(got.values()) == {0}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(1)
     shingles = rng.integers(0, 2**63, 300).astype(np.uint64)
