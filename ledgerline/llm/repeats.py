@@ -132,9 +132,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end, first``: all stretches of repeated passages, in word numbers, end exclusive.
 
     A word belongs to a stretch if a run of at least ``PASSAGE`` words around it occurs somewhere
-    else, in any document or in the same one.  ``first`` is true where none of the stretch occurred
-    earlier (in the order of ids), so deleting the others keeps one copy of everything.  Copies of
-    a whole text are one stretch each.  Shorter and NULL texts have none, rows with a NULL id are
+    else, in any document or in the same one.  ``first`` is false for the words of
+    passages that occurred earlier (in the order of ids) and true for the others, so whatever is
+    deleted with the false ones stays in an earlier place.  Further copies of a whole text are one stretch each;
+    the copy of the smallest id is first except where an earlier text holds its passages.  Shorter and NULL texts have none, rows with a NULL id are
     left out, and a repeated id is treated as one text per different text.
     """
     shared_root(docs.sparkSession)
@@ -154,13 +155,38 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = saved(matches.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "matches")
     around = saved(words.join(places, "doc_id").mapInArrow(passages_around, _ROWS), "passages")
     by_place = Window.partitionBy("doc_id").orderBy("place")
-    stretches = (
+    by_stretch = Window.partitionBy("doc_id").orderBy("stretch")
+    follows = (F.col("place") <= F.lag("place").over(by_place) + PASSAGE) & (F.col("again") == F.lag("again").over(by_place))
+    # Words that a new passage shares with a neighbour that occurred earlier are no longer new.
+    after = F.when(~F.lag("first").over(by_stretch), F.lag("end").over(by_stretch))
+    before = F.when(~F.lead("first").over(by_stretch), F.lead("start").over(by_stretch))
+    stretches = saved(
         equal_neighbours(around)
-        .withColumn("gap", F.coalesce(F.col("place") > F.lag("place").over(by_place) + PASSAGE, F.lit(True)).cast("int"))
-        .withColumn("stretch", F.sum("gap").over(by_place))
+        .withColumn("new", F.when(follows, 0).otherwise(1))
+        .withColumn("stretch", F.sum("new").over(by_place))
         .groupBy("doc_id", "stretch")
         .agg(F.min("place").alias("start"), (F.max("place") + PASSAGE).alias("end"), (~F.bool_or("again")).alias("first"))
-        .select("doc_id", "start", "end", "first")
+        .select(
+            "doc_id",
+            F.when(F.col("first"), F.greatest("start", after)).otherwise(F.col("start")).alias("start"),
+            F.when(F.col("first"), F.least("end", before)).otherwise(F.col("end")).alias("end"),
+            "first",
+        )
+        .where(F.col("start") < F.col("end")), "stretches",
     )
     whole = known.where("copies > 1").select("doc_id", F.lit(0).alias("start"), "end", "first")
-    return whole.unionByName(stretches.join(whole.select("doc_id"), "doc_id", "left_anti"))
+    # The copy of the smallest id keeps what lies between the passages that occurred earlier.
+    earlier = stretches.where("NOT first").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    none = F.expr("CAST(array() AS array<struct<start: int, end: int>>)")
+    lowest = (
+        whole.where("first").join(earlier, "doc_id", "left").withColumn("cuts", F.coalesce("cuts", none))
+        .select("doc_id", F.inline(F.concat(
+            F.transform("cuts", lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), F.lit(False).alias("first"))),
+            F.zip_with(
+                F.concat(F.array(F.lit(0)), F.col("cuts.end")), F.concat(F.col("cuts.start"), F.array("end")),
+                lambda a, b: F.struct(a.alias("start"), b.alias("end"), F.lit(True).alias("first")),
+            ),
+        )))
+        .where(F.col("start") < F.col("end"))
+    )
+    return whole.where("NOT first").unionByName(lowest).unionByName(stretches.join(whole.select("doc_id"), "doc_id", "left_anti"))

@@ -285,9 +285,26 @@ def test_repeated_passages_match_brute_force(spark):
     first = {}
     for r in repeats.repeated_passages(documents(spark, texts)).collect():
         got.setdefault(r["doc_id"], set()).update(range(r["start"], r["end"]))
-        first[r["doc_id"]] = r["first"]
+        first.setdefault(r["doc_id"], {}).update(dict.fromkeys(range(r["start"], r["end"]), r["first"]))
     assert got == want
-    assert first[0] and not first[3] and first[1] and not first[20]
+    assert all(first[0].values()) and all(first[1].values()) and not any(first[20].values())
+    assert not any(first[3][n] for n in range(120, 190))  # Every word of the shared passage.
+
+
+def test_deleting_later_stretches_keeps_one_copy_of_each_passage(spark):
+    one, two, three = (made_words(60, seed) for seed in (201, 202, 203))
+    rows = {
+        1: made_words(30, 211) + one, 5: one + two, 9: two + made_words(30, 212),
+        10: made_words(30, 213) + three, 11: made_words(80, 214) + three + made_words(80, 215),
+    }
+    rows[12] = rows[11]
+    left = {i: list(words) for i, words in rows.items()}
+    for r in repeats.repeated_passages(documents(spark, {i: " ".join(w) for i, w in rows.items()})).collect():
+        if not r["first"]:
+            left[r["doc_id"]][r["start"] : r["end"]] = ["-"] * (r["end"] - r["start"])
+    remaining = " ".join(" ".join(words) for words in left.values())
+    for passage in (one, two, three, rows[11][:80], rows[11][140:]):
+        assert remaining.count(" ".join(passage)) == 1
 
 
 def test_edited_passages_are_paired(spark):
