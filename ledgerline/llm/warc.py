@@ -101,15 +101,13 @@ def parse_record(data: bytes) -> tuple:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload another page, of the largest id, stores."""
+    """``page_id, digest, refers_to`` of the pages whose payload another page, of the largest id, stores."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     keys = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")).where(
         F.col("bytes") >= REVISIT_BYTES
     )
     stored = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (
-        keys.join(stored, "digest").where("page_id < refers_to").groupBy("page_id").agg(F.max("refers_to").alias("refers_to"))
-    )
+    return keys.join(stored, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -122,7 +120,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     # Ids travel as text: pandas would turn whole numbers beside NULLs into inexact floats.
     rows = (
-        pages.select("page_id", "url", "html").join(revisits(pages), "page_id", "left")
+        pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
+        .join(revisits(pages), ["page_id", "digest"], "left")
         .select(F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("refers_to").cast("string").alias("refers_to"))
     )
 

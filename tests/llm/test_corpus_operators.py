@@ -259,6 +259,16 @@ def test_archives_give_back_every_page(spark):
         assert (r["record_type"], r["refers_to"]) == (("revisit", 2**60 + 1) if copy else ("response", None))
 
 
+def test_rows_of_one_page_id_keep_their_own_payloads(spark):
+    from ledgerline.session import new_folder
+
+    shared, own = "a" * 2000, "b" * 2000
+    pages = spark.createDataFrame([(1, "u", shared), (1, "v", own), (2, "w", shared)], "page_id bigint, url string, html string")
+    got = warc.read_records(warc.write_archives(pages, new_folder(spark, "archives"))).collect()
+    stored = {r["url"]: r["payload"] and bytes(r["payload"]).decode() for r in got}
+    assert len(got) == 3 and stored == {"u": None, "v": own, "w": shared}
+
+
 def test_selected_records_come_with_their_payload(spark):
     from ledgerline.session import new_folder
 
