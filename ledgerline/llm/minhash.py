@@ -210,19 +210,20 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, simila
 
 
 def settled_links(docs: DataFrame, texts: DataFrame, waiting: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """``links`` and those found by further leaders, until no bucket has members left to compare.
+    """``a, b``: each linked text with the first of its class, after further leaders have settled every bucket.
 
     ``waiting`` holds ``bucket, doc_id``: the members that have not led their bucket.  A leader is
     compared with all members of other classes and then leaves, so no pair is passed over.  An
     original of many edited copies has more links than any copy and leads early.
     """
-    leading, label = 2, connected_components(links).toDF("doc_id", "own").checkpoint()
+    # Many leaders at once: small buckets are settled in one round, and large ones in few.
+    leading, label = 16, connected_components(links).toDF("doc_id", "own").checkpoint()
     while True:
         known = waiting.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own"))
         mixed = known.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
         known = salted_left_join(known, mixed, "bucket", heavy_keys(known, "bucket"), ["doc_id"], how="inner").checkpoint()
         if known.isEmpty():
-            return links
+            return label.select(F.col("own").alias("a"), F.col("doc_id").alias("b"))
         linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
         order = Window.partitionBy("bucket").orderBy(F.coalesce("links", F.lit(0)).desc(), F.xxhash64("bucket", "doc_id"))
         chosen = (
@@ -238,8 +239,9 @@ def settled_links(docs: DataFrame, texts: DataFrame, waiting: DataFrame, links:
         more = similar_pairs(docs, agreeing_pairs(texts, met), weights, similarity).select("a", "b").checkpoint()
         if not more.isEmpty():
             links = links.unionByName(more).checkpoint()
-            label = connected_components(links).toDF("doc_id", "own").checkpoint()
-        waiting, leading = known.select("bucket", "doc_id").join(chosen, ["bucket", "doc_id"], "left_anti"), 2 * leading
+            # The classes so far stand for their links, which takes fewer steps.
+            label = connected_components(label.select("own", "doc_id").toDF("a", "b").unionByName(more)).toDF("doc_id", "own").checkpoint()
+        waiting, leading = known.select("bucket", "doc_id").join(chosen, ["bucket", "doc_id"], "left_anti"), 8 * leading
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
