@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    centroids,
     decontaminate,
     html_text,
     minhash,
@@ -14,6 +15,7 @@ from ledgerline.llm import (
     pii,
     quality,
     repeats,
+    secret_scan,
     sharding,
     warc,
 )
@@ -84,3 +86,13 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of similar passages in the documents."""
     return near_passages.near_passages(read(spark, base, "documents"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding."""
+    return centroids.cluster_vectors(read(spark, base, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets found in every document."""
+    return secret_scan.find_secrets(read(spark, base, "documents"))
