@@ -7,9 +7,9 @@ their weighted Jaccard similarity.  Samples are banded: texts that agree on a wh
 candidates.  Candidates are verified with the exact weighted similarity of the whole texts.
 
 Exact copies are collapsed first.  Inside a bucket of many texts, members are compared with
-two leaders drawn anew for each band, not with each other.  Where that leaves members in
-different classes, further leaders follow, those with the most verified links first, until every
-two members of a bucket are in one class or have been compared.  Verified links are closed to classes by connected components.
+the one that meets most texts, not with each other.  Where that leaves members in
+different classes, further leaders follow, until every two members of a bucket are in one class or
+have been compared.  Verified links are closed to classes by connected components.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import text_key, word_hashes
 from ledgerline.operators.clusters import connected_components
-from ledgerline.operators.skew import heavy_keys, salted_left_join
-from ledgerline.session import shared_root
+from ledgerline.session import saved
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -147,18 +146,23 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     ).mapInArrow(sign, "doc_id bigint, text_key string, bands array<bigint>, marks array<smallint>")
 
 
-def bucket_members(texts: DataFrame) -> DataFrame:
-    """``bucket, doc_id``: the texts of each bucket, one bucket for each band of a text."""
-    return texts.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(
-        F.xxhash64("band", "hash").alias("bucket"), "doc_id"
-    )
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket, doc_id, others``: the texts of every bucket that holds more than one, saved."""
+    members = texts.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "doc_id")
+    # Saved first, so that the joins below can split a large bucket while they run.
+    sizes = saved(members.groupBy("bucket").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0"), "bucket-sizes")
+    return saved(members.join(sizes, "bucket"), "buckets")
 
 
 def first_leaders(members: DataFrame) -> DataFrame:
-    """``bucket, leaders``: the first and last member in an order drawn anew for each bucket."""
-    drawn = F.struct(F.xxhash64("bucket", "doc_id"), "doc_id")
-    leaders = members.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low != high")
-    return leaders.select("bucket", F.array("low.doc_id", "high.doc_id").alias("leaders"))
+    """``bucket, leader``: the member of each bucket that meets most texts over all buckets.
+
+    An original meets more texts than its edited copies do, and one text leads in all buckets of
+    its copies, so each of them is compared with it once.
+    """
+    met = members.groupBy("doc_id").agg(F.sum("others").alias("met"))
+    order = F.struct("met", F.xxhash64("doc_id"), "doc_id")
+    return members.join(met, "doc_id").groupBy("bucket").agg(F.max(order).alias("first")).select("bucket", F.col("first.doc_id").alias("leader"))
 
 
 def agreeing_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -209,39 +213,31 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, simila
     )
 
 
-def settled_links(docs: DataFrame, texts: DataFrame, waiting: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """``a, b``: each linked text with the first of its class, after further leaders have settled every bucket.
+def settled_classes(docs: DataFrame, texts: DataFrame, members: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """``doc_id, own``: the class of each linked text, after further leaders have settled every bucket.
 
-    ``waiting`` holds ``bucket, doc_id``: the members that have not led their bucket.  A leader is
-    compared with all members of other classes and then leaves, so no pair is passed over.  An
-    original of many edited copies has more links than any copy and leads early.
+    ``members`` holds ``bucket, doc_id`` and ``links`` the pairs found so far.  A leader is compared with all members of
+    other classes and then leaves, so no pair is passed over.
     """
     # Many leaders at once: small buckets are settled in one round, and large ones in few.
-    leading, label = 16, connected_components(links).toDF("doc_id", "own").checkpoint()
+    leading, label = 16, saved(connected_components(links).toDF("doc_id", "own"), "classes")
     while True:
-        known = waiting.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own"))
+        known = saved(members.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own")), "members")
         mixed = known.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
-        known = salted_left_join(known, mixed, "bucket", heavy_keys(known, "bucket"), ["doc_id"], how="inner").checkpoint()
-        if known.isEmpty():
-            return label.select(F.col("own").alias("a"), F.col("doc_id").alias("b"))
-        linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
-        order = Window.partitionBy("bucket").orderBy(F.coalesce("links", F.lit(0)).desc(), F.xxhash64("bucket", "doc_id"))
-        chosen = (
-            known.join(linked, "doc_id", "left").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leading)
-            .select("bucket", "doc_id", "own").checkpoint()
-        )
-        leaders = chosen.groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "own")).alias("leaders"))
-        met = (
-            salted_left_join(known, leaders, "bucket", heavy_keys(known, "bucket"), ["doc_id"], how="inner")
-            .select("doc_id", "own", F.explode("leaders").alias("led")).where("own != led.own")
-            .select("doc_id", F.col("led.doc_id").alias("leader"))
-        )
-        more = similar_pairs(docs, agreeing_pairs(texts, met), weights, similarity).select("a", "b").checkpoint()
+        members = saved(known.join(saved(mixed, "mixed"), "bucket"), "members")
+        if members.isEmpty():
+            return label
+        # Texts without a class come first: the others resemble a leader that met them all.
+        order = Window.partitionBy("bucket").orderBy(F.col("own") != F.col("doc_id"), F.xxhash64("bucket", "doc_id"))
+        chosen = saved(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leading).drop("rank"), "leaders")
+        met = members.join(chosen.toDF("bucket", "leader", "led"), "bucket").where("own != led").select("doc_id", "leader")
+        more = saved(similar_pairs(docs, agreeing_pairs(texts, met), weights, similarity).select("a", "b"), "links")
         if not more.isEmpty():
-            links = links.unionByName(more).checkpoint()
             # The classes so far stand for their links, which takes fewer steps.
-            label = connected_components(label.select("own", "doc_id").toDF("a", "b").unionByName(more)).toDF("doc_id", "own").checkpoint()
-        waiting, leading = known.select("bucket", "doc_id").join(chosen, ["bucket", "doc_id"], "left_anti"), 8 * leading
+            joined = label.select("own", "doc_id").toDF("a", "b").unionByName(more)
+            label = saved(connected_components(joined).toDF("doc_id", "own"), "classes")
+        members = members.select("bucket", "doc_id").join(chosen, ["bucket", "doc_id"], "left_anti")
+        leading *= 8
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -250,37 +246,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Texts are compared by their words, ignoring letter case.  Texts without words (NULL, empty,
     blank) are alike only if they are exactly equal, NULL and empty counting as one.  Each
     ``doc_id`` gives one row: repeated ids join the classes of all their texts.  A NULL id is left
-    out.  Columns other than ``doc_id`` and ``text`` are ignored.
+    out.  An empty table gives an empty result.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     weights = word_weights(docs)
-    signed = signatures(docs, weights).checkpoint()
-    texts = (
-        signed.groupBy("text_key")
-        .agg(F.min(F.struct("doc_id", "bands", "marks")).alias("first"))
-        .select("text_key", "first.*")
-        .checkpoint()
-    )
-    copies = salted_left_join(
-        signed.select("text_key", F.col("doc_id").alias("a")), texts.select("text_key", F.col("doc_id").alias("b")),
-        "text_key", heavy_keys(signed, "text_key"), ["a"], how="inner",
-    ).select("a", "b")
-    members = bucket_members(texts)
-    met = salted_left_join(
-        members, first_leaders(members), "bucket", heavy_keys(members, "bucket"), ["doc_id"], how="inner"
-    ).checkpoint()
-    candidates = agreeing_pairs(texts, met.select("doc_id", F.explode("leaders").alias("leader"))).checkpoint()
-    # Each text is first compared with its most promising partner; what that has joined needs no further look.
-    best = candidates.groupBy("b").agg(F.max(F.struct("agreement", "a")).alias("best")).select("best.a", "b")
-    links = similar_pairs(docs, best, weights, similarity).select("a", "b").checkpoint()
-    label = connected_components(links).checkpoint()
-    rest = (
-        candidates.join(label.toDF("a", "a_label"), "a", "left").join(label.toDF("b", "b_label"), "b", "left")
-        .where("NOT a_label <=> b_label OR a_label IS NULL")
-        .join(best, ["a", "b"], "left_anti")
-    )
-    more = similar_pairs(docs, rest, weights, similarity).select("a", "b")
-    waiting = met.where("NOT array_contains(leaders, doc_id)").select("bucket", "doc_id")
-    links = settled_links(docs, texts, waiting, links.unionByName(more).checkpoint(), weights, similarity)
-    return connected_components(copies.unionByName(links)).toDF("doc_id", "class_id")
+    signed = saved(signatures(docs, weights), "signatures")
+    texts = saved(signed.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands", "marks")).alias("first")).select("text_key", "first.*"), "texts")
+    placed = saved(signed.select("doc_id", "text_key").join(texts.select("text_key", F.col("doc_id").alias("first")), "text_key").select("doc_id", "first"), "copies")
+    members = shared_buckets(texts)
+    leaders = saved(first_leaders(members), "leaders")
+    candidates = agreeing_pairs(texts, members.join(leaders, "bucket").select("doc_id", "leader"))
+    links = similar_pairs(docs, candidates, weights, similarity).select("a", "b")
+    # An id that stands for several texts links them.
+    several = placed.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("doc_id", "a")
+    links = saved(links.unionByName(placed.join(several, "doc_id").select("a", F.col("first").alias("b"))), "links")
+    waiting = members.select("bucket", "doc_id").join(leaders.toDF("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+    classes = settled_classes(docs, texts, waiting, links, weights, similarity)
+    return placed.join(classes.toDF("first", "own"), "first", "left").select("doc_id", F.coalesce("own", "first").alias("class_id")).distinct()
