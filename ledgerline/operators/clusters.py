@@ -20,6 +20,10 @@ from ledgerline.operators.skew import HOT_SHARE, heavy_keys, salted_left_join
 from ledgerline.session import shared_root
 
 
+#: In fewer links than this no node is large enough to burden one task.
+FEW_LINKS = 1_000_000
+
+
 def _join_smallest(links: DataFrame, hot: list) -> DataFrame:
     """Adds ``low``, the smallest ``far`` of each ``near``, to links ``near, far``."""
     smallest = links.groupBy("near").agg(F.min("far").alias("low"))
@@ -38,10 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.select(F.greatest(a, b).alias("far"), F.least(a, b).alias("near"), F.isnull(a).alias("_a"), F.isnull(b).alias("_b"))
     pairs = pairs.where("NOT _a AND NOT _b").select("near", "far").distinct().checkpoint()
     alone = pairs.where("near = far").select(F.col("near").alias("node"), F.col("near").alias("label"))
-    edges, before = pairs.where("near < far"), None
+    edges, before = pairs.where("near < far"), (pairs.count(), None)
     while True:
         # Hubs are the smaller ends: their list is bounded, see heavy_keys.
-        hubs = heavy_keys(edges, "near")
+        hubs = heavy_keys(edges, "near") if before[0] > FEW_LINKS else []
         both = edges.unionByName(edges.select(F.col("far").alias("near"), F.col("near").alias("far")))
         large = (
             _join_smallest(both, hubs)
@@ -58,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("near", "far"))).first()
+        state = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("near", "far"))).first())
         if state == before:
             break
         before = state
