@@ -7,9 +7,9 @@ their weighted Jaccard similarity.  Samples are banded: texts that agree on a wh
 candidates.  Candidates are verified with the exact weighted similarity of the whole texts.
 
 Exact copies are collapsed first.  Inside a bucket of many texts, members are compared with
-the one that meets most texts, not with each other.  Where that leaves members in
-different classes, further leaders follow, until every two members of a bucket are in one class or
-have been compared.  Verified links are closed to classes by connected components.
+the one that meets most texts, not with each other.  Where that leaves members in different classes,
+these are compared with each other if they share one of their rarest shingles, which similar texts
+always do.  Verified links are closed to classes by connected components.
 """
 
 from __future__ import annotations
@@ -147,22 +147,25 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket, doc_id, others``: the texts of every bucket that holds more than one, saved."""
+    """``bucket, doc_id, met``: the texts of every bucket that holds more than one, saved.
+
+    ``met`` counts how many others a text meets over all its buckets.
+    """
     members = texts.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "doc_id")
-    # Saved first, so that the joins below can split a large bucket while they run.
+    # Saved first, so that the join can split a large bucket while it runs.
     sizes = saved(members.groupBy("bucket").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0"), "bucket-sizes")
-    return saved(members.join(sizes, "bucket"), "buckets")
+    shared = members.join(sizes, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("others").alias("met"))
+    return saved(shared.select(F.explode("buckets").alias("bucket"), "doc_id", "met"), "buckets")
 
 
 def first_leaders(members: DataFrame) -> DataFrame:
-    """``bucket, leader``: the member of each bucket that meets most texts over all buckets.
+    """``bucket, leader``: the member of each bucket that meets most texts.
 
     An original meets more texts than its edited copies do, and one text leads in all buckets of
     its copies, so each of them is compared with it once.
     """
-    met = members.groupBy("doc_id").agg(F.sum("others").alias("met"))
-    order = F.struct("met", F.xxhash64("doc_id"), "doc_id")
-    return members.join(met, "doc_id").groupBy("bucket").agg(F.max(order).alias("first")).select("bucket", F.col("first.doc_id").alias("leader"))
+    first = F.max(F.struct("met", F.xxhash64("doc_id"), "doc_id")).alias("first")
+    return members.groupBy("bucket").agg(first).select("bucket", F.col("first.doc_id").alias("leader"))
 
 
 def agreeing_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -213,31 +216,61 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, simila
     )
 
 
+def shingle_parts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``doc_id, shingle, part``: the distinct shingles of every text with their share of its weight."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 256):
+                batch = whole.slice(start, 256)
+                lengths = batch["words"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                words = batch["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                text, shingles, weight = weighted_shingles(words, lengths, shared.value)
+                part = weight / np.bincount(text, weight, len(lengths))[text]
+                ids = batch["doc_id"].to_numpy(zero_copy_only=False)[text]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingles.view(np.int64)), pa.array(part)], names=["doc_id", "shingle", "part"])
+
+    return docs.select("doc_id", padded_word_hashes(F.col("text")).alias("words")).mapInArrow(parts, "doc_id bigint, shingle bigint, part double")
+
+
+def rare_partners(docs: DataFrame, waiting: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """``doc_id, leader``: the texts of different classes that share one of their rarest shingles.
+
+    ``waiting`` holds ``doc_id, own``.  At most ``1 - similarity`` of a text's weight can be missing in a similar
+    one.  If both list their shingles from the rarest on, the first one they share therefore comes before more than
+    that has passed in either.  Edited copies of one text have few rare shingles in common, unless one stems
+    from the other, so this finds their partners without comparing each two.
+    """
+    parts = saved(shingle_parts(docs.join(waiting, "doc_id", "left_semi"), weights), "shingles")
+    # A shingle that only one text has takes up weight but finds nobody.
+    counts = saved(parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle-counts")
+    listed = parts.join(counts, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    rarest = Window.partitionBy("doc_id").orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    passed = F.sum("part").over(rarest) - F.col("part")
+    rare = listed.withColumn("passed", passed).where((F.col("passed") <= 1 - similarity + 1e-6) & (F.col("n") > 1)).select("doc_id", "shingle")
+    rare = saved(rare.join(waiting, "doc_id"), "rare-shingles")
+    mixed = rare.groupBy("shingle").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first != last")
+    mixed = saved(mixed.select("shingle", "first"), "mixed-shingles")
+    # Of two classes at least one is not the first, so its texts look for all others.
+    seeking = rare.join(mixed, "shingle").where("own != first").select("shingle", "doc_id", "own")
+    found = rare.join(mixed, "shingle").select("shingle", F.col("doc_id").alias("leader"), F.col("own").alias("led"))
+    return seeking.join(found, "shingle").where("own != led").select("doc_id", "leader")
+
+
 def settled_classes(docs: DataFrame, texts: DataFrame, members: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """``doc_id, own``: the class of each linked text, after further leaders have settled every bucket.
+    """``doc_id, own``: the class of each linked text, after texts that differ from their leaders have met each other.
 
-    ``members`` holds ``bucket, doc_id`` and ``links`` the pairs found so far.  A leader is compared with all members of
-    other classes and then leaves, so no pair is passed over.
+    ``members`` holds ``bucket, doc_id`` and ``links`` the pairs found so far.
     """
-    # Many leaders at once: small buckets are settled in one round, and large ones in few.
-    leading, label = 16, saved(connected_components(links).toDF("doc_id", "own"), "classes")
-    while True:
-        known = saved(members.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own")), "members")
-        mixed = known.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
-        members = saved(known.join(saved(mixed, "mixed"), "bucket"), "members")
-        if members.isEmpty():
-            return label
-        # Texts without a class come first: the others resemble a leader that met them all.
-        order = Window.partitionBy("bucket").orderBy(F.col("own") != F.col("doc_id"), F.xxhash64("bucket", "doc_id"))
-        chosen = saved(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leading).drop("rank"), "leaders")
-        met = members.join(chosen.toDF("bucket", "leader", "led"), "bucket").where("own != led").select("doc_id", "leader")
-        more = saved(similar_pairs(docs, agreeing_pairs(texts, met), weights, similarity).select("a", "b"), "links")
-        if not more.isEmpty():
-            # The classes so far stand for their links, which takes fewer steps.
-            joined = label.select("own", "doc_id").toDF("a", "b").unionByName(more)
-            label = saved(connected_components(joined).toDF("doc_id", "own"), "classes")
-        members = members.select("bucket", "doc_id").join(chosen, ["bucket", "doc_id"], "left_anti")
-        leading *= 8
+    label = saved(connected_components(links).toDF("doc_id", "own"), "classes")
+    known = saved(members.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own")), "members")
+    mixed = known.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
+    waiting = saved(known.join(saved(mixed, "mixed"), "bucket").select("doc_id", "own").distinct(), "waiting")
+    partners = agreeing_pairs(texts, rare_partners(docs, waiting, weights, similarity))
+    more = saved(similar_pairs(docs, partners, weights, similarity).select("a", "b"), "links")
+    # The classes so far stand for their links, which takes fewer steps.
+    return connected_components(label.select("own", "doc_id").toDF("a", "b").unionByName(more)).toDF("doc_id", "own")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -260,6 +293,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # An id that stands for several texts links them.
     several = placed.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("doc_id", "a")
     links = saved(links.unionByName(placed.join(several, "doc_id").select("a", F.col("first").alias("b"))), "links")
-    waiting = members.select("bucket", "doc_id").join(leaders.toDF("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+    waiting = members.join(leaders.toDF("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
     classes = settled_classes(docs, texts, waiting, links, weights, similarity)
     return placed.join(classes.toDF("first", "own"), "first", "left").select("doc_id", F.coalesce("own", "first").alias("class_id")).distinct()

@@ -325,9 +325,9 @@ def test_edited_passages_are_paired(spark):
     texts[7] = " ".join(edited) + " " + texts[7]
     texts |= {30: texts[4], 31: None, 32: ""}
     texts[40], texts[41] = (" ".join([*made_words(80, seed), *["again"] * 70]) for seed in (90, 91))
-    found = {(r["a"], r["b"]): r for r in near_passages.near_passages(documents(spark, texts)).collect()}
+    found = {(r["doc_id"], r["other_doc_id"]): r for r in near_passages.near_passages(documents(spark, texts)).collect()}
     assert set(found) == {(2, 7), (4, 30), (40, 41)}
-    assert found[2, 7]["a_start"] >= 145 and found[2, 7]["similarity"] >= 0.8 and found[4, 30]["similarity"] == 1
+    assert found[2, 7]["start"] >= 145 and found[2, 7]["similarity"] >= 0.8 and found[4, 30]["similarity"] == 1
 
 
 def test_labeller_finds_articles_of_held_out_pages():
