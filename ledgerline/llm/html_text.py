@@ -15,6 +15,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,6 @@ from ledgerline.llm.lstm import SequenceLabeller
 
 PATH_FEATURES, WORD_FEATURES = 128, 32
 TRAINING_PAGES = 700
-_DEPTH = 12
 _PAGES_AT_ONCE = 256
 
 _INLINE = frozenset(
@@ -41,10 +41,23 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """Blocks in page order: tag path with class names, text, and the share of it inside links."""
-    found: list[tuple[tuple[str, ...], str, float]] = []
-    stack: list[tuple[str, str]] = []
+@functools.lru_cache(maxsize=100_000)
+def _bucket(word: str, buckets: int) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % buckets
+
+
+@functools.lru_cache(maxsize=20_000)
+def _tag_bits(tag: str, names: str) -> int:
+    """The words of a tag and its names as bits, one for each of ``PATH_FEATURES`` buckets."""
+    words = re.findall(r"[A-Za-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{tag} {names}"))
+    return functools.reduce(lambda bits, w: bits | 1 << _bucket(w.lower(), PATH_FEATURES), words, 0)
+
+
+def blocks(page: str) -> list[tuple[int, str, float]]:
+    """Blocks in page order: bits of the whole tag path, text, and the share of it inside links."""
+    found: list[tuple[int, str, float]] = []
+    stack: list[tuple[str, int]] = []  # open tags with the bits of their path
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
     linked = in_link = at = 0
 
@@ -52,8 +65,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = tuple(f"{tag} {names}" for tag, names in stack[-_DEPTH:])
-            found.append((path, text, min(1.0, linked / len(text))))
+            tag, bits = stack[-1] if stack else ("", 0)
+            found.append((bits | 1 << _bucket("last:" + tag, PATH_FEATURES), text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -77,36 +90,25 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                 at = end.end() if end else len(page) if tag in ("script", "style") else at
             continue
         flush()
-        if m[1] or tag in _CLOSES_ITSELF:
-            for k in range(len(stack) - 1, max(-1, len(stack) - 1 - (64 if m[1] else 1)), -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+        if is_open[tag] and (m[1] or tag in _CLOSES_ITSELF and stack[-1][0] == tag):
+            closed = ""
+            while closed != tag:
+                closed, _ = stack.pop()
+                is_open[closed] -= 1
         if not m[1] and tag not in _EMPTY:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
-            stack.append((tag, names))
+            stack.append((tag, _tag_bits(tag, names) | (stack[-1][1] if stack else 0)))
+            is_open[tag] += 1
     parts.append(page[at:])
     flush()
     return found
 
 
-@functools.lru_cache(maxsize=100_000)
-def _bucket(word: str, buckets: int) -> int:
-    return zlib.crc32(word.encode("utf-8", "replace")) % buckets
-
-
-@functools.lru_cache(maxsize=20_000)
-def _path_buckets(path: tuple[str, ...]) -> list[int]:
-    names = {w.lower() for step in path for w in re.findall(r"[A-Za-z]+|[0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", step))}
-    last = path[-1].split(" ")[0] if path else ""
-    return [_bucket(w, PATH_FEATURES) for w in names | {"last:" + last}]
-
-
-def block_features(page: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+def block_features(page: list[tuple[int, str, float]]) -> np.ndarray:
     """One row per block: tag path, words, and a few measures of form."""
     x = np.zeros((len(page), PATH_FEATURES + WORD_FEATURES + 6), np.float32)
     for row, (path, text, linked) in zip(x, page, strict=True):
-        row[_path_buckets(path)] = 1
+        row[:PATH_FEATURES] = np.unpackbits(np.frombuffer(path.to_bytes(PATH_FEATURES // 8, "little"), np.uint8), bitorder="little")
         words = text.lower().split(" ")
         places = np.fromiter((_bucket(w, WORD_FEATURES) for w in words), np.int64, len(words))
         row[PATH_FEATURES:-6] = np.bincount(places, minlength=WORD_FEATURES) / len(words)

@@ -367,3 +367,23 @@ def test_empty_tables_give_empty_results(spark, name):
 def test_repeated_rows_and_missing_ids_do_not_crash(spark, name):
     rows = [*ODD.items(), *ODD.items(), (None, None), (None, "text without an id")]
     OPERATORS[name](documents(spark, rows)).collect()
+
+
+def test_nesting_hides_no_part_of_a_page(spark):
+    prose = " ".join(f"{' '.join(made_words(14, i)).capitalize()}." for i in range(3))
+    deep, closed = "<div>" * 80, "</div>" * 80
+    page = (
+        f"<html><body><article><p>{prose}</p><p>{prose}</p></article>"
+        f"<footer>{deep}<p>&copy; all rights reserved by somebody</p>{closed}</footer>"
+        f"<section class='comments'>{deep}<p class='comment'>{prose}</p>{closed}</section></body></html>"
+    )
+    pages = spark.createDataFrame([(1, "u", page), (2, "u", "<div>" * 30_000 + "x" + "</p>" * 30_000)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()}[1] == f"{prose}\n\n{prose}"
+
+
+@pytest.mark.parametrize("length", [20, 257, 400, 5000])
+def test_long_secrets_are_found_whole(spark, length):
+    rng = random.Random(length)
+    secret = "".join(rng.choice("ABCDEFGHJKMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz0123456789") for _ in range(length))  # made up
+    found = pii.redact(documents(spark, {1: f"the token = '{secret}' is here"})).first()["text"]
+    assert found == "the token = '[SECRET]' is here"
