@@ -21,6 +21,7 @@ from ledgerline.functions.keys import numeric_key, sponsored_merchant_text
 from ledgerline.functions.names import loose_name
 from ledgerline.operators.filters import filter_sources
 from ledgerline.sources.tables import scan_period
+from ledgerline.operators.statement import order_result
 
 # Numeric columns of the fact that identify rather than measure; never summed.
 NOT_MEASURES = ("period", "mcc", "document_number", "document_type")
@@ -30,13 +31,14 @@ PROFILE_VALUE = "decimal(38,8)"
 
 @dataclass(frozen=True)
 class ProfileOptions:
-    """Month (None for all), sources to leave out (NULL source kept), materiality, merchants (none: all)."""
+    """Month (None for all), sources to leave out (NULL source kept), materiality, merchants (none: all), sorting."""
 
     period: int | None = 202608
     excluded_sources: tuple[str, ...] = ("SUB",)
     min_abs: float = 0
     sponsored_key: bool = False
     merchants: tuple[int, ...] = ()
+    ordered: bool = False
 
 
 def discover_measures(df: DataFrame, exclude: Sequence[str] = NOT_MEASURES) -> list[str]:
@@ -209,9 +211,10 @@ def long_totals(
 def profile(
     fact: DataFrame, measures: Sequence[str], options: ProfileOptions = ProfileOptions()
 ) -> DataFrame:
-    """Long per-merchant totals: ``period, merchant, measure, value``."""
+    """Long per-merchant totals: ``period, merchant, measure, value``; with ``ordered`` sorted by the first three."""
     rows = profile_rows(fact, options)
-    return long_totals(rows, ["period", "merchant"], measures, options.min_abs)
+    totals = long_totals(rows, ["period", "merchant"], measures, options.min_abs)
+    return order_result(totals, ["period", "merchant", "measure"], options.ordered)
 
 
 def first_n_groups(rows: DataFrame, n: int, keys: Sequence[str] = ("merchant", "period")) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import numeric_key
-from ledgerline.operators.skew import heavy_keys, salted_left_join
+from ledgerline.operators.skew import heavy_keys_of, salted_left_join
 
 SUB_SEGMENT = "10.SUB"
 NO_GROUP = "-"
@@ -127,11 +127,12 @@ def assign_segment(fact: DataFrame, segments: DataFrame, dim_source: str = "N")
     keyed = fact.withColumns({"code_key": numeric_key("merchant_code"), "tax_key": numeric_key("tax_id")})
     salt = ["period", "merchant_code", "tax_id", "loaded_at"]
     salt = [c for c in salt if c in fact.columns]
+    hot_codes, hot_taxes = heavy_keys_of(keyed, ["code_key", "tax_key"])
     return attach_segments(
         keyed,
         by_code,
         by_tax,
         spread_nulls=salt or None,
-        hot_codes=heavy_keys(keyed, "code_key"),
-        hot_taxes=heavy_keys(keyed, "tax_key"),
+        hot_codes=hot_codes,
+        hot_taxes=hot_taxes,
     )

@@ -21,12 +21,26 @@ HOT_SHARE = 0.01
 SALTS = 32
 
 
+def heavy_keys_of(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> list[list]:
+    """For each of ``keys`` its non-NULL values in more than ``share`` of the rows, at most ``1 / share`` each.
+
+    All keys, which must be of one type, are counted in one pass.  As few values can hold that much, the
+    largest counts contain them all.
+    """
+    kind = df.schema[keys[0]].dataType
+    # Number -1 counts all rows, so it comes first.
+    numbered = [F.struct(F.lit(i).alias("which"), F.col(k).alias("value")) for i, k in enumerate(keys)]
+    every = F.struct(F.lit(-1).alias("which"), F.lit(None).cast(kind).alias("value"))
+    seen = df.select(F.explode(F.array(every, *numbered)).alias("key")).where("key.which < 0 OR key.value IS NOT NULL")
+    counts = seen.groupBy("key.which", "key.value").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.orderBy(F.desc("n"), "which").limit(1 + int(len(keys) / share)).collect()
+    limit = max(1, int(largest[0].n * share)) if largest else 1
+    return [[r.value for r in largest if r.which == i and r.n > limit] for i in range(len(keys))]
+
+
 def heavy_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Non-NULL keys holding more than ``share`` of the rows; at most ``1 / share`` values."""
-    total = df.count()
-    limit = max(1, int(total * share))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > limit).select(key).collect()]
+    """The values of one key as ``heavy_keys_of`` finds them."""
+    return heavy_keys_of(df, [key], share)[0]
 
 
 def salted_left_join(

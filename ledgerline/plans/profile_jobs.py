@@ -44,27 +44,32 @@ def profile_all_measures(
     period: int | None = 202608,
     excluded_sources: Sequence[str] = ("SUB",),
     min_abs: float = 0,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Long per-merchant totals of every numeric measure of one month (all when None)."""
+    """Long per-merchant totals of every numeric measure of one month (all when None), sorted on request."""
     fact = read_fact(spark, base)
-    options = P.ProfileOptions(period=period, excluded_sources=tuple(excluded_sources), min_abs=min_abs)
+    options = P.ProfileOptions(period=period, excluded_sources=tuple(excluded_sources), min_abs=min_abs, ordered=ordered)
     return P.profile(fact, P.discover_measures(fact), options)
 
 
 def profile_for_merchants(
-    spark: SparkSession, base: str, merchants: Sequence[int] | None = COMPARED_MERCHANTS, period: int | None = 202608
+    spark: SparkSession,
+    base: str,
+    merchants: Sequence[int] | None = COMPARED_MERCHANTS,
+    period: int | None = 202608,
+    ordered: bool = False,
 ) -> DataFrame:
     """Long totals of every numeric measure for the listed merchants (all when the list is empty or None).
 
     Codes are compared as numbers, so padded codes belong to their merchant.
     """
     fact = read_fact(spark, base)
-    options = P.ProfileOptions(period=period, merchants=tuple(merchants or ()))
+    options = P.ProfileOptions(period=period, merchants=tuple(merchants or ()), ordered=ordered)
     return P.profile(fact, P.discover_measures(fact), options)
 
 
 def profile_selected_measures(
-    spark: SparkSession, base: str, requested: Sequence[str] = DEFAULT_REQUEST, period: int | None = 202608
+    spark: SparkSession, base: str, requested: Sequence[str] = DEFAULT_REQUEST, period: int | None = 202608, ordered: bool = False
 ) -> DataFrame:
     """Long per-merchant totals for loosely named measures; fails when none resolves.
 
@@ -77,7 +82,7 @@ def profile_selected_measures(
     if unresolved:
         LOG.warning("requested measures not profiled: %s", ", ".join(f"{n} ({why})" for n, why in unresolved))
     measures = P.resolve_measures(fact, requested)
-    return P.profile(fact, measures, P.ProfileOptions(period=period))
+    return P.profile(fact, measures, P.ProfileOptions(period=period, ordered=ordered))
 
 
 def resolve_measures_report(

@@ -30,9 +30,13 @@ def reconcile(
     case_insensitive: bool = False,
     merchant_grain: bool = True,
     zero_fill: bool = True,
+    source: str | None = None,
+    merchant: int | None = None,
 ) -> DataFrame:
     """Differences per period, source, merchant and measure between the two systems.
 
+    ``source`` and ``merchant`` keep only the rows of one source or merchant on both sides.
+
     A migrated measure without a legacy column is compared against 0 when
     ``zero_fill`` is set (so all of it shows as a difference), or left out.
     """
@@ -49,12 +53,15 @@ def reconcile(
         rkeys["merchant"] = numeric_key("merchant_code")
     ltot = R.side_totals(left, lkeys, {p.measure: p.left_name for p in pairs})
     rtot = R.side_totals(right, rkeys, {p.measure: p.right_name for p in pairs})
-    return R.diff_measures(ltot, rtot, list(lkeys), measures, tolerance)
+    wanted = {"source": source} | ({"merchant": merchant} if merchant_grain else {})
+    return R.diff_measures(_only(ltot, wanted), _only(rtot, wanted), list(lkeys), measures, tolerance)
 
 
-def reconcile_merchants(spark: SparkSession, base: str, period: int | None = 202608) -> DataFrame:
-    """Merchant-level differences for one month; empty means the copies agree."""
-    return reconcile(spark, base, period)
+def reconcile_merchants(
+    spark: SparkSession, base: str, period: int | None = 202608, source: str | None = None, merchant: int | None = None
+) -> DataFrame:
+    """Merchant-level differences for one month, of all or one source and merchant; empty means the copies agree."""
+    return reconcile(spark, base, period, source=source, merchant=merchant)
 
 
 def explain_merchant_differences(spark: SparkSession, base: str, period: int | None = 202608) -> DataFrame:
@@ -140,6 +147,14 @@ def terminal_key_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return counts.where(F.col("rows") >= 2)
 
 
+def _only(df: DataFrame, wanted: dict) -> DataFrame:
+    """The rows that have every given value; None leaves a column open."""
+    for name, value in wanted.items():
+        if value is not None:
+            df = df.where(F.col(name) == value)
+    return df
+
+
 def _side_by_side(spark: SparkSession, base: str, with_terminal: bool) -> DataFrame:
     left, right, pairs = _sides(spark, base)
     measures = [p.measure for p in pairs]
@@ -154,9 +169,12 @@ def _side_by_side(spark: SparkSession, base: str, with_terminal: bool) -> DataFr
     return R.side_by_side(ltot, rtot, list(lkeys), measures)
 
 
-def compare_source_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Both systems' measure totals per period and source, stacked with a ``side`` column."""
-    return _side_by_side(spark, base, with_terminal=False)
+def compare_source_totals(spark: SparkSession, base: str, period: int | None = None, source: str | None = None) -> DataFrame:
+    """Both systems' measure totals per period and source, stacked with a ``side`` column.
+
+    ``period`` and ``source`` keep only their rows.
+    """
+    return _only(_side_by_side(spark, base, with_terminal=False), {"period": period, "source": source})
 
 
 def compare_terminal_totals(
@@ -171,9 +189,5 @@ def compare_terminal_totals(
 
     Each value given keeps only its rows, for looking at one terminal, merchant or month.
     """
-    out = _side_by_side(spark, base, with_terminal=True)
     wanted = {"period": period, "source": source, "merchant": merchant, "terminal": terminal}
-    for name, value in wanted.items():
-        if value is not None:
-            out = out.where(F.col(name) == value)
-    return out
+    return _only(_side_by_side(spark, base, with_terminal=True), wanted)
