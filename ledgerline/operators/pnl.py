@@ -187,6 +187,12 @@ def subtotal_check(statement: DataFrame, lines: Sequence[Line]) -> DataFrame:
     )
 
 
+def section_total(lines: Sequence[Line], options: StatementOptions, *sections: str) -> Column:
+    """The amount of one fact row, with its product keys, that counts below any of the ``sections``."""
+    below = [t for line in lines if line.code.startswith(tuple(s + "." for s in sections)) for t in line.terms]
+    return F.expr(terms_sql(below, options))
+
+
 def merchant_statement(
     fact: DataFrame, segments: DataFrame, lines: Sequence[Line], options: StatementOptions = StatementOptions()
 ) -> DataFrame:
@@ -195,12 +201,8 @@ def merchant_statement(
     The facilitator's rows belong to its sub-merchants.  Sections are added up on each row, so a
     merchant carries nine sums through the shuffle instead of one per line.
     """
-    def total(*prefixes: str) -> Column:
-        below = [t for line in lines if line.code.startswith(tuple(p + "." for p in prefixes)) for t in line.terms]
-        return F.expr(terms_sql(below, options))
-
-    measures = {line_column(code): total(code) for code in SECTIONS}
-    measures |= {"operating": total("4"), "assigned": total("5"), "affiliation": F.lit(0.0)}
+    measures = {line_column(code): section_total(lines, options, code) for code in SECTIONS}
+    measures |= {"operating": section_total(lines, options, "4"), "assigned": section_total(lines, options, "5"), "affiliation": F.lit(0.0)}
     grain = ["period", "source", "code_key", "segment", "economic_group"]
     sums = guarded_sums(with_product_keys(fact), segments, measures, options, grain, credit_sponsored=True)
     return margin_columns(sums, ["operating"], ["assigned"]).select(

@@ -11,6 +11,8 @@ from ledgerline.plans import (
     full_statement_sql,
     lines_jobs,
     lines_sql,
+    merchant_change_jobs,
+    merchant_change_sql,
     monitor_jobs,
     monitor_sql,
     profile_jobs,
@@ -92,6 +94,8 @@ CASES = {
     "export_profile": (table_jobs.export_profile, table_sql.EXPORT_PROFILE_SQL),
     "upsert_monthly_profile": (table_jobs.upsert_monthly_profile, table_sql.UPSERT_MONTHLY_PROFILE_SQL),
     "incremental_margin_refresh": (table_jobs.incremental_margin_refresh, table_sql.INCREMENTAL_MARGIN_REFRESH_SQL),
+    "unusual_merchant_months": (merchant_change_jobs.unusual_merchant_months, merchant_change_sql.UNUSUAL_MERCHANT_MONTHS_SQL),
+    "margin_change_causes": (merchant_change_jobs.margin_change_causes, merchant_change_sql.MARGIN_CHANGE_CAUSES_SQL),
 }
 ORDERED = {"scheme_fee_report", "scheme_fee_report_gross_up"}
 # The odd tables are small; the slow table jobs run on the sample tables only.
