@@ -1,4 +1,4 @@
-"""How merchants change: months that depart from their own history, and the causes of a changed margin."""
+"""How merchants change: unusual months, the causes of a changed margin, and what new merchants pay back."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions.keys import is_valid_month, month_index, numeric_key, sponsored_merchant_text
 from ledgerline.operators.chart import StatementOptions
 from ledgerline.operators.lines_chart import Line
-from ledgerline.operators.pnl import section_total, with_product_keys
+from ledgerline.operators.pnl import affiliation_total, section_total, with_product_keys
 from ledgerline.operators.statement import guarded_sums
 
 REVENUES, COSTS = ("1.1", "2.1", "3.1"), ("1.2", "2.2", "3.2")
+#: Subtotals and lines of the statement that hold the cost of acquiring merchants.
+ACQUISITION = ("3.2.5", "3.2.8", "3.2.9")
 CAUSES = ("won", "lost", "volume_effect", "mix_effect", "price_effect", "other_effect")
 
 
@@ -92,3 +94,36 @@ def margin_change_causes(fact: DataFrame, segments: DataFrame, lines: Sequence[L
         "mix_effect": F.expr("at_old_price - growth * kept_before"),
         "price_effect": F.expr("kept_after - at_old_price"),
     }).select("source", "segment", *[F.col(c).cast("double").alias(c) for c in ("margin_before", "margin_after", "change", *CAUSES)])
+
+
+def cohort_payback(fact: DataFrame, lines: Sequence[Line]) -> DataFrame:
+    """Merchants by the month they joined: how many are active at each age, and whether margin has covered their acquisition.
+
+    A merchant joins with its first month of rows.  Every cohort runs to the latest month of the data; months in which none
+    of its merchants has rows count 0.  The fact is added up to merchant months and then to cohorts, which are few.
+    """
+    options = StatementOptions()
+    margin = _gross(lines) - section_total(lines, options, "4") + affiliation_total(lines, options)
+    rows = with_product_keys(fact.where(is_valid_month())).select(
+        "period", numeric_key(sponsored_merchant_text()).alias("merchant"),
+        section_total(lines, options, *ACQUISITION).alias("cost"), margin.alias("margin"),
+    )
+    months = rows.where("merchant IS NOT NULL").groupBy("merchant", "period").agg(F.sum("cost").alias("cost"), F.sum("margin").alias("margin"))
+    months = months.withColumn("cohort", F.min("period").over(Window.partitionBy("merchant")))
+    cohorts = months.groupBy("cohort", "period").agg(F.count(F.lit(1)).alias("active"), F.sum("cost").alias("cost"), F.sum("margin").alias("margin"))
+    # One row per pair of months from here on.  Each row also stands for the months without rows that follow it.
+    month, by_age = month_index("period"), Window.partitionBy("cohort").orderBy("period")
+    cohorts = cohorts.withColumn("last", F.max(month).over(Window.partitionBy()))
+    until = F.coalesce(F.lead(month).over(by_age) - 1, F.col("last"))
+    ages = cohorts.withColumns({"start": month - month_index("cohort"), "until": until - month_index("cohort")})
+    ages = ages.select("cohort", "active", "cost", "margin", "start", F.explode(F.sequence("start", "until")).alias("age"))
+
+    def here(column: str) -> Column:
+        return F.when(F.col("age") == F.col("start"), F.col(column)).otherwise(0)
+
+    so_far = Window.partitionBy("cohort").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ages.select(
+        "cohort", "age", F.first("active").over(so_far).alias("merchants"), here("active").cast("bigint").alias("active"),
+        here("cost").cast("double").alias("affiliation_cost"), here("margin").cast("double").alias("margin"),
+        F.sum(here("cost")).over(so_far).alias("cumulative_cost"), F.sum(here("margin")).over(so_far).alias("cumulative_margin"),
+    ).withColumn("paid_back", F.round("cumulative_margin", 2) >= F.round("cumulative_cost", 2))

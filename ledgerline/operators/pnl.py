@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.guards import add_all_sql, quote
-from ledgerline.functions.keys import is_late_load, is_valid_month, raw_product_key, repaired_product_key
+from ledgerline.functions.keys import is_late_load, is_valid_month, month_index, raw_product_key, repaired_product_key
 from ledgerline.operators.chart import StatementOptions, gross_up_factor
 from ledgerline.operators.lines_chart import Line, Term, children, code_order, line_column, subtotal_codes
 from ledgerline.operators.statement import (
@@ -66,8 +66,12 @@ def terms_sql(terms: Sequence[Term], options: StatementOptions) -> str:
 def line_measures(lines: Sequence[Line], options: StatementOptions) -> dict[str, Column]:
     """Row-level value of every line, and of the affiliation costs among them."""
     measures = {line.column: F.expr(terms_sql(line.terms, options)) for line in lines}
-    affiliation = [t for line in lines for t in line.terms if t.switch == "AFFILIATION"]
-    return {**measures, "affiliation": F.expr(terms_sql(affiliation, options))}
+    return {**measures, "affiliation": affiliation_total(lines, options)}
+
+
+def affiliation_total(lines: Sequence[Line], options: StatementOptions) -> Column:
+    """The affiliation costs of one fact row, with its product keys."""
+    return F.expr(terms_sql([t for line in lines for t in line.terms if t.switch == "AFFILIATION"], options))
 
 
 def with_product_keys(fact: DataFrame) -> DataFrame:
@@ -188,8 +192,8 @@ def subtotal_check(statement: DataFrame, lines: Sequence[Line]) -> DataFrame:
 
 
 def section_total(lines: Sequence[Line], options: StatementOptions, *sections: str) -> Column:
-    """The amount of one fact row, with its product keys, that counts below any of the ``sections``."""
-    below = [t for line in lines if line.code.startswith(tuple(s + "." for s in sections)) for t in line.terms]
+    """The amount of one fact row, with its product keys, that counts on or below any of the ``sections``."""
+    below = [t for line in lines if f"{line.code}.".startswith(tuple(s + "." for s in sections)) for t in line.terms]
     return F.expr(terms_sql(below, options))
 
 
@@ -212,6 +216,13 @@ def merchant_statement(
     )
 
 
+def item_amounts(sums: DataFrame, lines: Sequence[Line], keys: Sequence[str]) -> DataFrame:
+    """Line sums as one row per key and shown item: ``item, amount``."""
+    records = ", ".join(f"named_struct('item', '{item}', 'amount', double({column}))"
+                        for item, column in shown_items(lines).items())
+    return with_subtotals_and_margins(sums, lines).selectExpr(*keys, f"inline(array({records}))")
+
+
 def restatement(fact: DataFrame, lines: Sequence[Line]) -> DataFrame:
     """Every item of the statement per month with late loads: as closed, and what the late rows add."""
     measures = line_measures(lines, StatementOptions())
@@ -219,11 +230,29 @@ def restatement(fact: DataFrame, lines: Sequence[Line]) -> DataFrame:
     rows = with_product_keys(fact.where(is_valid_month()))
     sums = rows.select("period", late.alias("late"), *[value.alias(name) for name, value in measures.items()])
     sums = sums.groupBy("period", "late").agg(*[F.expr(f"sum({name}) AS {name}") for name in measures])
-    records = ", ".join(f"named_struct('item', '{item}', 'amount', double({column}))"
-                        for item, column in shown_items(lines).items())
-    items = with_subtotals_and_margins(sums, lines).selectExpr("period", "late", f"inline(array({records}))")
+    items = item_amounts(sums, lines, ["period", "late"])
     return items.groupBy("period", "item").agg(
         F.sum(F.when(~F.col("late"), F.col("amount")).otherwise(0.0)).alias("closed_amount"),
         F.sum(F.when(F.col("late"), F.col("amount")).otherwise(0.0)).alias("late_amount"),
         F.max("late").alias("restated"),
     ).where("restated").drop("restated")
+
+
+def year_to_date(fact: DataFrame, segments: DataFrame, lines: Sequence[Line], period: int) -> DataFrame:
+    """Every item of one month's statement per source and segment, beside the months and years it is read against.
+
+    The fact is read once, from January of the year before; every month counts under its own rules.
+    A group with rows anywhere in that range has all items, with 0 for months without rows.
+    """
+    year, month = divmod(period, 100)
+    options = StatementOptions(lo=(year - 1) * 100 + 1, hi=period)
+    rows = with_product_keys(fact.where(is_valid_month()))
+    items = item_amounts(guarded_sums(rows, segments, line_measures(lines, options), options), lines, REPORT_GRAIN)
+    ago = F.lit(year * 12 + month - 1) - month_index("period")
+    spans = {
+        "month": (0, 0), "previous_month": (1, 1), "month_last_year": (12, 12),
+        "year_to_date": (0, month - 1), "year_to_date_last_year": (12, month + 11), "last_12_months": (0, 11),
+    }
+    return items.groupBy("source", "segment", "item").agg(
+        *[F.sum(F.when(ago.between(*span), F.col("amount")).otherwise(0.0)).alias(name) for name, span in spans.items()]
+    )

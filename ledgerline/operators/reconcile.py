@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +166,19 @@ def diff_measures(
     return out.where(F.abs(F.col("difference")) > F.lit(tolerance))
 
 
+def differing_totals(left: DataFrame, right: DataFrame, key: str, pairs: Sequence[MeasurePair], tolerance: float = 0.01) -> DataFrame:
+    """The ``key`` and ``measure`` whose totals differ between the sides; a NULL key is a group, a missing side counts 0."""
+    names = [(p.measure, f"v_{i}") for i, p in enumerate(pairs)]
+    sides = [
+        side_totals(df, {key: F.col(key)}, columns).selectExpr(*long_rows([key], names, ("measure", "value"))).withColumn("sign", F.lit(sign))
+        for df, columns, sign in (
+            (left, {p.measure: p.left_name for p in pairs}, 1), (right, {p.measure: p.right_name for p in pairs}, -1),
+        )
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy(key, "measure").agg(F.sum(F.col("value") * F.col("sign")).alias("difference"))
+    return both.where(F.abs("difference") > F.lit(tolerance))
+
+
 def explain_differences(
     found: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], detail: str, measures: Sequence[str]
 ) -> DataFrame:
@@ -173,8 +188,15 @@ def explain_differences(
     side only looks at that side; its NULL keys mean the rows with that NULL.
     """
     pairs = [(m, f"v_{i}") for i, m in enumerate(measures)]
+    differing = found.select(*keys).distinct().alias("d")
+
+    def concerned(totals: DataFrame) -> DataFrame:
+        """Only groups with a difference are worth expanding to their measures."""
+        same = reduce(and_, [F.col(f"d.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys])
+        return totals.alias("w").join(differing, same, "left_semi")
+
     sides = [
-        totals.selectExpr(*long_rows([*keys, detail], pairs, ("measure", "value"))).withColumn("side", F.lit(side))
+        concerned(totals).selectExpr(*long_rows([*keys, detail], pairs, ("measure", "value"))).withColumn("side", F.lit(side))
         for side, totals in (("LEFT_ONLY", left), ("RIGHT_ONLY", right))
     ]
     rows = sides[0].unionByName(sides[1]).alias("t")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import coverage, pnl, quality
+from ledgerline.operators import accruals, coverage, pnl, quality
 from ledgerline.operators.chart import StatementOptions
 from ledgerline.operators.lines_chart import chart_lines
 from ledgerline.operators.statement import REPORT_GRAIN, guarded_sums, order_result
@@ -55,6 +57,16 @@ def statement_restatement(spark: SparkSession, base: str) -> DataFrame:
     return pnl.restatement(read_fact(spark, base), chart_lines(read_chart(spark, base)))
 
 
+def statement_year_to_date(spark: SparkSession, base: str, period: int = 202608) -> DataFrame:
+    """The management statement: a month's items with year to date, last twelve months and last year's figures."""
+    return pnl.year_to_date(read_fact(spark, base), read_segments(spark, base), chart_lines(read_chart(spark, base)), period)
+
+
+def late_load_accrual(spark: SparkSession, base: str, before: datetime = datetime(2026, 10, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """What each month's revenue and cost still lack at an instant, judged by how earlier months filled up."""
+    return accruals.late_load_accrual(read_fact(spark, base), chart_lines(read_chart(spark, base)), before)
+
+
 def close_month(spark: SparkSession, base: str, period: int = 202608, target: str | None = None) -> DataFrame:
     """Write one month's full statement to the table at ``target`` and report what to check in it.
 

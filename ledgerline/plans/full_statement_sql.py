@@ -72,8 +72,7 @@ FROM c GROUP BY period, source, segment, subtotal
 
 _MONTH = "period BETWEEN 190001 AND 299912 AND period % 100 BETWEEN 1 AND 12"
 # Every item as weights on lines: a line or subtotal takes the lines below it, a margin takes whole sections.
-STATEMENT_RESTATEMENT_SQL = f"""{_amounts(_MONTH, late=LATE)}, {_CODES},
-late_months AS (SELECT DISTINCT period FROM f WHERE late),
+_WEIGHTS = """
 section AS (SELECT *, left(line, 1) AS block, CASE WHEN parts[2] = '1' THEN 1 ELSE -1 END AS side FROM lines),
 affiliation AS (SELECT DISTINCT line FROM statement_chart WHERE switch = 'AFFILIATION'),
 cascade AS (SELECT * FROM (VALUES ('gross', '3'), ('contribution', '4'), ('direct', '5')) v(name, last)),
@@ -85,13 +84,50 @@ weights AS (
             FROM section WHERE block >= '4'
   UNION ALL SELECT name || suffix, line, CASE WHEN block <= '3' THEN side ELSE -1 END
             FROM section JOIN cascade ON block <= last CROSS JOIN (VALUES ('_margin'), ('_ex_affiliation')) s(suffix)
-  UNION ALL SELECT name || '_ex_affiliation', line, 1 FROM affiliation CROSS JOIN cascade),
+  UNION ALL SELECT name || '_ex_affiliation', line, 1 FROM affiliation CROSS JOIN cascade)"""
+
+STATEMENT_RESTATEMENT_SQL = f"""{_amounts(_MONTH, late=LATE)}, {_CODES}, {_WEIGHTS},
+late_months AS (SELECT DISTINCT period FROM f WHERE late),
 s AS (SELECT period, late, line, sum(amount) AS amount FROM f JOIN a USING (id) GROUP BY ALL)
 SELECT p.period, w.item, coalesce(sum(s.amount * w.weight) FILTER (WHERE NOT s.late), 0) AS closed_amount,
        coalesce(sum(s.amount * w.weight) FILTER (WHERE s.late), 0) AS late_amount
 FROM late_months p CROSS JOIN weights w LEFT JOIN s ON s.period = p.period AND s.line = w.line GROUP BY p.period, w.item
 """
 
+STATEMENT_YEAR_TO_DATE_SQL = f"""{_amounts('period BETWEEN 202501 AND 202608 AND ' + _MONTH)}, {_CODES}, {_WEIGHTS},
+g AS (SELECT DISTINCT source, segment FROM f),
+s AS (SELECT source, segment, period, line, sum(amount) AS amount FROM f JOIN a USING (id) GROUP BY ALL),
+i AS (SELECT g.source, g.segment, w.item, s.period, s.amount * w.weight AS amount
+      FROM g CROSS JOIN weights w LEFT JOIN s ON s.line = w.line
+        AND s.source IS NOT DISTINCT FROM g.source AND s.segment IS NOT DISTINCT FROM g.segment)
+SELECT source, segment, item,
+       coalesce(sum(amount) FILTER (WHERE period = 202608), 0) AS month,
+       coalesce(sum(amount) FILTER (WHERE period = 202607), 0) AS previous_month,
+       coalesce(sum(amount) FILTER (WHERE period = 202508), 0) AS month_last_year,
+       coalesce(sum(amount) FILTER (WHERE period BETWEEN 202601 AND 202608), 0) AS year_to_date,
+       coalesce(sum(amount) FILTER (WHERE period BETWEEN 202501 AND 202508), 0) AS year_to_date_last_year,
+       coalesce(sum(amount) FILTER (WHERE period BETWEEN 202509 AND 202608), 0) AS last_12_months
+FROM i GROUP BY ALL
+"""
+
+# Cumulative amounts c per month and age k, written out for every age that the month has reached.
+LATE_LOAD_ACCRUAL_SQL = f"""{_amounts(_MONTH + " AND loaded_at < TIMESTAMPTZ '2026-10-01 00:00:00+00'")},
+r AS (SELECT id, period, 2026 * 12 + 9 - (period // 100 * 12 + period % 100) AS reach,
+             greatest(0, date_part('year', loaded_at AT TIME ZONE 'UTC') * 12 + date_part('month', loaded_at AT TIME ZONE 'UTC')
+                         - (period // 100 * 12 + period % 100)) AS age FROM f),
+items AS (SELECT unnest(['1.1', '1.2', '2.1', '2.2', '3.1', '3.2']) AS item),
+sums AS (SELECT period, age, item, sum(amount) AS amount
+         FROM r JOIN a USING (id) JOIN items ON starts_with(line, item || '.') GROUP BY ALL),
+p AS (SELECT DISTINCT period, reach, item FROM r CROSS JOIN items WHERE reach >= 0),
+c AS (SELECT p.period, p.reach, p.item, k, coalesce(sum(amount) FILTER (WHERE age <= k), 0) AS c
+      FROM (SELECT *, unnest(range(0, reach + 1)) AS k FROM p) p LEFT JOIN sums USING (period, item) GROUP BY ALL),
+factors AS (SELECT a.item, a.k, CASE WHEN sum(a.c) = 0 THEN 1 ELSE sum(b.c) / sum(a.c) END AS factor
+            FROM c a JOIN c b ON a.period = b.period AND a.item = b.item AND b.k = a.k + 1 GROUP BY a.item, a.k),
+growth AS (SELECT c.period, c.item, c.c AS known, coalesce(product(factor), 1) AS growth
+           FROM c LEFT JOIN factors ON factors.item = c.item AND factors.k >= c.reach WHERE c.k = c.reach GROUP BY c.period, c.item, c.c)
+SELECT period, item, known, known * growth AS expected, known * growth - known AS accrual FROM growth
+"""
+
 CLOSE_MONTH_SQL = f"""
 WITH month AS (SELECT * FROM profit_base WHERE period = 202608),
 segments AS ({ASSIGN_SEGMENT_SQL}), coverage AS ({STATEMENT_COVERAGE_SQL}),

@@ -18,3 +18,8 @@ def margin_change_causes(spark: SparkSession, base: str, before: int = 202607, a
     """Why gross margin changed between two months: merchants won and lost, volume, mix and price."""
     lines = chart_lines(read_chart(spark, base))
     return merchant_changes.margin_change_causes(read_fact(spark, base), read_segments(spark, base), lines, before, after)
+
+
+def cohort_payback(spark: SparkSession, base: str) -> DataFrame:
+    """How many merchants of each joining month stay active, and when they have paid back their acquisition."""
+    return merchant_changes.cohort_payback(read_fact(spark, base), chart_lines(read_chart(spark, base)))

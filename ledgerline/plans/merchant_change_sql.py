@@ -44,3 +44,20 @@ SELECT source, segment, sum(m0) AS margin_before, sum(m) AS margin_after, sum(m)
        coalesce(sum(m - m0) FILTER (WHERE n AND n0 AND NOT k), 0) AS other_effect
 FROM b GROUP BY ALL
 """
+
+_MONTH_NUMBER = "({0} // 100 * 12 + {0} % 100)"
+COHORT_PAYBACK_SQL = f"""{_amounts('period BETWEEN 190001 AND 299912 AND period % 100 BETWEEN 1 AND 12', SPONSORED_KEY)},
+joined AS (SELECT merchant, min(period) AS cohort FROM f WHERE merchant IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS merchants FROM joined GROUP BY ALL),
+months AS (
+    SELECT cohort, {_MONTH_NUMBER.format('period')} - {_MONTH_NUMBER.format('cohort')} AS age, count(DISTINCT merchant) AS active,
+           {_under('3.2.5', '3.2.9')} + coalesce(sum(amount) FILTER (WHERE line = '3.2.8'), 0) AS cost,
+           {GROSS} - {_under('4')} + coalesce(sum(amount) FILTER (WHERE switch = 'AFFILIATION'), 0) AS margin
+    FROM f JOIN joined USING (merchant) LEFT JOIN a USING (id) GROUP BY ALL),
+grid AS (SELECT cohort, merchants, unnest(range(0, (SELECT max({_MONTH_NUMBER.format('period')}) FROM f WHERE merchant IS NOT NULL)
+                                                   - {_MONTH_NUMBER.format('cohort')} + 1)) AS age FROM sizes)
+SELECT cohort, age::INT AS age, merchants, coalesce(active, 0) AS active, coalesce(cost, 0) AS affiliation_cost, coalesce(margin, 0) AS margin,
+       sum(coalesce(cost, 0)) OVER w AS cumulative_cost, sum(coalesce(months.margin, 0)) OVER w AS cumulative_margin,
+       round(cumulative_margin, 2) >= round(cumulative_cost, 2) AS paid_back
+FROM grid LEFT JOIN months USING (cohort, age) WINDOW w AS (PARTITION BY cohort ORDER BY age)
+"""

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import numeric_key, six_digit_period
 from ledgerline.operators import reconcile as R
+from ledgerline.session import new_folder, saved
+from ledgerline.sources.sinks import replace_partition
 from ledgerline.sources.tables import read_terminal_legacy, read_terminal_migrated, scan_period
 
+#: Migrated measures that never had a legacy column.
+KNOWN_UNPAIRED = ("mig_money_send_var_cost",)
+
 
 def _sides(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, list[R.MeasurePair]]:
     left = read_terminal_legacy(spark, base)
@@ -74,7 +81,7 @@ def explain_merchant_differences(spark: SparkSession, base: str, period: int | N
     rtot = R.side_totals(
         scan_period(right, period), {"period": six_digit_period("period"), **keys}, {p.measure: p.right_name for p in pairs}
     )
-    found = reconcile_merchants(spark, base, period)
+    found = saved(reconcile_merchants(spark, base, period), "merchant-differences")
     measures = [p.measure for p in pairs]
     return R.explain_differences(found, ltot, rtot, ["period", "source", "merchant"], "terminal", measures)
 
@@ -191,3 +198,34 @@ def compare_terminal_totals(
     """
     wanted = {"period": period, "source": source, "merchant": merchant, "terminal": terminal}
     return _only(_side_by_side(spark, base, with_terminal=True), wanted)
+
+
+def validate_migration(spark: SparkSession, base: str, period: int = 202608, target: str | None = None) -> DataFrame:
+    """Store one month's merchant differences at ``target`` and report whether the migrated copy can replace the legacy table.
+
+    The month's partition is replaced whatever the checks find; other months stay.  Measures that are known to
+    lack a legacy column are stored but not counted.
+    """
+    target = target or new_folder(spark, "differences")
+    found = saved(reconcile_merchants(spark, base, period), "merchant-differences")
+    replace_partition(found.drop("period"), target, "period", period)
+
+    left, right, pairs = _sides(spark, base)
+    known = [p for p in pairs if p.right_name in KNOWN_UNPAIRED]
+    unpaired = {p.right_name for p in pairs if p.left_name is None} - set(KNOWN_UNPAIRED)
+    unpaired |= set(R.measure_columns(left)) - {p.left_name for p in pairs}
+    counted = found.where(~F.col("measure").isin(*[p.measure for p in known]))
+    this_month = F.col("period") == period
+    checks = {
+        "unpaired_columns": spark.range(len(unpaired)),
+        "repeated_keys": terminal_key_duplicates(spark, base).where(this_month),
+        "row_counts": reconcile_row_counts(spark, base).where(this_month & (F.col("row_difference") != 0)),
+        "source_totals": R.differing_totals(
+            scan_period(left, period), scan_period(right, period), "source", [p for p in pairs if p not in known]
+        ),
+        "different_merchants": counted.where("status = 'DIFFERENT'").select("source", "merchant").distinct(),
+        "one_sided_merchants": counted.where("status != 'DIFFERENT'").select("source", "merchant", "status").distinct(),
+        "material_differences": counted.where("abs(difference) > 1"),
+    }
+    rows = [df.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(name).alias("check"), "findings") for name, df in checks.items()]
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("findings") == 0)

@@ -135,3 +135,28 @@ SELECT period, source, merchant, measure, status, terminal, left_value, right_va
        coalesce(left_value, 0) - coalesce(right_value, 0) AS difference
 FROM x WHERE coalesce(left_value, 0) <> coalesce(right_value, 0)
 """
+
+VALIDATE_MIGRATION_SQL = f"""
+WITH stored AS ({RECONCILE_MERCHANTS_SQL}), pairs AS ({ALIGN_MEASURES_SQL}),
+d AS (SELECT * FROM stored WHERE measure <> 'money_send_var_cost'),
+lw AS (SELECT source, sum(COLUMNS(* EXCLUDE ({_KEYS}))) FROM terminal_legacy WHERE period = 202608 GROUP BY source),
+rw AS (SELECT source, sum(COLUMNS(* EXCLUDE ({_KEYS}))) FROM terminal_migrated WHERE period = '202608' GROUP BY source),
+totals AS (
+    SELECT source, measure, v FROM (UNPIVOT lw ON COLUMNS(* EXCLUDE source) INTO NAME name VALUE v) u JOIN pairs p ON p.left_name = u.name
+    UNION ALL
+    SELECT source, measure, -v FROM (UNPIVOT rw ON COLUMNS(* EXCLUDE source) INTO NAME name VALUE v) u JOIN pairs p ON p.right_name = u.name),
+found AS (
+    SELECT 'unpaired_columns' AS "check",
+           (SELECT count(*) FROM pairs WHERE left_name IS NULL AND right_name <> 'mig_money_send_var_cost')
+           + (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'terminal_legacy'
+                AND column_name NOT IN ('period', 'source', 'merchant_code', 'terminal')
+                AND column_name NOT IN (SELECT left_name FROM pairs WHERE left_name IS NOT NULL)) AS findings
+    UNION ALL SELECT 'repeated_keys', count(*) FROM ({TERMINAL_KEY_DUPLICATES_SQL}) WHERE period = 202608
+    UNION ALL SELECT 'row_counts', count(*) FROM ({RECONCILE_ROW_COUNTS_SQL}) WHERE period = 202608 AND row_difference <> 0
+    UNION ALL SELECT 'source_totals', count(*) FROM (SELECT 1 FROM totals WHERE measure <> 'money_send_var_cost'
+                                                     GROUP BY source, measure HAVING abs(sum(v)) > 0.01)
+    UNION ALL SELECT 'different_merchants', count(*) FROM (SELECT DISTINCT source, merchant FROM d WHERE status = 'DIFFERENT')
+    UNION ALL SELECT 'one_sided_merchants', count(*) FROM (SELECT DISTINCT source, merchant, status FROM d WHERE status <> 'DIFFERENT')
+    UNION ALL SELECT 'material_differences', count(*) FROM d WHERE abs(difference) > 1)
+SELECT "check", findings, findings = 0 AS passed FROM found
+"""

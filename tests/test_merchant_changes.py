@@ -6,7 +6,7 @@ import pytest
 from builders import fact_rows
 
 from ledgerline.operators.lines_chart import chart_lines
-from ledgerline.operators.merchant_changes import CAUSES, unusual_months
+from ledgerline.operators.merchant_changes import CAUSES, cohort_payback, unusual_months
 from ledgerline.plans.merchant_change_jobs import margin_change_causes
 from ledgerline.sources.tables import read_chart
 
@@ -33,3 +33,13 @@ def test_causes_add_up_to_the_change(spark, sf_dir, months):
         assert all(abs(r[c]) < 1e-4 for r in rows for c in CAUSES)
     else:
         assert all(any(abs(r[c]) > 1 for r in rows) for c in CAUSES[:5])
+
+
+def test_cohorts_run_through_months_without_rows(spark, sf_dir):
+    rows = [{"period": p, "merchant_code": m, "acquirer_commission": a}
+            for p, m, a in [(202511, "1", 5), (202511, "2", 5), (202602, "1", 7), (202602, "1", 1), (202601, "3", -2), (202513, "4", 9), (202603, "x", 9)]]
+    got = cohort_payback(fact_rows(spark, rows), chart_lines(read_chart(spark, sf_dir))).orderBy("cohort", "age").collect()
+    assert [(r.cohort, r.age, r.merchants, r.active, r.margin, r.cumulative_margin, r.paid_back) for r in got] == [
+        (202511, 0, 2, 2, 10.0, 10.0, True), (202511, 1, 2, 0, 0.0, 10.0, True), (202511, 2, 2, 0, 0.0, 10.0, True),
+        (202511, 3, 2, 1, 8.0, 18.0, True), (202601, 0, 1, 1, -2.0, -2.0, False), (202601, 1, 1, 0, 0.0, -2.0, False),
+    ]

@@ -96,6 +96,10 @@ CASES = {
     "incremental_margin_refresh": (table_jobs.incremental_margin_refresh, table_sql.INCREMENTAL_MARGIN_REFRESH_SQL),
     "unusual_merchant_months": (merchant_change_jobs.unusual_merchant_months, merchant_change_sql.UNUSUAL_MERCHANT_MONTHS_SQL),
     "margin_change_causes": (merchant_change_jobs.margin_change_causes, merchant_change_sql.MARGIN_CHANGE_CAUSES_SQL),
+    "cohort_payback": (merchant_change_jobs.cohort_payback, merchant_change_sql.COHORT_PAYBACK_SQL),
+    "statement_year_to_date": (full_statement_jobs.statement_year_to_date, full_statement_sql.STATEMENT_YEAR_TO_DATE_SQL),
+    "late_load_accrual": (full_statement_jobs.late_load_accrual, full_statement_sql.LATE_LOAD_ACCRUAL_SQL),
+    "validate_migration": (reconcile_jobs.validate_migration, reconcile_sql.VALIDATE_MIGRATION_SQL),
 }
 ORDERED = {"scheme_fee_report", "scheme_fee_report_gross_up"}
 # The odd tables are small; the slow table jobs run on the sample tables only.
