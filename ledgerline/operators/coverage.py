@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lines_chart import ONLY, SKIP
 from ledgerline.operators.pnl import with_product_keys
-from ledgerline.operators.profile import discover_measures, long_rows, quote
+from ledgerline.operators.profile import CODEGEN_FIELD_BUDGET, discover_measures, long_rows, measure_chunks, quote
 
 
 def term_counts_on_row(term: Column) -> Column:
@@ -23,6 +26,15 @@ def term_counts_on_row(term: Column) -> Column:
     return counts
 
 
+def _amounts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """``measure, n, amount`` per ``keys``: how many values are neither NULL nor 0, and their sum."""
+    sums = [f"{kind} AS {name}_{i}" for i, m in enumerate(measures)
+            for name, kind in (("n", f"count_if({quote(m)} <> 0)"), ("v", f"sum(double({quote(m)}))"))]
+    pairs = [(m, f"named_struct('n', n_{i}, 'amount', v_{i})") for i, m in enumerate(measures)]
+    wide = rows.groupBy(*keys).agg(*[F.expr(e) for e in sums])
+    return wide.selectExpr(*long_rows(keys, pairs, ("measure", "total"))).select(*keys, "measure", "total.*").where("n > 0")
+
+
 def statement_coverage(fact: DataFrame, chart: DataFrame) -> DataFrame:
     """Per period and measure, the amounts that no chart term or more than one term counts.
 
@@ -30,10 +42,10 @@ def statement_coverage(fact: DataFrame, chart: DataFrame) -> DataFrame:
     terms are then counted once per combination instead of once per row.
     """
     keys = ["period", "source", "business_line", "product", "product_key", "raw_key"]
-    amounts = with_product_keys(fact).selectExpr(
-        *long_rows(keys, [(m, f"double({quote(m)})") for m in discover_measures(fact)], ("measure", "value"))
-    ).where("value <> 0")
-    amounts = amounts.groupBy(*keys, "measure").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("amount"))
+    rows, measures = with_product_keys(fact), discover_measures(fact)
+    # Each measure has two sums: the values that count and their amount.
+    chunks = measure_chunks(rows, measures, CODEGEN_FIELD_BUDGET // 2)
+    amounts = reduce(DataFrame.unionByName, [_amounts(rows, keys, chunk) for chunk in chunks])
     conditions = F.struct("from_period", "to_period", *ONLY, *SKIP)
     terms = chart.where("measure IS NOT NULL").groupBy("measure").agg(F.collect_list(conditions).alias("terms"))
     counted = amounts.join(terms, "measure", "left").select(
