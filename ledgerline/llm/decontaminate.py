@@ -1,8 +1,9 @@
 """Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Each test item is cut into three-word seeds.  All of them are looked up in the documents, because
-an edit can destroy any of them; where several fall close together, that passage and the whole
-item are aligned word by word.  The alignment score, as a share of
+Each test item is cut into three-word seeds, and the corpus tells how rare each one is.  Of the
+seeds that a document shares with an item, the rarer half counts: an edit can destroy any seed of an
+item, so the choice is made among those that are left.  Where several of them fall close together, that
+passage and the whole item are aligned word by word.  The alignment score, as a share of
 the item's perfect score, also finds copies with words replaced, inserted or left out.
 """
 
@@ -12,13 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import word_hashes
 from ledgerline.session import saved
 
 SEED = 3
+#: Of the different seeds that a document shares with an item, the rarer half counts, and at least this many.
+LEAST_RARE = 8
 MATCH, MISMATCH, GAP = 2, -1, -2
 #: Share of an item's perfect alignment score from which a document counts as contaminated.
 THRESHOLD = 0.5
@@ -77,11 +80,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     items = saved(
         benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SEED).distinct(), "items"
     )
-    seeds = items.select("item_id", F.size("item").alias("n"), F.posexplode(_seeds("item")).alias("at", "seed"))
-    # The seeds grow with the benchmark, not with the corpus: Spark broadcasts them if they are small.
-    known = saved(seeds, "seeds")
+    seeds = saved(items.select("item_id", F.size("item").alias("n"), F.posexplode(_seeds("item")).alias("at", "seed")), "seeds")
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = words.select("doc_id", F.posexplode(_seeds("words")).alias("place", "seed")).join(known, "seed")
+    found = saved(
+        words.select("doc_id", F.posexplode(_seeds("words")).alias("place", "seed")).join(seeds.select("seed").distinct(), "seed", "left_semi"),
+        "found-seeds",
+    )
+    # The seeds grow with the benchmark, not with the corpus: Spark broadcasts them if they are small.
+    known = saved(seeds.join(found.groupBy("seed").agg(F.count(F.lit(1)).alias("frequency")), "seed"), "known-seeds")
+    shared = Window.partitionBy("doc_id", "item_id")
+    hits = (
+        found.join(known, "seed")
+        .withColumn("rank", F.dense_rank().over(shared.orderBy("frequency", "seed")))
+        .withColumn("different", F.max("rank").over(shared))
+        .where(F.col("rank") <= F.greatest(F.lit(LEAST_RARE), F.ceil(F.col("different") / 2)))
+    )
     # A seed says where the item would begin; the document is divided into stretches of the item's length.
     near = (
         hits.select("doc_id", "item_id", "n", "seed", F.floor((F.col("place") - F.col("at")) / F.col("n")).cast("int").alias("stretch"))
