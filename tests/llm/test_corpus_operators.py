@@ -107,6 +107,24 @@ def test_shards_are_contiguous_and_balanced(spark):
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in got) == want
 
 
+def test_equal_texts_share_a_shard_unless_they_are_too_many(spark):
+    # 2,000 groups of four equal texts, and one text that fills more than a shard.
+    texts = [(i, f"text {i % 2000:04d} " + "x" * 90) for i in range(8000)] + [(9000 + i, "many " + "y" * 95) for i in range(3000)]
+    rows = sharding.shard_documents(documents(spark, texts), 8).collect()
+    text_of, where, sizes = dict(texts), {}, Counter()
+    for r in rows:
+        where.setdefault(text_of[r["doc_id"]], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(rows) == len(texts) and len(sizes) == 8
+    assert {len(shards) for text, shards in where.items() if text[0] == "t"} == {1}
+    assert len(where["many " + "y" * 95]) >= 3
+    assert max(sizes.values()) - min(sizes.values()) <= 8 * 101
+
+
+def test_shards_without_rows(spark):
+    assert sharding.shard_documents(documents(spark, {}), 8).count() == 0
+
+
 def test_packing_places_every_word_without_conflicts(spark):
     rng = random.Random(2)
     rows = [(i, rng.randint(0, 250), rng.choice(["hot", f"s{i % 9}", None]), rng.choice(["c1", f"c{i}"])) for i in range(400)]
@@ -207,6 +225,19 @@ def test_items_with_many_words_replaced_are_found(spark, step):
     assert found == {(i, i) for i in range(6)} | {(11, 0)}
 
 
+def test_frequent_seeds_do_not_hide_an_edited_item(spark):
+    # Made up: every document repeats the common phrases of the item, one holds the item with every 5th word replaced.
+    common, rare = made_words(30, 1), made_words(40, 2)
+    item = " ".join(common[:15] + rare + common[15:])
+    edited = " ".join("changed" if k % 5 == 0 else w for k, w in enumerate(item.split()))
+    texts = {i: " ".join([*common[:15], *made_words(80, 50 + i), *common[15:]] * 3) for i in range(20)}
+    texts[7] += " " + edited
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert [r["doc_id"] for r in decontaminate.contaminated(documents(spark, texts), benchmark).collect()] == [7]
+    assert decontaminate.contaminated(documents(spark, {}), benchmark).count() == 0
+    assert decontaminate.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
 def test_base_spans_match_the_plain_patterns():
     def plain(text: str) -> list[tuple[str, int, int]]:
         spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
