@@ -84,8 +84,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def near_duplicate_passages(spark: SparkSession, base: str) -> DataFrame:
-    """Pairs of similar passages in the documents."""
-    return near_passages.near_passages(read(spark, base, "documents"))
+    """Every document that shares a similar passage with another one, with its class and passages."""
+    return near_passages.passage_classes(near_passages.near_passages(read(spark, base, "documents")))
 
 
 def vector_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,9 @@ One shared minimum says little.  The windows of two hash functions are therefore
 within the text, and every overlap gives one key: its passages agree in both minima.  Of four such
 pairs of functions, at least one agrees for 98 % of passages of similarity 0.8, and all for equal ones.
 
-The texts of a key are linked to the first of them, never to each other, and every link is
-verified shingle by shingle.  Texts that are equal as a whole enter once.
+The texts of a key are linked to the first of them, and every link is verified shingle by shingle.
+Where a text is not similar enough to the first one, the passages of the key are compared with each
+other until all similar ones are linked.  Texts that are equal as a whole enter once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.meetings import dealt_out, joining_pairs, shared_weight, waiting_members, whole_blocks
 from ledgerline.llm.words import text_key, words_of
+from ledgerline.operators.clusters import connected_components
 from ledgerline.operators.skew import HOT_SHARE, SALTS, heavy_keys, salted_left_join
 from ledgerline.session import saved, shared_root
 
@@ -64,16 +67,26 @@ def smallest_hashes(hashes: np.ndarray) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:])
 
 
-def passage_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key for each overlap of the compact windows of two paired hash functions."""
+def key_runs(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key, first, last``: a key for each overlap of the compact windows of two paired hash functions.
+
+    The passages that start at the shingles from ``first`` to ``last`` have this key.
+    """
     if len(shingles) < _SPAN:
-        return np.zeros(0, np.uint64)
-    keys = []
+        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
+    keys, firsts, lasts = [], [], []
     for band in range(BANDS):
         one, two = (smallest_hashes(mixed(shingles, 2 * band + k)) for k in (0, 1))
-        starts = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
+        starts = np.flatnonzero(np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
         keys.append(mixed(one[starts] ^ mixed(two[starts], 2 * BANDS), 2 * BANDS + 1 + band))
-    return np.unique(np.concatenate(keys))
+        firsts.append(starts)
+        lasts.append(np.r_[starts[1:], len(one)] - 1)
+    return np.concatenate(keys), np.concatenate(firsts), np.concatenate(lasts)
+
+
+def passage_keys(shingles: np.ndarray) -> np.ndarray:
+    """The keys of all passages of a text."""
+    return np.unique(key_runs(shingles)[0])
 
 
 def text_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +111,11 @@ def shared_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
     if not len(a) or not len(b):
         return np.zeros(0, int), np.zeros(0, int)
-    firsts = np.intersect1d(a, b, return_indices=True)[1:]
+    (one, one_at), (two, two_at) = (np.unique(x, return_index=True) for x in (a, b))
+    firsts = np.intersect1d(one, two, assume_unique=True, return_indices=True)[1:]
+    firsts = one_at[firsts[0]], two_at[firsts[1]]
+    if len(one) == len(a) and len(two) == len(b):
+        return firsts
     nths = np.intersect1d(numbered(a), numbered(b), assume_unique=True, return_indices=True)[1:]
     places = np.unique(np.r_[firsts[0], nths[0]] * len(b) + np.r_[firsts[1], nths[1]])
     return places // len(b), places % len(b)
@@ -144,8 +161,8 @@ def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=[c.split()[0] for c in _PLACES.split(", ")])
 
 
-def linked_texts(texts: DataFrame, count: int) -> DataFrame:
-    """Pairs ``a, b`` of texts that share a passage key, ``a`` being the first text of the key.
+def shared_keys(texts: DataFrame, count: int) -> DataFrame:
+    """``group, doc_id, first``: the passage keys that several texts have, each with the first of these texts, saved.
 
     The rows of a key that many texts share are spread over ``SALTS`` tasks, which find the first text of their
     part; the first of these is that of the key.
@@ -155,16 +172,80 @@ def linked_texts(texts: DataFrame, count: int) -> DataFrame:
     # A text has a bounded number of keys per word, so few keys can occur in a hundredth of the texts.
     hot = saved(probe.groupBy("key").count().where(F.col("count") > max(100, HOT_SHARE * min(count, PROBE))).select("key"), "hot-keys")
     part = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(F.lit(0))
+    together = Window.partitionBy("key", part)
     met = saved(
         texts.mapInArrow(text_keys, keys)
         .join(F.broadcast(hot.withColumn("hot", F.lit(True))), "key", "left")
-        .select("key", "doc_id", "hot", F.min("doc_id").over(Window.partitionBy("key", part)).alias("first"))
-        .where("doc_id != first OR hot").select("first", "doc_id", F.when(F.col("hot"), F.col("key")).alias("key")).distinct(), "met",
+        .select("key", "doc_id", "hot", F.min("doc_id").over(together).alias("first"), F.max("doc_id").over(together).alias("last"))
+        .where("first != last OR hot").select(F.col("key").alias("group"), "doc_id", "first", "hot"), "met",
     )
-    spread = met.where("key IS NOT NULL")
-    firsts = spread.groupBy("key").agg(F.min("first").alias("a"))  # at most as many as there are hot keys
-    links = met.where("key IS NULL").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    return links.unionByName(spread.join(F.broadcast(firsts), "key").select("a", F.col("doc_id").alias("b")).where("a != b")).distinct()
+    firsts = met.where("hot").groupBy("group").agg(F.min("first").alias("low"))  # at most as many as there are hot keys
+    return met.join(F.broadcast(firsts), "group", "left").select("group", "doc_id", F.coalesce("low", "first").alias("first"))
+
+
+def linked_texts(keys: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts that share a passage key, ``a`` being the first text of the key."""
+    return keys.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
+def keyed_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretch of each text that has a wanted key: all its passages with that key."""
+    for batch in batches:
+        rows = []
+        for doc_id, words, wanted in zip(batch["doc_id"].to_pylist(), batch["words"], batch["wanted"].to_pylist(), strict=True):
+            words = words.values.to_numpy(zero_copy_only=False)
+            keys, first, last = key_runs(shingle_hashes(words))
+            groups = {w["group"]: w for w in wanted}
+            for at in np.flatnonzero(np.isin(keys.view(np.int64), np.fromiter(groups, np.int64))):
+                place = {"doc_id": doc_id, "start": int(first[at]), "words": words[first[at] : last[at] + PASSAGE]}
+                rows.append(groups[int(keys[at].view(np.int64))] | place)
+        yield pa.RecordBatch.from_pylist(rows, schema=_STRETCHES)
+
+
+_STRETCHES = pa.schema({
+    "group": pa.int64(), "own": pa.int64(), "seeks": pa.bool_(), "seekers": pa.int64(), "size": pa.int64(),
+    "doc_id": pa.int64(), "start": pa.int32(), "words": pa.list_(pa.int16()),
+})
+
+
+def joined_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar passages that join all stretches of a key that have any."""
+    for block in whole_blocks(batches):
+        ids, starts, own, looks = (block[c].to_numpy() for c in ("doc_id", "start", "own", "looks"))
+        hashes = [shingle_hashes(words.values.to_numpy(zero_copy_only=False)) for words in block["words"]]
+        sets = [np.unique(h) for h in hashes]
+        repeats = np.array([len(h) - len(s) for h, s in zip(hashes, sets, strict=True)])
+        text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        shared = shared_weight(text, np.concatenate(sets), np.ones(len(text), np.float32), looks)
+        # A similar passage has at least this many different shingles, and shares most of them.
+        least = SIMILARITY * (SIMILARITY * _SPAN - np.maximum(repeats[looks][:, None], repeats[~looks]))
+        found = []
+
+        def similar(one: int, two: int) -> bool:
+            a, b = sorted((one, two), key=lambda x: ids[x])
+            places = similar_stretches(hashes[a], hashes[b])
+            for a_first, a_last, b_first, b_last, similarity in places:
+                a_place, b_place = ((ids[x], starts[x] + low, starts[x] + high + SHINGLE) for x, low, high in ((a, a_first, a_last), (b, b_first, b_last)))
+                found.append((*a_place, *b_place, similarity))
+            return bool(places)
+
+        joining_pairs(own, looks, np.where(shared >= least - 0.01, shared, 0), similar)
+        yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=_COLUMNS), schema=_FOUND, preserve_index=False)
+
+
+_COLUMNS = [c.split()[0] for c in _PLACES.split(", ")]
+_FOUND = pa.schema([(c, {"doc_id": pa.int64(), "other_doc_id": pa.int64(), "similarity": pa.float64()}.get(c, pa.int32())) for c in _COLUMNS])
+
+
+def further_passages(texts: DataFrame, keys: DataFrame, similar: DataFrame) -> DataFrame:
+    """Similar passages of texts that share a key but are not both ``similar`` to its first text."""
+    known = similar.select(F.col("doc_id").alias("first"), F.col("other_doc_id").alias("doc_id"), F.lit(True).alias("known")).distinct()
+    own = F.when(F.col("known") | (F.col("doc_id") == F.col("first")), F.col("first")).otherwise(F.col("doc_id"))
+    waiting = waiting_members(keys.join(known, ["first", "doc_id"], "left").select("group", "doc_id", own.alias("own")))
+    wanted = waiting.groupBy("doc_id").agg(F.collect_list(F.struct("group", "own", "seeks", "seekers", "size")).alias("wanted"))
+    kinds = "group bigint, own bigint, seeks boolean, seekers bigint, size bigint, doc_id bigint, start int, words array<smallint>"
+    stretches = texts.join(saved(wanted, "wanted"), "doc_id").select("doc_id", "words", "wanted").mapInArrow(keyed_stretches, kinds)
+    return dealt_out(stretches).mapInArrow(joined_stretches, _PLACES).distinct()
 
 
 def near_passages(docs: DataFrame) -> DataFrame:
@@ -173,7 +254,7 @@ def near_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, start, end, other_doc_id, other_start, other_end, similarity``: two documents and the
     passages in them, in word numbers, end exclusive.  Copies of a whole text are paired with the copy
     of the smallest id over their full length.  A passage that many documents share is paired with
-    its first document.  Letter case is ignored.  Short and NULL texts have no passages, and rows
+    its first document, or with another one that is similar to it if the first is not.  Letter case is ignored.  Short and NULL texts have no passages, and rows
     with a NULL id are left out.  An empty table gives an empty result; other columns are ignored.
     """
     shared_root(docs.sparkSession)
@@ -193,11 +274,28 @@ def near_passages(docs: DataFrame) -> DataFrame:
     short = F.transform(words_of(F.lower("text")), lambda w: F.shiftright(F.xxhash64(w), 48).cast("smallint"))
     single = known.where("doc_id = a").select("doc_id")
     texts = docs.join(single, "doc_id", "left_semi").select("doc_id", short.alias("words"))
-    links = saved(linked_texts(texts, single.count()), "links")
+    keys = shared_keys(texts, single.count())
+    links = saved(linked_texts(keys), "links")
     linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = texts.join(linked, "doc_id", "left_semi")
-    similar = (
+    texts = saved(texts.join(linked, "doc_id", "left_semi"), "linked-texts")
+    similar = saved(
         links.join(texts.toDF("b", "b_words"), "b").join(texts.toDF("a", "a_words"), "a")
-        .select("a", "b", "a_words", "b_words").mapInPandas(verified, _PLACES)
+        .select("a", "b", "a_words", "b_words").mapInPandas(verified, _PLACES), "similar",
+    )
+    return copies.unionByName(similar).unionByName(further_passages(texts, keys, similar))
+
+
+def passage_classes(pairs: DataFrame) -> DataFrame:
+    """One row for each document of ``near_passages``: ``doc_id, class_id, passages, closest``.
+
+    Documents joined by similar passages have the same ``class_id``, the smallest id among them.  ``passages``
+    lists the places of the document's own passages, ``closest`` the most similar passage and where it is found again.
+    """
+    pairs = saved(pairs, "pairs")
+    turned = pairs.select("other_doc_id", "other_start", "other_end", "doc_id", "start", "end", "similarity").toDF(*pairs.columns)
+    found = pairs.unionByName(turned).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("passages"),
+        F.max(F.struct("similarity", "start", "end", "other_doc_id", "other_start", "other_end")).alias("closest"),
     )
-    return copies.unionByName(similar)
+    classes = connected_components(pairs.select("doc_id", "other_doc_id")).toDF("doc_id", "class_id")
+    return classes.join(found, "doc_id")
