@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.guards import quote
-from ledgerline.functions.keys import numeric_key, sponsored_merchant_text
+from ledgerline.functions.keys import next_month, numeric_key, sponsored_merchant_text
 from ledgerline.functions.names import loose_name
 from ledgerline.operators.filters import filter_sources
 from ledgerline.sources.tables import scan_period
@@ -171,6 +171,37 @@ def unpivot_measures(
     return long.where(F.col("value").isNotNull())
 
 
+def adjoining_months(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``period, merchant, now, before``: a merchant's totals of each month and of the month before.
+
+    ``totals`` has one row per period and merchant.  Either side is NULL when that month has no row.
+    """
+    months = Window.partitionBy("merchant").orderBy("period")
+    rows = totals.select("merchant", "period", F.struct(*[F.col(quote(m)) for m in measures]).alias("now"))
+    rows = rows.select(
+        "*", F.lag(F.struct("period", "now")).over(months).alias("last"), F.lead("period").over(months).alias("next")
+    )
+    before = F.when(next_month("last.period") == F.col("period"), F.col("last.now"))
+    this = F.struct("period", "now", before.alias("before"))
+    nothing = F.when(F.lit(False), F.col("now"))
+    ended = F.struct(next_month("period").alias("period"), nothing.alias("now"), F.col("now").alias("before"))
+    goes_on = F.coalesce(F.col("next") == next_month("period"), F.lit(False))
+    return rows.select("merchant", F.explode(F.when(goes_on, F.array(this)).otherwise(F.array(this, ended))).alias("m")).select("merchant", "m.*")
+
+
+def unpivot_months(months: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``period, merchant, measure, value, previous_value`` of ``adjoining_months``; a total of 0 counts as none."""
+    def total(side: str, measure: str) -> str:
+        name = f"{side}.{quote(measure)}"
+        return f"CASE WHEN abs({name}) > 0.0D THEN CAST(CAST({name} AS {PROFILE_VALUE}) AS decimal(37,8)) END"
+
+    structs = ", ".join(
+        f"named_struct('measure', {_string_literal(m)}, 'value', {total('now', m)}, 'previous_value', {total('before', m)})"
+        for m in measures
+    )
+    return months.selectExpr("period", "merchant", f"inline(array({structs}))")
+
+
 # Whole-stage code generation stops at 100 fields per stage; a decimal sum keeps
 # two buffer fields (sum and an empty flag), other sums one.
 CODEGEN_FIELD_BUDGET = 90

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import next_month
 from ledgerline.operators import profile as P
 from ledgerline.operators.filters import filter_sources
 from ledgerline.sources.tables import read_fact, scan_period
@@ -148,35 +148,16 @@ def profile_month_over_month(
 ) -> DataFrame:
     """Merchant measures whose monthly total moved by more than ``tolerance``.
 
-    Each profile row appears as itself and, shifted one month forward, as the
-    next month's previous value (both records come from one pass over a single
-    aggregate); one aggregation by ``(period, merchant, measure)`` lines them
-    up without a join.  Measured against joining the
-    wide merchant-month totals first, this narrow form is faster: a join of
-    two rows of several hundred decimals each runs outside code generation.
+    The months of a merchant are lined up while its totals are still one row per month; only then are they
+    expanded to measures.  So each total is shuffled once more, without its name and keys.
     """
     fact = read_fact(spark, base)
-    long = P.profile(fact, P.discover_measures(fact), P.ProfileOptions(period=None))
-    long = long.where(F.col("merchant").isNotNull())
-    wide = "decimal(37,8)"
-    value = F.col("value").cast(wide)
-    nothing = F.lit(None).cast(wide)
-    # Each profile row once as this month's value and once as next month's previous
-    # value, from a single pass over one aggregate.
-    both = long.select(
-        "merchant",
-        "measure",
-        F.explode(
-            F.array(
-                F.struct(F.col("period").alias("p"), value.alias("v"), nothing.alias("pv")),
-                F.struct(next_month("period").alias("p"), nothing.alias("v"), value.alias("pv")),
-            )
-        ).alias("e"),
-    ).select(F.col("e.p").alias("period"), "merchant", "measure", F.col("e.v").alias("v"), F.col("e.pv").alias("pv"))
-    both = both.where(F.col("period").between(first, last))
-    paired = both.groupBy("period", "merchant", "measure").agg(
-        F.max("v").alias("value"), F.max("pv").alias("previous_value")
-    )
+    rows = P.profile_rows(fact, P.ProfileOptions(period=None)).where(F.col("merchant").isNotNull())
+    parts = [
+        P.unpivot_months(P.adjoining_months(P.wide_totals(rows, ["period", "merchant"], chunk), chunk), chunk)
+        for chunk in P.measure_chunks(fact, P.discover_measures(fact))
+    ]
+    paired = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("period").between(first, last))
     change = (F.coalesce(F.col("value"), F.lit(0)) - F.coalesce(F.col("previous_value"), F.lit(0))).cast(
         P.PROFILE_VALUE
     )

@@ -95,3 +95,13 @@ def test_selected_profile_reports_unresolved_names(spark, sf_dir, caplog):
     assert "source (not_numeric)" in caplog.text and "nope (missing)" in caplog.text
     with pytest.raises(ValueError):
         profile_jobs.profile_selected_measures(spark, sf_dir, ["source", "nope"])
+
+
+def test_adjoining_months_show_gaps_and_ends(spark):
+    totals = spark.createDataFrame([(202511, 1, 5), (202512, 1, 7), (202602, 1, 9), (202512, 2, 0)], "period int, merchant bigint, volume int")
+    months = P.adjoining_months(totals, ["volume"])
+    got = {(r.merchant, r.period): (r.value, r.previous_value) for r in P.unpivot_months(months, ["volume"]).collect()}
+    assert got == {
+        (1, 202511): (5, None), (1, 202512): (7, 5), (1, 202601): (None, 7), (1, 202602): (9, None), (1, 202603): (None, 9),
+        (2, 202512): (None, None), (2, 202601): (None, None),
+    }
