@@ -8,8 +8,8 @@ candidates.  Candidates are verified with the exact weighted similarity of the w
 
 Exact copies are collapsed first.  Inside a bucket of many texts, members are compared with
 the one that meets most texts, not with each other.  Where that leaves members in different classes,
-these are compared with each other if they share one of their rarest shingles, which similar texts
-always do.  Verified links are closed to classes by connected components.
+those that share one of their rarest shingles with another class, which similar texts always do, are
+compared with each other inside blocks of the bucket.  Verified links are closed to classes by connected components.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.meetings import dealt_out, joining_pairs, shared_weight, waiting_members, whole_blocks
 from ledgerline.llm.words import text_key, word_hashes
 from ledgerline.operators.clusters import connected_components
 from ledgerline.session import saved
@@ -235,12 +236,12 @@ def shingle_parts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def rare_partners(docs: DataFrame, waiting: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """``doc_id, leader``: the texts of different classes that share one of their rarest shingles.
+    """``doc_id``: the texts that share one of their rarest shingles with a text of another class.
 
     ``waiting`` holds ``doc_id, own``.  At most ``1 - similarity`` of a text's weight can be missing in a similar
     one.  If both list their shingles from the rarest on, the first one they share therefore comes before more than
     that has passed in either.  Edited copies of one text have few rare shingles in common, unless one stems
-    from the other, so this finds their partners without comparing each two.
+    from the other, so most texts without a partner need not be compared.
     """
     parts = saved(shingle_parts(docs.join(waiting, "doc_id", "left_semi"), weights), "shingles")
     # A shingle that only one text has takes up weight but finds nobody.
@@ -251,24 +252,48 @@ def rare_partners(docs: DataFrame, waiting: DataFrame, weights: np.ndarray, simi
     rare = listed.withColumn("passed", passed).where((F.col("passed") <= 1 - similarity + 1e-6) & (F.col("n") > 1)).select("doc_id", "shingle")
     rare = saved(rare.join(waiting, "doc_id"), "rare-shingles")
     mixed = rare.groupBy("shingle").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first != last")
-    mixed = saved(mixed.select("shingle", "first"), "mixed-shingles")
-    # Of two classes at least one is not the first, so its texts look for all others.
-    seeking = rare.join(mixed, "shingle").where("own != first").select("shingle", "doc_id", "own")
-    found = rare.join(mixed, "shingle").select("shingle", F.col("doc_id").alias("leader"), F.col("own").alias("led"))
-    return seeking.join(found, "shingle").where("own != led").select("doc_id", "leader")
+    return rare.join(saved(mixed.select("shingle"), "mixed-shingles"), "shingle", "left_semi").select("doc_id").distinct()
 
 
-def settled_classes(docs: DataFrame, texts: DataFrame, members: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+def joining_links(docs: DataFrame, waiting: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """``a, b``: similar texts that join all classes of a bucket that have any; ``waiting`` is as in ``waiting_members``."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_blocks(batches):
+            ids, own, looks = (block[c].to_numpy() for c in ("doc_id", "own", "looks"))
+            texts = [words.values.to_numpy(zero_copy_only=False).view(np.uint64) for words in block["words"]]
+            text, shingles, weight = weighted_shingles(np.concatenate(texts), np.array([len(t) for t in texts]), shared.value)
+            edges = np.searchsorted(text, np.arange(len(texts) + 1))
+            total = np.bincount(text, weight, len(texts))
+            both = shared_weight(text, shingles, weight, looks)
+            most = both / np.maximum(total[looks][:, None] + total[~looks] - both, 1e-9)
+
+            def similar(a: int, b: int) -> bool:
+                one, two = (slice(edges[x], edges[x + 1]) for x in (a, b))
+                _, i, j = np.intersect1d(shingles[one], shingles[two], assume_unique=True, return_indices=True)
+                common = np.minimum(weight[one][i], weight[two][j]).sum(dtype=np.float64)
+                return common >= similarity * (total[a] + total[b] - common)
+
+            # Sums of single precision can be a little too low.
+            found = joining_pairs(own, looks, np.where(most >= similarity - 1e-3, most, 0), similar)
+            pairs = ids[np.array(found, int).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    dealt = dealt_out(waiting.join(docs.select("doc_id", "text"), "doc_id"))
+    return dealt.select("block", "looks", "doc_id", "own", padded_word_hashes(F.col("text")).alias("words")).mapInArrow(compare, "a bigint, b bigint")
+
+
+def settled_classes(docs: DataFrame, members: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """``doc_id, own``: the class of each linked text, after texts that differ from their leaders have met each other.
 
     ``members`` holds ``bucket, doc_id`` and ``links`` the pairs found so far.
     """
     label = saved(connected_components(links).toDF("doc_id", "own"), "classes")
-    known = saved(members.join(label, "doc_id", "left").select("bucket", "doc_id", F.coalesce("own", "doc_id").alias("own")), "members")
-    mixed = known.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
-    waiting = saved(known.join(saved(mixed, "mixed"), "bucket").select("doc_id", "own").distinct(), "waiting")
-    partners = agreeing_pairs(texts, rare_partners(docs, waiting, weights, similarity))
-    more = saved(similar_pairs(docs, partners, weights, similarity).select("a", "b"), "links")
+    known = members.join(label, "doc_id", "left").select(F.col("bucket").alias("group"), "doc_id", F.coalesce("own", "doc_id").alias("own"))
+    waiting = saved(waiting_members(saved(known, "members")), "waiting")
+    partners = saved(rare_partners(docs, waiting.select("doc_id", "own").distinct(), weights, similarity), "partners")
+    more = saved(joining_links(docs, waiting.join(partners, "doc_id", "left_semi"), weights, similarity), "links")
     # The classes so far stand for their links, which takes fewer steps.
     return connected_components(label.select("own", "doc_id").toDF("a", "b").unionByName(more)).toDF("doc_id", "own")
 
@@ -294,5 +319,5 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     several = placed.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("doc_id", "a")
     links = saved(links.unionByName(placed.join(several, "doc_id").select("a", F.col("first").alias("b"))), "links")
     waiting = members.join(leaders.toDF("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
-    classes = settled_classes(docs, texts, waiting, links, weights, similarity)
+    classes = settled_classes(docs, waiting, links, weights, similarity)
     return placed.join(classes.toDF("first", "own"), "first", "left").select("doc_id", F.coalesce("own", "first").alias("class_id")).distinct()
