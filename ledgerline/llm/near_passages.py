@@ -208,6 +208,59 @@ _STRETCHES = pa.schema({
 })
 
 
+def pairs_with_room(hashes: list[np.ndarray], ids: np.ndarray, looks: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """Which of the ``likely`` pairs can hold a similar passage, judged by where their shared shingles lie.
+
+    A similar passage spans shared places of the text with the smaller id without a wide gap, and for each shingle that
+    the other text lacks it has four that both have.  ``similar_stretches`` finds nothing in a text without such a range.
+    """
+    lengths = np.array([len(h) for h in hashes])
+    edges, least = np.r_[0, np.cumsum(lengths)], int(np.ceil(_SPAN * SIMILARITY))
+    _, number = np.unique(np.concatenate(hashes), return_inverse=True)
+    key = np.repeat(np.arange(len(lengths)), lengths) * (int(number.max(initial=0)) + 1) + number
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
+    nth = np.empty(len(key), int)
+    nth[order] = np.arange(len(key)) - np.repeat(starts, np.diff(np.r_[starts, len(key)]))
+    # What a place adds to a range: a repeated shingle counts once at most, in favour of the pair.
+    gain, loss = np.r_[True, key[1:] != key[:-1]].astype(int), np.where(nth == 0, -4, 0)
+    rows, columns = np.flatnonzero(looks), np.flatnonzero(~looks)
+    room = np.zeros((len(looks), len(looks)), bool)
+    i, j = np.nonzero(likely)
+    one, two = rows[i], columns[j]
+    low, high = np.where(ids[one] < ids[two], one, two), np.where(ids[one] < ids[two], two, one)
+    by_high = np.argsort(high, kind="stable")
+    counts = np.zeros(int(number.max(initial=0)) + 1, int)
+    for texts in np.split(by_high, np.flatnonzero(np.diff(high[by_high])) + 1) if len(by_high) else []:
+        other, texts = high[texts[0]], low[texts]
+        size = lengths[texts]
+        text = np.repeat(np.arange(len(texts)), size)
+        place = np.arange(len(text)) + np.repeat(edges[texts] - (np.cumsum(size) - size), size)
+        values = number[edges[other] : edges[other + 1]]
+        np.add.at(counts, values, 1)
+        common = counts[number[place]]
+        counts[values] = 0
+        at = np.flatnonzero(common > nth[place])
+        if not len(at):
+            continue
+        new = np.flatnonzero(np.r_[True, (np.diff(at) > _SPAN // 4) | (np.diff(text[at]) != 0)])
+        first, last = at[new], at[np.r_[new[1:], len(at)] - 1]
+        wide = last - first + 1 >= least
+        first, size = first[wide], (last - first + 1)[wide]
+        if not len(first):
+            continue
+        # The ranges without a wide gap, one after the other; sums never run from one into the next.
+        run = np.repeat(np.arange(len(first)), size)
+        inside = np.arange(len(run)) + np.repeat(first - (np.cumsum(size) - size), size)
+        total = np.r_[0, np.cumsum(np.where(common[inside] > 0, gain[place[inside]], loss[place[inside]]))]
+        apart = run * (8 * len(total))
+        lowest = np.minimum.accumulate(total[:-1] - apart)
+        end = np.arange(least, len(total))
+        enough = (run[end - 1] == run[end - least]) & (total[end] + 1 - apart[end - 1] >= lowest[end - least])
+        room[texts[text[inside[end[enough] - 1]]], other] = True
+    return likely & (room | room.T)[np.ix_(rows, columns)]
+
+
 def joined_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similar passages that join all stretches of a key that have any."""
     for block in whole_blocks(batches):
@@ -229,8 +282,10 @@ def joined_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 found.append((*a_place, *b_place, similarity))
             return bool(places)
 
-        joining_pairs(own, looks, np.where(shared >= least - 0.01, shared, 0), similar)
-        yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=_COLUMNS), schema=_FOUND, preserve_index=False)
+        likely = (shared > 0) & (shared >= least - 0.01) & (own[looks][:, None] != own[~looks])
+        joining_pairs(own, looks, np.where(pairs_with_room(hashes, ids, looks, likely), shared, 0), similar)
+        if found:
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=_COLUMNS), schema=_FOUND, preserve_index=False)
 
 
 _COLUMNS = [c.split()[0] for c in _PLACES.split(", ")]

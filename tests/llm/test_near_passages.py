@@ -40,3 +40,26 @@ def test_texts_unlike_the_first_of_their_key_meet_each_other(spark):
     got = near_passages.passage_classes(near_passages.near_passages(docs)).collect()
     assert {r.doc_id: r.class_id for r in got} == expected
     assert all(r.passages and r.closest.other_doc_id != r.doc_id for r in got)
+
+
+def test_texts_that_share_scattered_phrases_are_not_compared():
+    rng = random.Random(5)
+    phrases = [[f"p{i}w{k}" for k in range(12)] for i in range(6)]
+    texts = []
+    for i in range(30):
+        # Made-up texts: frequent phrases between words of their own, edited copies, and runs of one word.
+        scattered = [w for p in rng.sample(phrases, 6) for w in (*p, *(f"own{i}x{rng.randrange(10**6)}" for _ in range(14)))]
+        copy = edited([w for p in phrases for w in p], rng.randrange(4), rng)
+        texts += [scattered, copy, ["same"] * rng.randrange(10, 90) + copy[:40]]
+    number: dict[str, int] = {}
+    hashes = [near_passages.shingle_hashes(np.array([number.setdefault(w, len(number)) for w in t])) for t in texts]
+    ids, looks = np.array(rng.sample(range(1000), len(texts))), np.arange(len(texts)) % 2 == 0
+    rows, columns = np.flatnonzero(looks), np.flatnonzero(~looks)
+    room = near_passages.pairs_with_room(hashes, ids, looks, np.ones((len(rows), len(columns)), bool))
+    kinds = np.arange(len(texts)) % 3
+    for i, a in enumerate(rows):
+        for j, b in enumerate(columns):
+            low, high = sorted((a, b), key=lambda x: ids[x])
+            assert room[i, j] or not near_passages.similar_stretches(hashes[low], hashes[high])
+            assert not (room[i, j] and kinds[a] == kinds[b] == 0)
+    assert room.any()
