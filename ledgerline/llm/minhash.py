@@ -34,6 +34,8 @@ BANDS, ROWS = 10, 3
 WORD_BUCKETS = 1 << 18
 #: Candidates whose samples agree less often than this are not worth reading their texts.
 LEAST_AGREEMENT = 0.45
+#: Wanted ids are marked in a table of this many bits, whatever the corpus.
+ID_BITS = 1 << 24
 _CHUNK_WORDS = 400_000
 _LEVELS = 1 << 16
 
@@ -184,6 +186,29 @@ def agreeing_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def wanted_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text``: the documents whose id is in the only column of ``ids``, and a few others, saved.
+
+    Joins that need few texts would otherwise shuffle all of them.  The ids are marked in a table of bits, which
+    every task looks up.  Another id can have the same bit, so a join still has to follow.
+    """
+    # The bitmap functions count from one.
+    place = F.pmod(F.xxhash64(F.col(ids.columns[0]).cast("bigint")), F.lit(ID_BITS)) + 1
+    marked = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    parts = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()  # at most ID_BITS bits
+    table = np.zeros((ID_BITS // 32768, 4096), np.uint8)
+    for part in parts:
+        table[part.part - 1] = np.frombuffer(part.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.pandas_udf("boolean")
+    def wanted(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0)
+
+    return saved(docs.where(wanted(F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(ID_BITS)))).select("doc_id", "text"), "wanted-texts")
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose whole texts reach the weighted Jaccard ``similarity``."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
@@ -209,7 +234,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, simila
     def texts(side: str) -> DataFrame:
         return docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
 
-    joined = pairs.select("a", "b").join(texts("a"), "a").join(texts("b"), "b")
+    pairs = saved(pairs.select("a", "b"), "candidates")
+    docs = wanted_texts(docs, pairs.select(F.explode(F.array("a", "b"))))
+    joined = pairs.join(texts("a"), "a").join(texts("b"), "b")
     return (
         joined.select("a", "b", padded_word_hashes(F.col("a_text")).alias("a_words"), padded_word_hashes(F.col("b_text")).alias("b_words"))
         .mapInArrow(compare, "a bigint, b bigint, similarity double")
@@ -292,6 +319,7 @@ def settled_classes(docs: DataFrame, members: DataFrame, links: DataFrame, weigh
     label = saved(connected_components(links).toDF("doc_id", "own"), "classes")
     known = members.join(label, "doc_id", "left").select(F.col("bucket").alias("group"), "doc_id", F.coalesce("own", "doc_id").alias("own"))
     waiting = saved(waiting_members(saved(known, "members")), "waiting")
+    docs = wanted_texts(docs, waiting.select("doc_id"))
     partners = saved(rare_partners(docs, waiting.select("doc_id", "own").distinct(), weights, similarity), "partners")
     more = saved(joining_links(docs, waiting.join(partners, "doc_id", "left_semi"), weights, similarity), "links")
     # The classes so far stand for their links, which takes fewer steps.

@@ -61,3 +61,12 @@ def test_texts_that_share_only_frequent_shingles_are_no_partners(spark):
     docs = spark.createDataFrame([(i, " ".join([*common, *(f"own{i}x{k}" for k in range(60))]), "", "") for i in range(12)], DOCS)
     waiting = docs.select("doc_id", F.col("doc_id").alias("own"))
     assert minhash.rare_partners(docs, waiting, np.ones(minhash.WORD_BUCKETS, np.float32), 0.8).count() == 0
+
+
+def test_only_wanted_texts_are_shuffled(spark):
+    docs = spark.range(-500, 4500).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    ids = spark.createDataFrame([(i,) for i in (-7, 0, 5, 5, 4000, 9999)], "a bigint")
+    found = {r.doc_id: r.text for r in minhash.wanted_texts(docs, ids).collect()}
+    assert {i: found[i] for i in (-7, 0, 5, 4000)} == {i: f"text {i}" for i in (-7, 0, 5, 4000)}
+    assert len(found) < 20
+    assert minhash.wanted_texts(docs, ids.where("a > 9999")).count() == 0
