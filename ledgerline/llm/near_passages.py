@@ -161,20 +161,20 @@ def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=[c.split()[0] for c in _PLACES.split(", ")])
 
 
-def shared_keys(texts: DataFrame, count: int) -> DataFrame:
-    """``group, doc_id, first``: the passage keys that several texts have, each with the first of these texts, saved.
+def shared_keys(texts: DataFrame, single: DataFrame) -> DataFrame:
+    """``group, doc_id, first``: the passage keys that several of the ``single`` texts have, each with the first of them, saved.
 
     The rows of a key that many texts share are spread over ``SALTS`` tasks, which find the first text of their
     part; the first of these is that of the key.
     """
-    keys = "key bigint, doc_id bigint"
-    probe = texts.sample(min(1.0, PROBE / max(count, 1)), seed=1).mapInArrow(text_keys, keys)
+    keys, count = "key bigint, doc_id bigint", single.count()
+    probe = texts.sample(min(1.0, PROBE / max(count, 1)), seed=1).join(single, "doc_id", "left_semi").mapInArrow(text_keys, keys)
     # A text has a bounded number of keys per word, so few keys can occur in a hundredth of the texts.
     hot = saved(probe.groupBy("key").count().where(F.col("count") > max(100, HOT_SHARE * min(count, PROBE))).select("key"), "hot-keys")
     part = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(F.lit(0))
     together = Window.partitionBy("key", part)
     met = saved(
-        texts.mapInArrow(text_keys, keys)
+        texts.join(single, "doc_id", "left_semi").mapInArrow(text_keys, keys)
         .join(F.broadcast(hot.withColumn("hot", F.lit(True))), "key", "left")
         .select("key", "doc_id", "hot", F.min("doc_id").over(together).alias("first"), F.max("doc_id").over(together).alias("last"))
         .where("first != last OR hot").select(F.col("key").alias("group"), "doc_id", "first", "hot"), "met",
@@ -313,9 +313,12 @@ def near_passages(docs: DataFrame) -> DataFrame:
     with a NULL id are left out.  An empty table gives an empty result; other columns are ignored.
     """
     shared_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    sizes = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.size(words_of(F.col("text"))).alias("n"))
-    keys = saved(sizes.where(F.col("n") >= PASSAGE), "texts")
+    # Sixteen bits tell the words of a shingle apart well enough and keep the texts small in shuffles.
+    short = F.transform(words_of(F.lower("text")), lambda w: F.shiftright(F.xxhash64(w), 48).cast("smallint"))
+    # Every text is split into words once.  The short ones go when it is read back, as a filter before that would split it again.
+    words = docs.where("doc_id IS NOT NULL").select("doc_id", text_key(F.col("text")).alias("text_key"), short.alias("words"))
+    texts = saved(words.select("*", F.size("words").alias("n")), "texts").where(F.col("n") >= PASSAGE)
+    keys = texts.select("doc_id", "text_key", "n")
     lowest = keys.groupBy("text_key").agg(F.min("doc_id").alias("a"))
     known = saved(
         salted_left_join(keys, lowest, "text_key", heavy_keys(keys, "text_key"), ["doc_id"], how="inner")
@@ -325,11 +328,8 @@ def near_passages(docs: DataFrame) -> DataFrame:
         F.col("a").alias("doc_id"), F.lit(0).alias("start"), F.col("n").alias("end"), F.col("doc_id").alias("other_doc_id"),
         F.lit(0).alias("other_start"), F.col("n").alias("other_end"), F.lit(1.0).alias("similarity"),
     )
-    # Sixteen bits tell the words of a shingle apart well enough and keep the texts small in shuffles.
-    short = F.transform(words_of(F.lower("text")), lambda w: F.shiftright(F.xxhash64(w), 48).cast("smallint"))
-    single = known.where("doc_id = a").select("doc_id")
-    texts = docs.join(single, "doc_id", "left_semi").select("doc_id", short.alias("words"))
-    keys = shared_keys(texts, single.count())
+    texts, single = texts.select("doc_id", "words"), known.where("doc_id = a").select("doc_id")
+    keys = shared_keys(texts, single)
     links = saved(linked_texts(keys), "links")
     linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = saved(texts.join(linked, "doc_id", "left_semi"), "linked-texts")

@@ -63,3 +63,22 @@ def test_texts_that_share_scattered_phrases_are_not_compared():
             assert room[i, j] or not near_passages.similar_stretches(hashes[low], hashes[high])
             assert not (room[i, j] and kinds[a] == kinds[b] == 0)
     assert room.any()
+
+
+def test_every_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rng = random.Random(7)
+    original = [f"w{k}" for k in range(80)]
+    # Made-up texts: edited copies, exact copies and a short one.
+    texts = [*(edited(original, 1, rng) for _ in range(4)), original, original, original[:20]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    docs = docs.select("doc_id", counted.asNondeterministic()("text").alias("text"))
+    got = near_passages.passage_classes(near_passages.near_passages(docs)).collect()
+    assert {r.doc_id for r in got} == set(range(6)) and {r.class_id for r in got} == {0}
+    assert reads.value == len(texts)
